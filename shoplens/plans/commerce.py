@@ -123,3 +123,73 @@ def order_publish(spark: SparkSession, folder: str) -> DataFrame:
     records = O.as_topic_records(published)
     records.write.mode("overwrite").parquet(job_path(spark, "order_topic", folder))
     return published.select("request_id", "topic", "value", "headers")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CATALOG_TABLE_SCAN_SQL = """
+SELECT id, name, description, picture,
+       {'currency_code': price_currency_code, 'units': price_units, 'nanos': price_nanos} AS price, categories
+FROM products
+"""
+
+CATALOG_SEARCH_SQL = """
+SELECT id, name, row_number() OVER (ORDER BY name, id) AS rank FROM products
+WHERE contains(lower(name), lower('Scope')) OR coalesce(contains(lower(description), lower('Scope')), false)
+"""
+
+CATALOG_LIST_SQL = """
+SELECT id, upper(name) AS name_upper, coalesce(length(description), 0) AS description_length, price_units,
+       coalesce(len(categories), 0) AS category_count,
+       row_number() OVER (ORDER BY coalesce(length(description), 0) DESC,
+                          price_units::DECIMAL(38,0) * 1000000000 + price_nanos, id) AS rank
+FROM products ORDER BY rank LIMIT 20
+"""
+
+CATALOG_STATS_SQL = """
+SELECT count(*) FILTER (WHERE price_units > 0) AS n, avg(price_units) FILTER (WHERE price_units > 0) AS avg_units,
+       sum(price_units) FILTER (WHERE price_units > 0) AS sum_units,
+       min(price_units) FILTER (WHERE price_units > 0) AS min_units,
+       max(price_units) FILTER (WHERE price_units > 0) AS max_units,
+       count(DISTINCT categories) AS distinct_category_lists
+FROM products
+"""
+
+CATEGORY_COUNTS_SQL = """
+WITH c AS (SELECT id, unnest(list_distinct(categories)) AS category FROM products)
+SELECT category, count(*) AS products, row_number() OVER (ORDER BY count(*) DESC, category) AS rank
+FROM c WHERE category IS NOT NULL GROUP BY category
+"""
+
+PRODUCT_LOOKUP_SQL = """
+WITH a AS (SELECT DISTINCT ON (seq) seq, product_id FROM cart_events WHERE lower(trim(action)) = 'add')
+SELECT a.seq, a.product_id, CASE WHEN p.id IS NULL THEN 'NotFound' ELSE 'OK' END AS status, p.name, p.price_units
+FROM a LEFT JOIN products p ON p.id = a.product_id
+"""
+
+CURRENCY_CONVERT_SQL = """
+WITH pairs AS (SELECT p.id, p.price_currency_code AS cur, p.price_units AS u, p.price_nanos AS n,
+                      f.per_eur AS fr, t.currency_code AS to_currency, t.per_eur AS tr
+               FROM products p JOIN exchange_rates f ON f.currency_code = p.price_currency_code
+               CROSS JOIN exchange_rates t),
+x AS (SELECT *, (u + n / 1e9) / fr * tr AS x FROM pairs)
+SELECT id, to_currency,
+       CASE WHEN cur = to_currency THEN u ELSE trunc(x)::BIGINT END AS units,
+       CASE WHEN cur = to_currency THEN n ELSE trunc((x - trunc(x)) * 1e9)::INTEGER END AS nanos
+FROM x
+"""
+
+CART_STATE_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) seq, ts, user_id, lower(trim(action)) AS action,
+                  upper(trim(product_id)) AS product_id, quantity FROM cart_events),
+w AS (SELECT * FROM e WHERE action IN ('add', 'empty') AND ts <= TIMESTAMPTZ '2026-03-05 12:00:00+00'),
+l AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY seq) AS pts FROM w),
+b AS (SELECT user_id, max(seq) FILTER (WHERE action = 'empty' OR ts - pts > INTERVAL 60 MINUTE) AS start,
+             arg_max(ts, seq) AS last_ts FROM l GROUP BY user_id),
+live AS (SELECT * FROM b WHERE TIMESTAMPTZ '2026-03-05 12:00:00+00' - last_ts <= INTERVAL 60 MINUTE),
+a AS (SELECT w.user_id, w.product_id, sum(w.quantity) AS quantity, min(w.seq) AS first
+      FROM w JOIN live USING (user_id)
+      WHERE w.action = 'add' AND w.product_id IS NOT NULL AND (live.start IS NULL OR w.seq >= live.start)
+      GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY first) AS position, product_id, quantity FROM a
+"""

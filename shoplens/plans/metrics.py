@@ -108,3 +108,80 @@ def largest_relations(spark: SparkSession, folder: str) -> DataFrame:
 
 def db_health_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return M.db_health_ratios(_points(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_UTC_HOUR = "date_trunc('hour', ts AT TIME ZONE 'UTC')"
+_COUNTER_DELTAS = """
+p AS (SELECT metric, list_sort(map_entries(labels)) AS series, ts, max(value) AS value
+      FROM metric_points WHERE kind = 'counter' AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+d AS (SELECT *, lag(value) OVER (PARTITION BY metric, series ORDER BY ts) AS prev FROM p),
+inc AS (SELECT metric, series, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour,
+               sum(CASE WHEN value < prev THEN value ELSE value - prev END) AS increase
+        FROM d WHERE prev IS NOT NULL GROUP BY ALL)
+"""
+
+COUNTER_RATE_SQL = f"""
+WITH {_COUNTER_DELTAS}
+SELECT metric, series, hour, increase, increase / 3600 AS rate FROM inc
+"""
+
+SERIES_AGGREGATE_SQL = f"""
+WITH {_COUNTER_DELTAS}
+SELECT hour, coalesce(map_from_entries(series)['service_name'], '') AS service_name, sum(increase) AS increase,
+       sum(increase) / 3600 AS rate, count(*) AS series
+FROM inc WHERE metric = 'span_calls_total' GROUP BY ALL
+"""
+
+GAUGE_ROLLUP_SQL = f"""
+WITH p AS (SELECT metric, list_sort(map_entries(labels)) AS series, labels, ts, max(value) AS value
+           FROM metric_points WHERE kind = 'gauge' AND value IS NOT NULL AND NOT isnan(value)
+           GROUP BY metric, series, labels, ts)
+SELECT metric, coalesce(labels['service_name'], '') AS service_name, {_UTC_HOUR} AS hour, count(*) AS n,
+       max(value) AS max_value, avg(value) AS mean_value, sum(value) AS sum_value,
+       min(value) FILTER (WHERE value > 0) AS logmin
+FROM p GROUP BY metric, service_name, hour
+"""
+
+SERIES_LATEST_SQL = """
+SELECT metric, list_sort(map_entries(labels)) AS series, arg_max(ts AT TIME ZONE 'UTC', (ts, value)) AS ts,
+       arg_max(value, (ts, value)) AS value
+FROM metric_points WHERE kind IN ('counter', 'gauge') AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY metric, series
+"""
+
+SERIES_SELECT_SQL = """
+SELECT metric, list_sort(map_entries(labels)) AS series, count(*) AS points
+FROM metric_points
+WHERE metric = 'span_calls_total' AND regexp_full_match(coalesce(labels['service_name'], ''), 'bas.*|fx')
+  AND coalesce(labels['status_code'], '') <> 'STATUS_CODE_ERROR'
+GROUP BY ALL
+"""
+
+LABEL_VALUES_SQL = """
+WITH p AS (SELECT metric, list_sort(map_entries(labels)) AS series, labels['service_name'] AS value FROM metric_points
+           WHERE ts >= TIMESTAMPTZ '2026-03-03 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-04 00:00:00+00')
+SELECT value, count(DISTINCT (metric, series)) AS series, count(*) AS samples FROM p
+WHERE value IS NOT NULL AND value <> '' GROUP BY value
+"""
+
+GROWTH_RATE_SQL = f"""
+WITH h AS (SELECT list_sort(map_entries(labels)) AS series, {_UTC_HOUR} AS hour, max(value) AS hmax
+           FROM metric_points WHERE metric = 'db_database_size_bytes' AND value IS NOT NULL AND NOT isnan(value)
+           GROUP BY ALL),
+l AS (SELECT *, lag(hour) OVER w AS ph, lag(hmax) OVER w AS pv FROM h WINDOW w AS (PARTITION BY series ORDER BY hour))
+SELECT series, hour, hmax, (hmax - pv) / (epoch(hour) - epoch(ph)) * 3600 AS growth_per_hour,
+       (hmax - pv) / (epoch(hour) - epoch(ph)) * 3600 > 500000000 AS fast
+FROM l WHERE ph IS NOT NULL
+"""
+
+FILESYSTEM_USAGE_SQL = """
+WITH p AS (SELECT list_sort(map_entries(labels)) AS series, labels, ts, value FROM metric_points
+           WHERE metric = 'filesystem_usage_bytes' AND value IS NOT NULL AND NOT isnan(value)
+             AND NOT coalesce(regexp_full_match(labels['mountpoint'], '/(dev|proc|sys|run)(/.*)?'), false)
+             AND NOT coalesce(labels['type'] IN ('proc', 'sysfs', 'tmpfs', 'devtmpfs', 'overlay'), false)),
+l AS (SELECT series, any_value(labels) AS labels, arg_max(value, (ts, value)) AS value FROM p GROUP BY series)
+SELECT labels['mountpoint'] AS mountpoint, labels['state'] AS state, sum(value) AS bytes, count(*) AS series
+FROM l GROUP BY ALL
+"""

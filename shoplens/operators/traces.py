@@ -491,3 +491,72 @@ def resource_upsert(df: DataFrame, actions=DEFAULT_RESOURCE_ACTIONS, col: str =
         else:
             m = set_map_key(m, key, F.lit(source))
     return df.withColumn(col, m)
+
+
+# ---------------------------------------------------------------- feature flags
+
+def flag_asof(spans: DataFrame, flag_changes: DataFrame, flag: str, default: str = "0") -> DataFrame:
+    """Tag each span with the value of ``flag`` in force at its start.
+
+    The change in force is the latest at or before the span start (ties:
+    greatest default variant, then greatest state); its value is
+    ``variants[default_variant]`` when the flag is enabled and the variant
+    exists, else ``default``. This is an as-of join on epoch-day buckets, so
+    a long flag history never meets all spans at once.
+    """
+    from shoplens.functions.joins import asof_join
+
+    s = dedupe_spans(spans).select(*SPAN_KEY, ns_to_ts("start_ns").alias("_start"), F.lit(flag).alias("flag"))
+    changes = flag_changes.where(F.col("flag") == flag)
+    enabled = F.col("state") == "ENABLED"
+    value = F.when(enabled, F.try_element_at("variants", F.col("default_variant")))
+    changes = changes.select("flag", F.col("ts").alias("_cts"), "default_variant", "state", value.alias("_value"))
+    j = asof_join(s, changes, ["flag"], "_start", "_cts", ["_value"],
+                  [F.col("default_variant"), F.col("state")])
+    return j.select(*SPAN_KEY, F.coalesce(F.col("_value"), F.lit(default)).alias("value"))
+
+
+# ---------------------------------------------------------------- trace assertions
+
+def trace_assert(spans: DataFrame, specs: list[dict]) -> DataFrame:
+    """Check every trace against rules that select spans and compare a value or the match count.
+
+    A spec has ``spec`` (name), ``trigger`` (regular expression the trace's
+    root span name must match for the spec to apply), ``service`` and
+    ``span`` (the selector), then either ``attribute`` (optionally with a
+    ``json_path`` into its JSON value) compared by ``op`` (``eq``, ``ne``,
+    ``contains``) with ``expected``, or ``op`` ``count_ge`` / ``count_eq``
+    on the number of selected spans. An applicable spec that selects nothing
+    fails. Specs are a small table and are broadcast; spans join them on the
+    selector's equality keys.
+    """
+    s = dedupe_spans(spans)
+    spec_rows = [(d["spec"], d.get("trigger", ".*"), d["service"], d["span"], d.get("attribute"),
+                  d.get("json_path"), d["op"], str(d.get("expected"))) for d in specs]
+    schema = ("spec string, trigger string, service_name string, name string, attribute string, "
+              "json_path string, op string, expected string")
+    table = s.sparkSession.createDataFrame(spec_rows, schema)
+    roots = s.groupBy("trace_id").agg(F.min(F.when(F.col("parent_span_id").isNull(),
+                                                   F.struct("span_id", "name"))).alias("_root"))
+    applicable = (roots.withColumn("_one", F.lit(1))
+                  .join(F.broadcast(table.select("spec", "trigger", "op", "expected").withColumn("_one", F.lit(1))),
+                        "_one")
+                  .where(F.regexp_like(F.coalesce(F.col("_root.name"), F.lit("")), F.col("trigger")))
+                  .select("trace_id", "spec", "op", "expected"))
+    selected = s.join(F.broadcast(table), ["service_name", "name"])
+    raw = F.when(F.col("attribute").isNotNull(), F.try_element_at("attributes", F.col("attribute")))
+    actual = F.when(F.col("json_path").isNotNull(), F.call_function("get_json_object", raw, F.col("json_path"))).otherwise(raw)
+    ok = (F.when(F.col("op") == "eq", actual == F.col("expected"))
+          .when(F.col("op") == "ne", actual != F.col("expected"))
+          .when(F.col("op") == "contains", actual.contains(F.col("expected")))
+          .otherwise(F.lit(True)))
+    per = selected.groupBy("trace_id", "spec").agg(F.count(F.lit(1)).alias("matched"),
+                                                   F.bool_and(F.coalesce(ok, F.lit(False))).alias("_all_ok"))
+    j = applicable.join(per, ["trace_id", "spec"], "left")
+    matched = F.coalesce("matched", F.lit(0)).cast("bigint")
+    expected_n = F.col("expected").try_cast("bigint")
+    passed = (F.when(matched == 0, F.lit(False))
+              .when(F.col("op") == "count_ge", matched >= expected_n)
+              .when(F.col("op") == "count_eq", matched == expected_n)
+              .otherwise(F.coalesce("_all_ok", F.lit(False))))
+    return j.select("trace_id", "spec", matched.alias("matched"), F.coalesce(passed, F.lit(False)).alias("passed"))

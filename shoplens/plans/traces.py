@@ -307,3 +307,38 @@ SELECT s.trace_id, count(*) AS spans, count(DISTINCT service_name) AS services,
 FROM s LEFT JOIN r USING (trace_id) LEFT JOIN o USING (trace_id)
 GROUP BY s.trace_id
 """
+
+
+def flag_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment spans tagged with the payment-failure flag value in force at their start."""
+    t = Tables(spark, folder)
+    payments = t.spans.where(F.col("service_name") == "payments")
+    return TR.flag_asof(payments, t.flag_changes, "paymentFailure", "0")
+
+
+# Trace rules of the shop's end-to-end checks: each applies to traces whose
+# root request matches ``trigger``.
+TRACE_SPECS = [
+    {"spec": "checkout_places_order", "trigger": "^POST /api/checkout", "service": "checkout",
+     "span": "shop.Checkout/PlaceOrder", "attribute": "rpc.grpc.status_code", "op": "eq", "expected": "0"},
+    {"spec": "checkout_charges_card", "trigger": "^POST /api/checkout", "service": "payments",
+     "span": "shop.Payments/Charge", "op": "count_ge", "expected": 1},
+    {"spec": "checkout_publishes_order", "trigger": "^POST /api/checkout", "service": "checkout",
+     "span": "orders publish", "attribute": "messaging.destination.name", "op": "eq", "expected": "orders"},
+    {"spec": "cart_add_calls_catalog", "trigger": "^POST /api/cart", "service": "basket",
+     "span": "shop.Basket/AddItem", "op": "count_ge", "expected": 1},
+    {"spec": "ads_served", "trigger": "^GET /api/data", "service": "ads", "span": "shop.Ads/GetAds",
+     "attribute": "rpc.grpc.status_code", "op": "eq", "expected": "0"},
+    {"spec": "recommendations_listed", "trigger": "^GET /api/recommendations", "service": "recs",
+     "span": "shop.Recs/ListRecommendations", "op": "count_eq", "expected": 1},
+]
+
+
+def trace_assert(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.trace_assert(Tables(spark, folder).spans, TRACE_SPECS)
+
+
+def business_counters(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators.shop_counters import business_counters as counters
+    t = Tables(spark, folder)
+    return counters(t.metric_points, t.spans)

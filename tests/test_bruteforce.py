@@ -155,3 +155,19 @@ def test_stream_order_jobs_equal_batch_and_survive_rerun(spark, odd_dir):
     first = {tuple(r) for r in streaming.stream_order_ledger(spark, odd_dir).collect()}
     again = {tuple(r) for r in streaming.stream_order_ledger(spark, odd_dir).collect()}
     assert first == batch == again
+
+
+def test_flag_asof_matches_scan(spark, odd_dir):
+    from shoplens.plans import traces
+    spans = TR.dedupe_spans(read_table(spark, odd_dir, "spans")).where(F.col("service_name") == "payments").collect()
+    changes = [r for r in read_table(spark, odd_dir, "flag_changes").collect() if r.flag == "paymentFailure"]
+    got = {(r.trace_id, r.span_id): r.value for r in traces.flag_asof(spark, odd_dir).collect()}
+    for s in spans:
+        start = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=s.start_ns // 1000)
+        live = [c for c in changes if c.ts <= start]
+        want = "0"
+        if live:
+            best = max(live, key=lambda c: (c.ts, c.default_variant or "", c.state or ""))
+            if best.state == "ENABLED" and best.default_variant in (best.variants or {}):
+                want = best.variants[best.default_variant]
+        assert got[(s.trace_id, s.span_id)] == want

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import money as MN
 from shoplens.functions.cards import screen
 from shoplens.functions.joins import asof_join
-from shoplens.functions.sequence import dense_index, running_by_sequence
+from shoplens.functions.sequence import hash_order_index, running_by_sequence
 
 CART_TTL_MINUTES = 60
 WRITE_ACTIONS = ("add", "empty")
@@ -368,7 +368,7 @@ def recommend_products(requests: DataFrame, products: DataFrame, k: int = 5, see
     never requests times catalog.
     """
     catalog = products.select("id").distinct()
-    indexed = dense_index(catalog, [F.xxhash64("id", F.lit(seed)), F.col("id")], "idx")
+    indexed = hash_order_index(catalog, "id", seed, "idx")
     size = indexed.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
     req = (requests.where(F.col("param").isNotNull())
            .withColumn("requested", F.transform(F.split("param", ","), lambda x: F.trim(x))))
@@ -410,7 +410,9 @@ def ads_select(requests: DataFrame, ads: DataFrame, fallback: int = 2, seed: int
     matched = (keyed.join(ad, "category")
                .groupBy("trace_id", "span_id")
                .agg(F.array_sort(F.collect_list(F.struct("_pos", "ad_id"))).alias("_m")))
-    indexed = F.broadcast(dense_index(ads.select("ad_id"), [F.col("ad_id")], "_idx"))
+    # The ads table is a small fixed list, so one ordered window numbers it.
+    indexed = F.broadcast(ads.select("ad_id").withColumn(
+        "_idx", (F.row_number().over(Window.orderBy("ad_id")) - 1).cast("bigint")))
     n_ads = ads.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
     draws = (req.select("trace_id", "span_id", F.explode(F.sequence(F.lit(0), F.lit(fallback - 1))).alias("_draw"))
              .withColumn("_one", F.lit(1)).join(F.broadcast(n_ads), "_one")

@@ -13,6 +13,9 @@ import os
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "shoplens.output.dir"
+# Version of the on-disk layout of job outputs and stream checkpoints; a new
+# layout starts from fresh folders instead of appending to old ones.
+LAYOUT_VERSION = "v1"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -79,13 +82,13 @@ def job_path(spark: SparkSession, job: str, source: str) -> str:
     is what makes reruns overwrite rather than accumulate.
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return _join(output_root(spark), job, tag)
+    return _join(output_root(spark), LAYOUT_VERSION, job, tag)
 
 
 def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint folder of one streaming job over one input folder."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return _join(checkpoint_dir(spark), "streams", job, tag)
+    return _join(checkpoint_dir(spark), "streams", LAYOUT_VERSION, job, tag)
 
 
 def _join(base: str, *parts: str) -> str:

@@ -171,3 +171,35 @@ def test_flag_asof_matches_scan(spark, odd_dir):
             if best.state == "ENABLED" and best.default_variant in (best.variants or {}):
                 want = best.variants[best.default_variant]
         assert got[(s.trace_id, s.span_id)] == want
+
+
+def test_recommendations_properties(spark, odd_dir):
+    from shoplens.plans import commerce
+    catalog = {r.id for r in read_table(spark, odd_dir, "products").select("id").collect()}
+    reqs = {(r.trace_id, r.span_id): r.param for r in
+            C.requests_from_spans(read_table(spark, odd_dir, "spans"), "/api/recommendations", "productIds").collect()}
+    first = {(r.trace_id, r.span_id): (list(r.recommended), r.n) for r in commerce.recommend_products(spark, odd_dir).collect()}
+    again = {(r.trace_id, r.span_id): (list(r.recommended), r.n) for r in commerce.recommend_products(spark, odd_dir).collect()}
+    assert first == again
+    assert set(first) == {k for k, v in reqs.items() if v is not None}
+    for key, (rec, n) in first.items():
+        asked = {x.strip() for x in reqs[key].split(",")}
+        assert len(rec) == len(set(rec)) == n
+        assert set(rec) <= catalog - asked
+        assert n == min(5, len(catalog - asked))
+
+
+def test_ads_match_keys_in_order(spark, odd_dir):
+    from shoplens.plans import commerce
+    ads = sorted((r.category, r.ad_id) for r in read_table(spark, odd_dir, "ads").collect())
+    all_ids = {a for _, a in ads}
+    reqs = {(r.trace_id, r.span_id): r.param for r in
+            C.requests_from_spans(read_table(spark, odd_dir, "spans"), "/api/data", "contextKeys").collect()}
+    for r in commerce.ads_select(spark, odd_dir).collect():
+        keys = [k for k in (reqs[(r.trace_id, r.span_id)] or "").split(",") if k]
+        want = [a for k in keys for c, a in ads if c == k]
+        assert r.request_type == ("TARGETED" if keys else "NOT_TARGETED")
+        if want:
+            assert (r.response_type, list(r.ads)) == ("TARGETED", want)
+        else:
+            assert r.response_type == "RANDOM" and r.n_ads == 2 and set(r.ads) <= all_ids

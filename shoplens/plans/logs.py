@@ -58,3 +58,47 @@ def lock_wait_summary(spark: SparkSession, folder: str) -> DataFrame:
 def route_classify(spark: SparkSession, folder: str) -> DataFrame:
     parsed = SL.access_log_extract(proxy_lines(spark, folder)).where(F.col("parsed"))
     return LG.route_classify(parsed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SEVERITY = """CASE upper(trim(severity_text))
+      WHEN 'TRACE' THEN 'TRACE' WHEN 'DEBUG' THEN 'DEBUG' WHEN 'INFO' THEN 'INFO' WHEN 'WARN' THEN 'WARN'
+      WHEN 'ERROR' THEN 'ERROR' WHEN 'FATAL' THEN 'FATAL' WHEN 'WARNING' THEN 'WARN' WHEN 'INFORMATION' THEN 'INFO'
+      ELSE CASE WHEN severity_number BETWEEN 1 AND 4 THEN 'TRACE' WHEN severity_number BETWEEN 5 AND 8 THEN 'DEBUG'
+                WHEN severity_number BETWEEN 9 AND 12 THEN 'INFO' WHEN severity_number BETWEEN 13 AND 16 THEN 'WARN'
+                WHEN severity_number BETWEEN 17 AND 20 THEN 'ERROR' WHEN severity_number BETWEEN 21 AND 24 THEN 'FATAL'
+           END END"""
+
+LOG_SEVERITY_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT ts, observed_ts, service_name, severity_text, severity_number, body, trace_id, span_id,
+                  list_sort(map_entries(attributes)) AS a, list_sort(map_entries(resource)) AS r,
+                  resource['service.name'] AS rs FROM log_records)
+SELECT {_SEVERITY} AS severity, count(*) AS n FROM d WHERE coalesce(service_name, rs) = 'payments' GROUP BY 1
+"""
+
+RECENT_LOGS_SQL = """
+WITH d AS (SELECT DISTINCT observed_ts AT TIME ZONE 'UTC' AS observed_ts, ts AT TIME ZONE 'UTC' AS ts, severity_text,
+                  body, trace_id
+           FROM log_records WHERE service_name = 'checkout')
+SELECT row_number() OVER (ORDER BY observed_ts DESC, body, ts DESC NULLS LAST, severity_text NULLS LAST,
+                          trace_id NULLS LAST) AS rank, *
+FROM d ORDER BY rank LIMIT 100
+"""
+
+LOCK_WAIT_SUMMARY_SQL = r"""
+WITH l AS (SELECT value FROM log_lines WHERE starts_with(file, '/var/log/postgresql/')),
+m AS (SELECT regexp_extract(value, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?) (\S+) \[([0-9]+)\] ([^@ ]*)@(\S*) ([A-Z0-9]+): +(.*)$', 9) AS msg,
+             regexp_extract(value, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)', 1) || ' ' ||
+             regexp_extract(value, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)', 2) AS tstext
+      FROM l WHERE regexp_matches(value, '^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?) (\S+) \[([0-9]+)\] ([^@ ]*)@(\S*) ([A-Z0-9]+): +(.*)$')),
+w AS (SELECT trim(msg) AS msg, CAST(tstext AS TIMESTAMP) AS ts FROM m
+      WHERE regexp_matches(trim(msg), 'process ([0-9]+) still waiting for (\S+) on (.+) after ([0-9.]+) ms'))
+SELECT regexp_extract(msg, 'process ([0-9]+) still waiting for (\S+) on (.+) after ([0-9.]+) ms', 2) AS lock_type,
+       regexp_extract(msg, 'process ([0-9]+) still waiting for (\S+) on (.+) after ([0-9.]+) ms', 3) AS lock_object,
+       count(*) AS waits,
+       max(CAST(regexp_extract(msg, 'process ([0-9]+) still waiting for (\S+) on (.+) after ([0-9.]+) ms', 4) AS DOUBLE))
+         AS max_wait_ms,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM w GROUP BY 1, 2
+"""

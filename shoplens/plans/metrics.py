@@ -185,3 +185,98 @@ l AS (SELECT series, any_value(labels) AS labels, arg_max(value, (ts, value)) AS
 SELECT labels['mountpoint'] AS mountpoint, labels['state'] AS state, sum(value) AS bytes, count(*) AS series
 FROM l GROUP BY ALL
 """
+
+TOPK_SERIES_SQL = f"""
+WITH {_COUNTER_DELTAS},
+t AS (SELECT series, sum(increase) AS increase FROM inc WHERE metric = 'span_calls_total' GROUP BY series)
+SELECT series, increase,
+       row_number() OVER (ORDER BY increase DESC,
+                          array_to_string(list_transform(series, lambda e: e.key || '=' || e.value), ',')) AS rank
+FROM t ORDER BY rank LIMIT 7
+"""
+
+APM_TABLE_SQL = f"""
+WITH {_COUNTER_DELTAS},
+e AS (SELECT map_from_entries(series)['service_name'] AS service_name, map_from_entries(series)['span_name'] AS span_name,
+             sum(increase) / 604800 AS call_rate,
+             coalesce(sum(increase) FILTER (WHERE map_from_entries(series)['status_code'] = 'STATUS_CODE_ERROR'), 0)
+               / 604800 AS error_rate
+      FROM inc WHERE metric = 'span_calls_total' GROUP BY ALL),
+c AS (SELECT service_name, span_name FROM e ORDER BY call_rate DESC, service_name, span_name LIMIT 7),
+r AS (SELECT service_name, span_name FROM e ORDER BY error_rate DESC, service_name, span_name LIMIT 7)
+SELECT e.service_name, e.span_name, call_rate, error_rate,
+       EXISTS (SELECT 1 FROM c WHERE c.service_name IS NOT DISTINCT FROM e.service_name
+                                 AND c.span_name IS NOT DISTINCT FROM e.span_name) AS in_top_calls,
+       EXISTS (SELECT 1 FROM r WHERE r.service_name IS NOT DISTINCT FROM e.service_name
+                                 AND r.span_name IS NOT DISTINCT FROM e.span_name) AS in_top_errors
+FROM e WHERE in_top_calls OR in_top_errors
+"""
+
+RESTART_INCREASE_SQL = """
+WITH p AS (SELECT labels['k8s_pod_name'] AS pod, (ts AT TIME ZONE 'UTC')::DATE AS day, ts, value
+           FROM metric_points WHERE metric = 'pod_container_restarts' AND value IS NOT NULL AND NOT isnan(value)),
+d AS (SELECT pod, day, max(value) AS dmax, arg_min(value, (ts, value)) AS first_value FROM p GROUP BY ALL),
+l AS (SELECT *, lag(dmax) OVER (PARTITION BY pod ORDER BY day) AS prev FROM d)
+SELECT pod, day, dmax, CASE WHEN prev IS NULL THEN dmax - first_value ELSE greatest(0, dmax - prev) END AS increase,
+       increase < 3 AS slo_ok
+FROM l
+"""
+
+MEMORY_PERCENT_SQL = """
+WITH p AS (SELECT labels['k8s_pod_name'] AS pod,
+                  make_timestamp((epoch_us(ts) // 300000000) * 300000000) AS step, metric, ts, value
+           FROM metric_points
+           WHERE metric IN ('container_memory_working_set_bytes', 'container_memory_limit_bytes',
+                            'container_memory_available_bytes', 'container_memory_utilization')
+             AND value IS NOT NULL AND NOT isnan(value)),
+l AS (SELECT pod, step, metric, arg_max(value, (ts, value)) AS v FROM p GROUP BY ALL),
+w AS (SELECT pod, step,
+             max(v) FILTER (WHERE metric = 'container_memory_working_set_bytes') AS ws,
+             max(v) FILTER (WHERE metric = 'container_memory_limit_bytes') AS lim,
+             max(v) FILTER (WHERE metric = 'container_memory_available_bytes') AS avail,
+             max(v) FILTER (WHERE metric = 'container_memory_utilization') AS util
+      FROM l GROUP BY ALL),
+r AS (SELECT pod, step,
+             CASE WHEN ws IS NOT NULL AND lim IS NOT NULL AND lim > 0 THEN 100 * ws / lim
+                  WHEN ws IS NOT NULL AND avail IS NOT NULL AND ws + avail > 0 THEN 100 * ws / (ws + avail)
+                  WHEN util IS NOT NULL THEN 100 * util END AS percent,
+             CASE WHEN ws IS NOT NULL AND lim IS NOT NULL AND lim > 0 THEN 'limit'
+                  WHEN ws IS NOT NULL AND avail IS NOT NULL AND ws + avail > 0 THEN 'available'
+                  WHEN util IS NOT NULL THEN 'utilization' END AS source
+      FROM w)
+SELECT pod, step, percent, source, percent > 90 AS near_limit FROM r WHERE percent IS NOT NULL
+"""
+
+LARGEST_RELATIONS_SQL = f"""
+WITH s AS (SELECT list_sort(map_entries(labels)) AS series, any_value(labels['relation']) AS relation,
+                  arg_max(value, (ts, value)) AS v
+           FROM metric_points WHERE metric = 'db_relation_size_bytes' AND value IS NOT NULL AND NOT isnan(value)
+           GROUP BY series),
+r AS (SELECT relation, max(v) AS size_bytes FROM s WHERE relation IS NOT NULL GROUP BY relation),
+top AS (SELECT *, row_number() OVER (ORDER BY size_bytes DESC, relation) AS rank FROM r ORDER BY rank LIMIT 10),
+{_COUNTER_DELTAS.strip().replace("kind = 'counter'", "kind = 'counter' AND metric = 'db_index_scans_total'")},
+sc AS (SELECT map_from_entries(series)['relation'] AS relation, sum(increase) AS scans FROM inc GROUP BY 1)
+SELECT top.relation, size_bytes, rank, (ends_with(top.relation, '_idx') OR ends_with(top.relation, '_pkey')) AS is_index,
+       (ends_with(top.relation, '_idx') OR ends_with(top.relation, '_pkey')) AND coalesce(sc.scans, 0) = 0
+         AS never_scanned
+FROM top LEFT JOIN sc ON sc.relation = top.relation
+"""
+
+DB_HEALTH_RATIOS_SQL = f"""
+WITH {_COUNTER_DELTAS.strip().replace("kind = 'counter'", "kind = 'counter' AND metric IN ('db_blocks_hit_total', 'db_blocks_read_total', 'db_rows_fetched_total', 'db_rows_returned_total')")},
+c AS (SELECT hour, sum(increase) FILTER (WHERE metric = 'db_blocks_hit_total') AS hit,
+             sum(increase) FILTER (WHERE metric = 'db_blocks_read_total') AS rd,
+             sum(increase) FILTER (WHERE metric = 'db_rows_fetched_total') AS fetched,
+             sum(increase) FILTER (WHERE metric = 'db_rows_returned_total') AS returned FROM inc GROUP BY hour),
+g AS (SELECT {_UTC_HOUR} AS hour, max(value) FILTER (WHERE metric = 'db_connections') AS conn,
+             max(value) FILTER (WHERE metric = 'db_max_connections') AS max_conn
+      FROM metric_points WHERE metric IN ('db_connections', 'db_max_connections')
+        AND value IS NOT NULL AND NOT isnan(value) GROUP BY 1),
+a AS (SELECT coalesce(c.hour, g.hour) AS hour, hit, rd, fetched, returned, conn, max_conn
+      FROM c FULL OUTER JOIN g ON c.hour = g.hour)
+SELECT hour,
+       CASE WHEN hit + rd <> 0 THEN 100 * hit / (hit + rd) END AS cache_hit_pct,
+       CASE WHEN max_conn <> 0 THEN conn / max_conn END AS conn_usage,
+       CASE WHEN returned <> 0 THEN fetched / returned END AS efficiency
+FROM a
+"""

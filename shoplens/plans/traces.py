@@ -342,3 +342,18 @@ def business_counters(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.operators.shop_counters import business_counters as counters
     t = Tables(spark, folder)
     return counters(t.metric_points, t.spans)
+
+TRACE_LOGS_SQL = f"""
+WITH s AS ({_SPANS}),
+l AS (SELECT DISTINCT ts, observed_ts, service_name, severity_text, severity_number, body, trace_id, span_id,
+             list_sort(map_entries(attributes)) AS a, list_sort(map_entries(resource)) AS r FROM log_records),
+g AS (SELECT nullif(trace_id, '') AS trace_id, nullif(span_id, '') AS span_id,
+             coalesce(ts, observed_ts) AT TIME ZONE 'UTC' AS time, severity_text FROM l)
+SELECT s.trace_id, s.span_id, count(*) AS logs,
+       count(*) FILTER (WHERE upper(g.severity_text) IN ('ERROR', 'FATAL')) AS errors,
+       min(g.time) AS first_log, max(g.time) AS last_log
+FROM s JOIN g ON g.trace_id = s.trace_id AND g.span_id = s.span_id
+WHERE g.time >= make_timestamp(s.start_ns // 1000) - INTERVAL 20 MINUTE
+  AND g.time <= make_timestamp(s.end_ns // 1000) + INTERVAL 20 MINUTE
+GROUP BY s.trace_id, s.span_id
+"""

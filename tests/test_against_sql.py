@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import commerce, metrics, traces
+from shoplens.plans import alerts, commerce, logs, metrics, traces
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -41,6 +41,26 @@ CASES = [
     (commerce.product_lookup, commerce.PRODUCT_LOOKUP_SQL),
     (commerce.currency_convert, commerce.CURRENCY_CONVERT_SQL),
     (commerce.cart_state, commerce.CART_STATE_SQL),
+    (traces.trace_logs, traces.TRACE_LOGS_SQL),
+    (metrics.topk_series, metrics.TOPK_SERIES_SQL),
+    (metrics.apm_table, metrics.APM_TABLE_SQL),
+    (alerts.slo_burn_rate, alerts.SLO_BURN_RATE_SQL),
+    (alerts.slo_latency, alerts.SLO_LATENCY_SQL),
+    (alerts.service_silence, alerts.SERVICE_SILENCE_SQL),
+    (alerts.alert_episodes, alerts.ALERT_EPISODES_SQL),
+    (logs.log_severity_counts, logs.LOG_SEVERITY_COUNTS_SQL),
+    (logs.recent_logs, logs.RECENT_LOGS_SQL),
+    (logs.lock_wait_summary, logs.LOCK_WAIT_SUMMARY_SQL),
+]
+
+# Metric reports whose metrics only occur in the larger tables.
+LARGE_CASES = [
+    (metrics.restart_increase, metrics.RESTART_INCREASE_SQL),
+    (metrics.memory_percent, metrics.MEMORY_PERCENT_SQL),
+    (metrics.largest_relations, metrics.LARGEST_RELATIONS_SQL),
+    (metrics.db_health_ratios, metrics.DB_HEALTH_RATIOS_SQL),
+    (metrics.filesystem_usage, metrics.FILESYSTEM_USAGE_SQL),
+    (metrics.growth_rate, metrics.GROWTH_RATE_SQL),
 ]
 
 
@@ -49,3 +69,10 @@ CASES = [
 def test_job_matches_sql(spark, odd_dir, small_dir, which, job, sql):
     folder = odd_dir if which == "odd" else small_dir
     assert_same(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
+
+
+@pytest.mark.parametrize("job,sql", LARGE_CASES, ids=[c[0].__name__ for c in LARGE_CASES])
+def test_metric_reports_match_sql_on_large_tables(spark, data_root, job, sql):
+    import os
+    folder = os.path.join(data_root, "sf0.1")
+    assert_same(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))

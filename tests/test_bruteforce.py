@@ -203,3 +203,106 @@ def test_ads_match_keys_in_order(spark, odd_dir):
             assert (r.response_type, list(r.ads)) == ("TARGETED", want)
         else:
             assert r.response_type == "RANDOM" and r.n_ads == 2 and set(r.ads) <= all_ids
+
+
+def _hist_quantile(cum, bounds, q):
+    total = cum[-1]
+    if not total:
+        return None
+    rank = q * total
+    for i, c in enumerate(cum):
+        if c >= rank:
+            if i == len(bounds):
+                return bounds[-1]
+            lo = 0.0 if i == 0 else bounds[i - 1]
+            below = 0 if i == 0 else cum[i - 1]
+            return lo + (bounds[i] - lo) * (rank - below) / (c - below)
+    return None
+
+
+def test_histogram_quantile_and_mean_match_replay(spark, small_dir):
+    from shoplens.plans import metrics
+    pts = [r for r in read_table(spark, small_dir, "metric_points").collect()
+           if r.metric == "span_duration_ms" and r.kind == "histogram"]
+    series = defaultdict(dict)
+    for p in pts:
+        key = tuple(sorted(p.labels.items()))
+        cand = (p["count"], p["sum"], list(p.bucket_counts), list(p.bounds))
+        series[key][p.ts] = max(series[key].get(p.ts, cand), cand)
+    buckets = defaultdict(lambda: defaultdict(int))
+    sums = defaultdict(lambda: [0, 0.0])
+    for key, by_ts in series.items():
+        labels = dict(key)
+        prev = None
+        for ts in sorted(by_ts):
+            cur = by_ts[ts]
+            if prev is not None:
+                reset = cur[0] < prev[0]
+                d_counts = cur[2] if reset else [a - b for a, b in zip(cur[2], prev[2])]
+                d_count = cur[0] if reset else cur[0] - prev[0]
+                d_sum = cur[1] if reset else cur[1] - prev[1]
+                hour = ts.replace(minute=0, second=0, microsecond=0)
+                for le, n in zip(cur[3] + [float("inf")], d_counts):
+                    buckets[(labels.get("service_name"), hour)][le] += n
+                s = sums[(hour, labels.get("service_name"), labels.get("span_name"))]
+                s[0] += d_count
+                s[1] += d_sum
+            prev = cur
+    got = {(r.service_name, r.hour): r for r in metrics.histogram_quantile(spark, small_dir).collect()}
+    assert set(got) == set(buckets)
+    for key, per_le in buckets.items():
+        les = sorted(per_le)
+        cum, acc = [], 0
+        for le in les:
+            acc += per_le[le]
+            cum.append(acc)
+        finite = [le for le in les if le != float("inf")]
+        row = got[key]
+        assert row.total == cum[-1]
+        for name, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99), ("p999", 0.999)):
+            want = _hist_quantile(cum, finite, q)
+            assert (row[name] is None and want is None) or abs(row[name] - want) < 1e-9, (key, name)
+    mean = {(r.hour, r.service_name, r.span_name): r for r in metrics.mean_latency(spark, small_dir).collect()}
+    assert set(mean) == set(sums)
+    for key, (n, total) in sums.items():
+        assert mean[key].count_increase == n
+        assert (mean[key].mean is None) if n == 0 else abs(mean[key].mean - total / n) < 1e-9
+
+
+def _decode(record):
+    import json
+    import re
+    try:
+        order = json.loads(bytes(record.value).decode("utf-8"))
+    except (ValueError, UnicodeDecodeError):
+        order = None
+    ok = isinstance(order, dict) and bool(order.get("orderId"))
+    tp = next((bytes(h.value).decode("utf-8", "replace") for h in (record.headers or []) if h.key == "traceparent"),
+              None)
+    m = re.fullmatch(r"00-([0-9a-fA-F]{32})-([0-9a-fA-F]{16})-([0-9a-fA-F]{2})", tp or "")
+    return ok, (order if ok else None), (m.group(1).lower() if ok and m else None)
+
+
+def test_order_ingest_and_ledger_match_replay(spark, odd_dir):
+    from shoplens.plans import ledger
+    records = read_table(spark, odd_dir, "order_records").collect()
+    got = {(r.partition, r.offset): r for r in ledger.order_ingest(spark, odd_dir).collect()}
+    first = {}
+    for rec in records:
+        ok, order, trace = _decode(rec)
+        row = got[(rec.partition, rec.offset)]
+        assert row.ok == ok and row.trace_id == trace
+        if ok:
+            assert row.order_id == order["orderId"]
+            assert len(row.items or []) == len(order.get("items") or [])
+            arrival = (rec.timestamp, rec.partition, rec.offset)
+            if order["orderId"] not in first or arrival < first[order["orderId"]][0]:
+                first[order["orderId"]] = (arrival, order)
+    view = {r.order_id: r for r in ledger.ledger_load(spark, odd_dir).collect()}
+    assert set(view) == set(first)
+    for oid, ((ts, part, off), order) in first.items():
+        items = order.get("items") or []
+        products = {i["item"]["productId"] for i in items}
+        qty = sum(i["item"].get("quantity") or 0 for i in items)
+        r = view[oid]
+        assert (r.partition, r.offset, r.item_rows, r.total_quantity) == (part, off, len(products), qty), oid

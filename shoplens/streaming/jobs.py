@@ -79,6 +79,10 @@ def _dedupe_new(batch: DataFrame, keys: list[str], seen_path: str, batch_id: int
     fresh = batch.dropDuplicates(keys)
     seen = earlier_batches(spark, seen_path, batch_id)
     if seen is not None:
+        # Only the days this batch touches are read back (partition pruning);
+        # a batch spans few days, so the list is small.
+        days = [r[0] for r in fresh.select(day_col).distinct().collect()]
+        seen = seen.where(F.col(day_col).isin(days))
         fresh = fresh.join(seen.select(*keys, day_col), [*keys, day_col], "left_anti")
     fresh = fresh.persist()
     write_batch(fresh.select(*keys, day_col), seen_path, batch_id, [day_col])

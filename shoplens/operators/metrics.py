@@ -101,19 +101,27 @@ def apm_table(increases: DataFrame, range_seconds: float, k: int = 7,
 
 # ---------------------------------------------------------------- histograms
 
-def histogram_deltas(points: DataFrame, metric: str) -> DataFrame:
+def histogram_deltas(points: DataFrame, metric: str,
+                     needs: tuple[str, ...] = ("count", "bucket_counts")) -> DataFrame:
     """Per-sample deltas of a cumulative histogram's buckets, sum and count.
 
     A count below the previous count is a reset: the point's own values are
     its deltas. Deltas belong to the later point; the first point has none.
+    Points lacking any column of ``needs`` are not usable samples and are
+    skipped, so deltas run between the usable points on either side; a point
+    without bounds takes its series' bounds.
     """
     h = with_series(points.where((F.col("metric") == metric) & (F.col("kind") == "histogram")))
+    for c in needs:
+        h = h.where(F.col(c).isNotNull() & (~F.isnan(c) if c == "sum" else F.lit(True)))
     one = (h.groupBy("metric", "series", "ts")
            .agg(F.max(F.struct("count", "sum", "bucket_counts", "bounds")).alias("_p"))
            .select("metric", "series", "ts", "_p.*"))
     w = Window.partitionBy(*SERIES).orderBy("ts")
     prev_count, prev_sum, prev_buckets = (F.lag(c).over(w) for c in ("count", "sum", "bucket_counts"))
+    series_bounds = F.max("bounds").over(Window.partitionBy(*SERIES))
     staged = (one.withColumn("_pc", prev_count).withColumn("_ps", prev_sum).withColumn("_pb", prev_buckets)
+              .withColumn("bounds", F.coalesce("bounds", series_bounds))
               .where(F.col("_pc").isNotNull()))
     reset = F.col("count") < F.col("_pc")
     return staged.select(
@@ -159,7 +167,7 @@ def histogram_quantile(points: DataFrame, metric: str, by: str = "service_name",
 
 def mean_latency(points: DataFrame, metric: str = "span_duration_ms", step_seconds: int = HOUR) -> DataFrame:
     """Mean per endpoint and step: increase of the sum over increase of the count."""
-    d = histogram_deltas(points, metric)
+    d = histogram_deltas(points, metric, ("count", "sum"))
     labels = series_labels("series")
     agg = d.groupBy(bucket("ts", step_seconds).alias("hour"),
                     F.try_element_at(labels, F.lit("service_name")).alias("service_name"),

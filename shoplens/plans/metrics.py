@@ -280,3 +280,65 @@ SELECT hour,
        CASE WHEN returned <> 0 THEN fetched / returned END AS efficiency
 FROM a
 """
+
+def _histogram_deltas_sql(needs: str) -> str:
+    """Histogram deltas per series over the points where ``needs`` holds."""
+    return f"""
+h AS (SELECT DISTINCT ON (series, ts) list_sort(map_entries(labels)) AS series, labels, ts, count, sum,
+             bucket_counts, bounds
+      FROM metric_points WHERE metric = '{DURATION_METRIC}' AND kind = 'histogram' AND {needs}
+      ORDER BY series, ts, count DESC, sum DESC),
+d AS (SELECT *, lag(count) OVER w AS pc, lag(sum) OVER w AS ps, lag(bucket_counts) OVER w AS pb,
+             coalesce(bounds, max(bounds) OVER (PARTITION BY series)) AS series_bounds
+      FROM h WINDOW w AS (PARTITION BY series ORDER BY ts)),
+x AS (SELECT series, labels, {_UTC_HOUR} AS hour, series_bounds AS bounds,
+             CASE WHEN count < pc THEN count ELSE count - pc END AS d_count,
+             CASE WHEN count < pc THEN sum ELSE sum - ps END AS d_sum,
+             CASE WHEN count < pc THEN bucket_counts
+                  ELSE list_transform(range(1, len(bucket_counts) + 1), lambda i: bucket_counts[i] - coalesce(pb[i], 0))
+             END AS d_buckets
+      FROM d WHERE pc IS NOT NULL)
+"""
+
+
+def _bucket_quantile_sql(q: float, name: str) -> str:
+    """The histogram rule over a cumulative list ``cs`` and finite bounds ``bs``."""
+    r = f"({q} * total)"
+    i = f"list_position(list_transform(cs, lambda v: v >= {r}), true)"
+    return (f"CASE WHEN total <= 0 THEN NULL WHEN {i} > len(bs) THEN bs[len(bs)] "
+            f"WHEN {i} = 1 THEN bs[1] * {r} / cs[1] "
+            f"ELSE bs[{i} - 1] + (bs[{i}] - bs[{i} - 1]) * ({r} - cs[{i} - 1]) / (cs[{i}] - cs[{i} - 1]) END AS {name}")
+
+
+HISTOGRAM_QUANTILE_SQL = f"""
+WITH {_histogram_deltas_sql("count IS NOT NULL AND bucket_counts IS NOT NULL")},
+b AS (SELECT labels['service_name'] AS service_name, hour, bounds, unnest(d_buckets) AS n,
+             unnest(range(1, len(d_buckets) + 1)) AS i FROM x),
+per AS (SELECT service_name, hour, i, sum(n) AS n, any_value(bounds) AS bounds FROM b GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER (PARTITION BY service_name, hour ORDER BY i) AS c FROM per),
+g AS (SELECT service_name, hour, list(c ORDER BY i) AS cs, any_value(bounds) AS bs, max_by(c, i) AS total
+      FROM c GROUP BY ALL)
+SELECT service_name, hour, total, {_bucket_quantile_sql(0.5, "p50")}, {_bucket_quantile_sql(0.95, "p95")},
+       {_bucket_quantile_sql(0.99, "p99")}, {_bucket_quantile_sql(0.999, "p999")}
+FROM g
+"""
+
+MEAN_LATENCY_SQL = f"""
+WITH {_histogram_deltas_sql("count IS NOT NULL AND sum IS NOT NULL AND NOT isnan(sum)")}
+SELECT hour, labels['service_name'] AS service_name, labels['span_name'] AS span_name,
+       sum(d_count) AS count_increase, CASE WHEN sum(d_count) <> 0 THEN sum(d_sum) / sum(d_count) END AS mean
+FROM x GROUP BY ALL
+"""
+
+EXEMPLAR_TRACES_SQL = f"""
+WITH e AS (SELECT list_sort(map_entries(labels)) AS series, unnest(exemplars) AS e FROM metric_points
+           WHERE metric = '{DURATION_METRIC}'),
+f AS (SELECT series, e.ts AS ts, e.value AS value, e.trace_id AS trace_id, e.span_id AS span_id,
+             date_trunc('minute', e.ts AT TIME ZONE 'UTC') AS minute FROM e),
+best AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY series, minute
+                                                     ORDER BY ts DESC, value DESC NULLS LAST, span_id ASC NULLS LAST) = 1),
+s AS (SELECT DISTINCT ON (trace_id, span_id) trace_id, span_id, service_name, name FROM spans)
+SELECT best.series, best.minute, best.trace_id, best.span_id, best.value, s.trace_id IS NOT NULL AS found,
+       s.service_name, s.name
+FROM best LEFT JOIN s ON s.trace_id = best.trace_id AND s.span_id = best.span_id
+"""

@@ -357,3 +357,54 @@ WHERE g.time >= make_timestamp(s.start_ns // 1000) - INTERVAL 20 MINUTE
   AND g.time <= make_timestamp(s.end_ns // 1000) + INTERVAL 20 MINUTE
 GROUP BY s.trace_id, s.span_id
 """
+
+# Latency bucket bounds in milliseconds, as written in the SQL below.
+_MS_BOUNDS_SQL = [5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000]
+_NORMALIZED = ("CASE WHEN regexp_full_match(split_part(name, '?', 1), 'GET /api/products/[^/]+') "
+               "THEN 'GET /api/products/{productId}' ELSE split_part(name, '?', 1) END")
+_CUMULATIVE = ", ".join([f"count(*) FILTER (WHERE d <= {b})" for b in _MS_BOUNDS_SQL] + ["count(*)"])
+
+SPAN_METRICS_SQL = f"""
+WITH s AS ({_SPANS}),
+n AS (SELECT {_MINUTE} AS bucket, service_name, {_NORMALIZED} AS span_name, kind, status_code, {_DUR} AS d FROM s)
+SELECT bucket, service_name, span_name, kind, status_code, count(*) AS calls, sum(d) AS duration_sum_ms,
+       [{_CUMULATIVE}] AS buckets
+FROM n GROUP BY ALL
+"""
+
+WORST_P95_SERVICES_SQL = f"""
+WITH m AS ({SPAN_METRICS_SQL}),
+per AS (SELECT service_name, sum(calls) AS calls,
+               [{", ".join(f"sum(buckets[{i}])" for i in range(1, 16))}] AS cum
+        FROM m WHERE service_name IS NOT NULL GROUP BY service_name),
+u AS (SELECT service_name, calls, 0.95 * calls AS r, unnest(cum) AS c, unnest(range(1, 16)) AS i FROM per),
+b AS (SELECT *, coalesce(lag(c) OVER (PARTITION BY service_name ORDER BY i), 0) AS below FROM u),
+f AS (SELECT service_name, min(i) AS i FROM b WHERE c >= r GROUP BY service_name),
+p AS (SELECT b.service_name, b.calls,
+             CASE WHEN b.i = 15 THEN 10000.0
+                  ELSE [0, {", ".join(map(str, _MS_BOUNDS_SQL))}][b.i]
+                       + ([{", ".join(map(str, _MS_BOUNDS_SQL))}][b.i] - [0, {", ".join(map(str, _MS_BOUNDS_SQL))}][b.i])
+                         * (b.r - b.below) / (b.c - b.below) END AS p95_ms
+      FROM b JOIN f USING (service_name, i))
+SELECT service_name, p95_ms, calls, row_number() OVER (ORDER BY p95_ms DESC, service_name) AS rank
+FROM p QUALIFY rank <= 7
+"""
+
+HISTOGRAM_BUCKETS_SQL = f"""
+WITH s AS ({_SPANS}), v AS (SELECT service_name, {_HOUR} AS hour, (end_ns - start_ns) / 1e9 AS v FROM s),
+le AS (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0,
+                      'Infinity'::DOUBLE]) AS le)
+SELECT v.service_name, v.hour, le.le, count(*) FILTER (WHERE v.v <= le.le) AS count, sum(v.v) AS sum_s
+FROM v CROSS JOIN le GROUP BY v.service_name, v.hour, le.le
+"""
+
+SLOW_STATEMENTS_SQL = f"""
+WITH s AS ({_SPANS}),
+d AS (SELECT attributes['db.statement'] AS statement, {_DUR} AS d FROM s
+      WHERE list_contains(map_keys(attributes), 'db.statement') AND {_DUR} > 100),
+c AS (SELECT statement, d, cume_dist() OVER (PARTITION BY statement ORDER BY d) AS cd FROM d),
+per AS (SELECT statement, count(*) AS n, min(d) FILTER (WHERE cd >= 0.95) AS p95, max(d) AS max_ms
+        FROM c GROUP BY statement)
+SELECT statement, n, p95, max_ms, row_number() OVER (ORDER BY max_ms DESC, statement) AS rank
+FROM per QUALIFY rank <= 10
+"""

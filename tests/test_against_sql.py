@@ -51,6 +51,13 @@ CASES = [
     (logs.log_severity_counts, logs.LOG_SEVERITY_COUNTS_SQL),
     (logs.recent_logs, logs.RECENT_LOGS_SQL),
     (logs.lock_wait_summary, logs.LOCK_WAIT_SUMMARY_SQL),
+    (traces.span_metrics, traces.SPAN_METRICS_SQL),
+    (traces.worst_p95_services, traces.WORST_P95_SERVICES_SQL),
+    (traces.histogram_buckets, traces.HISTOGRAM_BUCKETS_SQL),
+    (traces.slow_statements, traces.SLOW_STATEMENTS_SQL),
+    (metrics.histogram_quantile, metrics.HISTOGRAM_QUANTILE_SQL),
+    (metrics.mean_latency, metrics.MEAN_LATENCY_SQL),
+    (metrics.exemplar_traces, metrics.EXEMPLAR_TRACES_SQL),
 ]
 
 # Metric reports whose metrics only occur in the larger tables.

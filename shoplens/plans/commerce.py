@@ -193,3 +193,60 @@ a AS (SELECT w.user_id, w.product_id, sum(w.quantity) AS quantity, min(w.seq) AS
       GROUP BY ALL)
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY first) AS position, product_id, quantity FROM a
 """
+
+CART_PRICED_SQL = f"""
+WITH c AS ({CART_STATE_SQL}),
+x AS (SELECT c.user_id, c.position, c.product_id, c.quantity, p.price_currency_code AS cur, p.price_units AS u,
+             p.price_nanos AS n, f.per_eur AS fr, t.per_eur AS tr
+      FROM c JOIN products p ON p.id = c.product_id
+      LEFT JOIN exchange_rates f ON f.currency_code = p.price_currency_code
+      LEFT JOIN exchange_rates t ON t.currency_code = '{PRICE_CURRENCY}'),
+y AS (SELECT *, (u + n / 1e9) / fr * tr AS xv FROM x),
+z AS (SELECT *,
+             CASE WHEN fr IS NULL OR tr IS NULL THEN NULL WHEN cur = '{PRICE_CURRENCY}' THEN u
+                  ELSE trunc(xv)::BIGINT END AS uu,
+             CASE WHEN fr IS NULL OR tr IS NULL THEN NULL WHEN cur = '{PRICE_CURRENCY}' THEN n
+                  ELSE trunc((xv - trunc(xv)) * 1e9)::INTEGER END AS nn FROM y),
+v AS (SELECT *, uu::HUGEINT * 1000000000 + nn AS unit_n FROM z)
+SELECT user_id, position, product_id, quantity, unit_n::DECIMAL(38, 0) * 0.000000001 AS unit_price,
+       (unit_n * quantity)::DECIMAL(38, 0) * 0.000000001 AS line_total,
+       (sum(unit_n * quantity) OVER (PARTITION BY user_id))::DECIMAL(38, 0) * 0.000000001 AS cart_total
+FROM v
+"""
+
+CART_CONTEXT_KEYS_SQL = f"""
+WITH c AS ({CART_STATE_SQL}),
+e AS (SELECT c.user_id, c.position, unnest(p.categories) AS cat, generate_subscripts(p.categories, 1) AS k
+      FROM c JOIN products p ON p.id = c.product_id),
+f AS (SELECT user_id, cat, min(position * 1000000 + k) AS o FROM e WHERE cat IS NOT NULL GROUP BY ALL),
+u AS (SELECT DISTINCT user_id FROM c)
+SELECT u.user_id, coalesce(list(f.cat ORDER BY f.o) FILTER (WHERE f.cat IS NOT NULL), []) AS keys
+FROM u LEFT JOIN f USING (user_id) GROUP BY u.user_id
+"""
+
+# Card screening as of March 2026: digits only, Luhn, brand by prefix and length.
+PAYMENT_SCREEN_SQL = """
+WITH r AS (SELECT request_id, credit_card AS c, regexp_replace(credit_card.number, '[ -]', '', 'g') AS d
+           FROM checkout_requests),
+l AS (SELECT *, coalesce(regexp_full_match(d, '[0-9]+'), false) AS digits_only FROM r),
+k AS (SELECT *,
+             CASE WHEN digits_only THEN list_sum(list_transform(range(1, length(d) + 1), lambda i:
+                  CASE WHEN i % 2 = 0 THEN (2 * substr(reverse(d), i, 1)::INT) // 10 + (2 * substr(reverse(d), i, 1)::INT) % 10
+                       ELSE substr(reverse(d), i, 1)::INT END)) % 10 = 0 ELSE false END AS luhn,
+             CASE WHEN NOT digits_only THEN NULL
+                  WHEN left(d, 1) = '4' AND length(d) IN (13, 16, 19) THEN 'visa'
+                  WHEN length(d) = 16 AND (left(d, 2)::INT BETWEEN 51 AND 55 OR left(d, 4)::INT BETWEEN 2221 AND 2720)
+                       THEN 'mastercard'
+                  WHEN length(d) = 15 AND left(d, 2) IN ('34', '37') THEN 'amex'
+                  WHEN length(d) = 16 AND (left(d, 4) = '6011' OR left(d, 2) = '65') THEN 'discover' END AS b
+      FROM l),
+v AS (SELECT *, digits_only AND luhn AND b IS NOT NULL AS valid FROM k)
+SELECT request_id,
+       CASE WHEN c IS NULL THEN 'missing' WHEN NOT valid THEN 'invalid'
+            WHEN b NOT IN ('visa', 'mastercard') THEN 'unsupported'
+            WHEN coalesce(c.expiration_year * 12 + c.expiration_month < 2026 * 12 + 3, false) THEN 'expired'
+            ELSE 'accepted' END AS status,
+       CASE WHEN c IS NULL OR NOT valid THEN NULL ELSE b END AS brand,
+       CASE WHEN c IS NULL THEN NULL ELSE right(d, 4) END AS last4
+FROM v
+"""

@@ -58,6 +58,9 @@ CASES = [
     (metrics.histogram_quantile, metrics.HISTOGRAM_QUANTILE_SQL),
     (metrics.mean_latency, metrics.MEAN_LATENCY_SQL),
     (metrics.exemplar_traces, metrics.EXEMPLAR_TRACES_SQL),
+    (commerce.cart_priced, commerce.CART_PRICED_SQL),
+    (commerce.cart_context_keys, commerce.CART_CONTEXT_KEYS_SQL),
+    (commerce.payment_screen, commerce.PAYMENT_SCREEN_SQL),
 ]
 
 # Metric reports whose metrics only occur in the larger tables.

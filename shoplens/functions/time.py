@@ -19,8 +19,9 @@ def _c(col) -> Column:
 
 
 def ns_to_micros(ns) -> Column:
-    """Epoch nanoseconds to epoch microseconds, truncated."""
-    return F.floor(_c(ns) / F.lit(1000)).cast("bigint")
+    """Epoch nanoseconds to epoch microseconds, floored, in exact integer arithmetic."""
+    n = _c(ns)
+    return F.call_function("div", n - F.pmod(n, F.lit(1000)), F.lit(1000))
 
 
 def ns_to_ts(ns) -> Column:

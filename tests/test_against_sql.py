@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import alerts, commerce, logs, metrics, traces
+from shoplens.plans import alerts, cluster, commerce, logs, metrics, traces
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -61,6 +61,11 @@ CASES = [
     (commerce.cart_priced, commerce.CART_PRICED_SQL),
     (commerce.cart_context_keys, commerce.CART_CONTEXT_KEYS_SQL),
     (commerce.payment_screen, commerce.PAYMENT_SCREEN_SQL),
+    (cluster.k8s_object_flatten, cluster.K8S_OBJECT_FLATTEN_SQL),
+    (cluster.pod_crash_summary, cluster.POD_CRASH_SUMMARY_SQL),
+    (cluster.crash_recovery, cluster.CRASH_RECOVERY_SQL),
+    (cluster.crash_context, cluster.CRASH_CONTEXT_SQL),
+    (cluster.pod_enrich, cluster.POD_ENRICH_SQL),
 ]
 
 # Metric reports whose metrics only occur in the larger tables.

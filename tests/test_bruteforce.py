@@ -306,3 +306,33 @@ def test_order_ingest_and_ledger_match_replay(spark, odd_dir):
         qty = sum(i["item"].get("quantity") or 0 for i in items)
         r = view[oid]
         assert (r.partition, r.offset, r.item_rows, r.total_quantity) == (part, off, len(products), qty), oid
+
+
+def test_asof_join_matches_scan_across_quiet_buckets(spark):
+    """Exact as-of matches when ranges outlive many empty buckets, tie on time, or start after every probe."""
+    import random
+
+    from shoplens.functions.joins import asof_join
+
+    rng = random.Random(7)
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up change log: key "hot" changes often, "quiet" once long before its probes, "late" after them,
+    # and one change has no time.
+    right = [("hot", t0 + dt.timedelta(minutes=rng.randrange(0, 600)), rng.randrange(100)) for _ in range(60)]
+    right += [("hot", t0 + dt.timedelta(minutes=30), 500), ("hot", t0 + dt.timedelta(minutes=30), 400)]
+    right += [("quiet", t0, 1), ("late", t0 + dt.timedelta(hours=20), 2), ("hot", None, 999)]
+    left = [(i, rng.choice(["hot", "hot", "hot", "quiet", "late", "none"]),
+             t0 + dt.timedelta(minutes=rng.randrange(0, 900))) for i in range(300)]
+    left += [(1000, "hot", t0 + dt.timedelta(minutes=30)), (1001, "hot", None), (1002, None, t0)]
+    r = spark.createDataFrame(right, "k string, rt timestamp, v int")
+    lf = spark.createDataFrame(left, "id int, k string, lt timestamp")
+    got = asof_join(lf, r, ["k"], "lt", "rt", ["v"], bucket_seconds=900)
+    got = {row.id: (row.v, row._valid_from) for row in got.collect()}
+
+    expected = {}
+    for i, k, lt in left:
+        live = [(rt, v) for rk, rt, v in right if rk == k and rt is not None and lt is not None and rt <= lt]
+        best = max(live, key=lambda x: (x[0], x[1])) if live else (None, None)
+        expected[i] = (best[1], best[0])
+    assert got == expected
+    assert got[1000] == (500, t0 + dt.timedelta(minutes=30))

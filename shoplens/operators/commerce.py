@@ -16,6 +16,7 @@ from shoplens.functions import money as MN
 from shoplens.functions.cards import screen
 from shoplens.functions.joins import asof_join
 from shoplens.functions.sequence import hash_order_index, running_by_sequence
+from shoplens.session import materialize
 
 CART_TTL_MINUTES = 60
 WRITE_ACTIONS = ("add", "empty")
@@ -152,12 +153,15 @@ def carts_at(requests: DataFrame, events: DataFrame, ttl_minutes: int = CART_TTL
     ev = running_by_sequence(ev, ["user_id"], "seq",
                              running_max={"_epoch": F.when(F.col("action") == "empty", F.col("seq"))})
     ev = ev.withColumn("_epoch", F.coalesce("_epoch", F.lit(-1).cast("bigint")))
+    # Both tables feed several branches below; each is computed once.
+    ev = materialize(ev.select("user_id", "seq", "ts", "action", "product_id", "quantity", "_epoch"), "cart_writes")
     epochs = ev.groupBy("user_id", "_epoch").agg(F.min("ts").alias("_min_ts"))
     w_user = Window.partitionBy("user_id")
     epochs = (epochs
               .withColumn("_idx", F.row_number().over(w_user.orderBy("_epoch")))
               .withColumn("_suffix_min", F.min("_min_ts").over(
                   w_user.orderBy(F.col("_epoch").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    epochs = materialize(epochs, "cart_epochs")
     empties = ev.where(F.col("action") == "empty").select("user_id", "ts", "seq")
     empties = empties.withColumn("_active", F.max("seq").over(
         w_user.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -171,7 +175,7 @@ def carts_at(requests: DataFrame, events: DataFrame, ttl_minutes: int = CART_TTL
                     ["user_id"], "_t", "_sm", ["_last_idx"], [F.col("_last_idx")]).drop("_valid_from")
     start_idx = epochs.select("user_id", F.col("_epoch").alias("_start_epoch"), F.col("_idx").alias("_first_idx"))
     req = req.join(start_idx, ["user_id", "_start_epoch"], "left")
-    req = req.withColumn("_first_idx", F.coalesce("_first_idx", F.lit(1)))
+    req = materialize(req.withColumn("_first_idx", F.coalesce("_first_idx", F.lit(1))), "cart_request_bounds")
     scan = (req.where(F.col("_last_idx").isNotNull() & (F.col("_last_idx") >= F.col("_first_idx")))
             .select(key, "user_id", "_t", "_start_epoch",
                     F.explode(F.sequence("_first_idx", "_last_idx")).alias("_idx")))
@@ -182,12 +186,13 @@ def carts_at(requests: DataFrame, events: DataFrame, ttl_minutes: int = CART_TTL
     seen = seen.withColumn("_prev_ts", F.lag("ts").over(w_req))
     gap = (F.unix_micros("ts") - F.unix_micros("_prev_ts")) > F.lit(ttl_us)
     boundary = (F.col("action") == "empty") | F.coalesce(gap, F.lit(False))
-    per_req = seen.groupBy(key).agg(F.max(F.when(boundary, F.col("seq"))).alias("_start"),
-                                    F.max(F.struct("seq", "ts")).alias("_last"), F.first("_t").alias("_t"))
-    live = per_req.where((F.unix_micros("_t") - F.unix_micros("_last.ts")) <= F.lit(ttl_us))
-    adds = (seen.where((F.col("action") == "add") & F.col("product_id").isNotNull())
-            .join(live.select(key, "_start"), key)
-            .where(F.col("_start").isNull() | (F.col("seq") >= F.col("_start"))))
+    # Per-request cart start and last write, on the partitioning the lag already made.
+    w_all = Window.partitionBy(key)
+    seen = (seen.withColumn("_start", F.max(F.when(boundary, F.col("seq"))).over(w_all))
+            .withColumn("_last_ts", F.max(F.struct("seq", "ts")).over(w_all).getField("ts")))
+    live = (F.unix_micros("_t") - F.unix_micros("_last_ts")) <= F.lit(ttl_us)
+    adds = seen.where((F.col("action") == "add") & F.col("product_id").isNotNull() & live
+                      & (F.col("_start").isNull() | (F.col("seq") >= F.col("_start"))))
     return _cart_lines(adds, [key, "user_id"]).select(key, "user_id", "position", "product_id", "quantity")
 
 

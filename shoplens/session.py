@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "shoplens.output.dir"
 # Version of the on-disk layout of job outputs and stream checkpoints; a new
@@ -91,6 +92,19 @@ def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
     return _join(checkpoint_dir(spark), "streams", LAYOUT_VERSION, job, tag)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    For an intermediate that several branches of a plan read: they scan the
+    written files instead of each recomputing the shuffles and windows behind
+    it, and the lineage is cut there, so a lost executor recomputes from the
+    files rather than from the raw tables.
+    """
+    path = _join(checkpoint_dir(df.sparkSession), "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _join(base: str, *parts: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]

@@ -80,26 +80,28 @@ def order_normalize(decoded: DataFrame) -> DataFrame:
 
     Redelivered records give repeated rows and a product listed twice gives
     two orderitem rows: this is the raw split, before any key is enforced.
+    Each record expands into its rows in one pass (one scan of the topic).
     """
     d = decoded.where(F.col("ok"))
     null_s = F.lit(None).cast("string")
     null_l = F.lit(None).cast("bigint")
     null_i = F.lit(None).cast("int")
-    orders = d.select(F.lit("order").alias("entity"), "order_id", null_s.alias("product_id"),
-                      null_i.alias("quantity"), null_s.alias("currency"), null_l.alias("units"),
-                      null_i.alias("nanos"), null_s.alias("tracking_id"), null_s.alias("street_address"),
-                      null_s.alias("city"), null_s.alias("state"), null_s.alias("country"),
-                      null_s.alias("zip_code"))
-    items = (d.select("order_id", F.explode("items").alias("i"))
-             .select(F.lit("orderitem").alias("entity"), "order_id", F.col("i.product_id"),
-                     F.col("i.quantity"), F.col("i.currency"), F.col("i.units"), F.col("i.nanos"),
-                     null_s.alias("tracking_id"), null_s.alias("street_address"), null_s.alias("city"),
-                     null_s.alias("state"), null_s.alias("country"), null_s.alias("zip_code")))
-    shipping = d.select(F.lit("shipping").alias("entity"), "order_id", null_s.alias("product_id"),
-                        null_i.alias("quantity"), F.col("shipping_currency").alias("currency"),
-                        F.col("shipping_units").alias("units"), F.col("shipping_nanos").alias("nanos"),
-                        "tracking_id", "street_address", "city", "state", "country", "zip_code")
-    return orders.unionByName(items).unionByName(shipping)
+
+    def row(entity: str, product_id: Column, quantity: Column, currency: Column, units: Column, nanos: Column,
+            shipped: bool) -> Column:
+        place = ["tracking_id", "street_address", "city", "state", "country", "zip_code"]
+        return F.struct(F.lit(entity).alias("entity"), F.col("order_id").alias("order_id"),
+                        product_id.cast("string").alias("product_id"), quantity.cast("int").alias("quantity"),
+                        currency.cast("string").alias("currency"), units.cast("bigint").alias("units"),
+                        nanos.cast("int").alias("nanos"),
+                        *[(F.col(c) if shipped else null_s).cast("string").alias(c) for c in place])
+
+    order = row("order", null_s, null_i, null_s, null_l, null_i, False)
+    items = F.transform(F.coalesce(F.col("items"), F.array().cast(ITEM_TYPE)), lambda i: row(
+        "orderitem", i["product_id"], i["quantity"], i["currency"], i["units"], i["nanos"], False))
+    shipping = row("shipping", null_s, null_i, F.col("shipping_currency"), F.col("shipping_units"),
+                   F.col("shipping_nanos"), True)
+    return d.select(F.inline(F.concat(F.array(order), items, F.array(shipping))))
 
 
 def _uuid_from(key: Column) -> Column:

@@ -283,10 +283,11 @@ def series_relabel(df: DataFrame, rules: list[dict]) -> DataFrame:
 
     Rules follow the usual relabelling semantics: source labels are joined
     with ``;``, regular expressions match the whole text, ``$1`` in a
-    replacement names a capture group, and a non-matching ``replace`` leaves
-    the labels unchanged.
+    replacement names a capture group, a non-matching ``replace`` leaves
+    the labels unchanged and one that yields an empty value removes the
+    target label. Null labels count as an empty label set.
     """
-    out = df
+    out = df.withColumn("labels", F.coalesce(F.col("labels"), F.create_map().cast("map<string,string>")))
     for rule in rules:
         action = rule["action"]
         regex = f"^(?:{rule.get('regex', '(.*)')})$"
@@ -299,8 +300,9 @@ def series_relabel(df: DataFrame, rules: list[dict]) -> DataFrame:
             src = _rule_source(labels, F.col("metric"), rule["source_labels"])
             target = rule["target_label"]
             value = F.regexp_replace(src, regex, rule.get("replacement", "$1"))
-            updated = F.map_concat(F.map_filter(labels, lambda k, _v: k != F.lit(target)),
-                                   F.create_map(F.lit(target), value))
+            cleared = F.map_filter(labels, lambda k, _v: k != F.lit(target))
+            updated = F.when(value == "", cleared).otherwise(
+                F.map_concat(cleared, F.create_map(F.lit(target), value)))
             out = out.withColumn("labels", F.when(src.rlike(regex), updated).otherwise(labels))
         elif action == "labelmap":
             replacement = rule.get("replacement", "$1")

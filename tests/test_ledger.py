@@ -43,6 +43,8 @@ RECORDS = [
     (0, 10, 40, "not json at all", TRACE),
     (1, 4, 41, json.dumps({"orderId": "", "items": []}), TRACE),
     (1, 5, 42, _order("o6", [("F", 2, "USD", -1, 0)], "T6"), TRACE),
+    (0, 11, 43, _order("o7", [("G", 1, "", 1, -5), ("H", 1, None, 0, 0), ("I", 1, "USD", 0, 1_000_000_000),
+                              ("J", 1, "JPY", -2, -3)], "T7"), TRACE),
 ]
 
 
@@ -212,3 +214,26 @@ def test_cascade_delete_and_summary(decoded):
         products = {i["item"]["productId"] for i in first[oid][1].get("items") or []}
         expected.append((oid, len(products), first[oid][1]["shippingAddress"]["city"]))
     assert summary == expected
+
+
+def test_money_audit_matches_replay(decoded):
+    got = {r.order_id: r.asDict() for r in L.money_audit(decoded).collect()}
+    expected = {}
+    for oid, (_, o) in _first().items():
+        amounts = [i["cost"] for i in o.get("items") or []] + [o["shippingCost"]]
+        row = {"order_id": oid, "amounts": len(amounts), "invalid": 0, "zero": 0, "negative": 0, "positive": 0}
+        for m in amounts:
+            u, n = m.get("units") or 0, m.get("nanos") or 0
+            if abs(n) > 999_999_999 or (u > 0 and n < 0) or (u < 0 and n > 0):
+                row["invalid"] += 1
+            else:
+                total = u * 10**9 + n
+                row["zero" if total == 0 else "negative" if total < 0 else "positive"] += 1
+        codes = [m.get("currencyCode") for m in amounts]
+        row["currencies"] = len({c for c in codes if c})
+        row["empty_currency"] = any(not c for c in codes)
+        row["mixed_currency"] = row["currencies"] > 1
+        expected[oid] = row
+    assert got == expected
+    assert (got["o7"]["invalid"], got["o7"]["empty_currency"], got["o7"]["mixed_currency"]) == (2, True, True)
+    assert got["o2"]["mixed_currency"] and got["o6"]["negative"] == 1

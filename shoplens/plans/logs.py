@@ -36,7 +36,8 @@ def logs_daily_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return LG.log_severity_counts(SL.clean_logs(Tables(spark, folder).log_records), "payments")
+    records = SL.records_of_service(Tables(spark, folder).log_records, "payments")
+    return LG.log_severity_counts(SL.clean_logs(records), "payments")
 
 
 def recent_logs(spark: SparkSession, folder: str) -> DataFrame:

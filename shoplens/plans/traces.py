@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import predicates as P
 from shoplens.operators import traces as TR
-from shoplens.sources.logs import clean_logs
+from shoplens.sources.logs import clean_logs, records_with_span
 from shoplens.sources.tables import Tables
 
 # Time range of the span filter report.
@@ -116,7 +116,7 @@ def order_queue_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def trace_logs(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return TR.trace_logs(t.spans, clean_logs(t.log_records), 20)
+    return TR.trace_logs(t.spans, clean_logs(records_with_span(t.log_records)), 20)
 
 
 def service_from_pod(spark: SparkSession, folder: str) -> DataFrame:

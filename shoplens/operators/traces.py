@@ -23,8 +23,15 @@ SPAN_KEY = ["trace_id", "span_id"]
 BROADCAST_TRACE_IDS = 1_000_000
 
 
-def dedupe_spans(spans: DataFrame) -> DataFrame:
-    """One row per ``(trace_id, span_id)``; re-exported copies are identical."""
+def dedupe_spans(spans: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per ``(trace_id, span_id)``; re-exported copies are identical.
+
+    Because copies are identical, a row filter ``where`` keeps or drops all
+    copies of a span alike, so it runs before the de-duplication: it reaches
+    the scan and cuts what the de-duplication shuffles.
+    """
+    if where is not None:
+        spans = spans.where(where)
     return spans.dropDuplicates(SPAN_KEY)
 
 
@@ -167,11 +174,11 @@ def dns_error_rate(spans: DataFrame, step_seconds: int = HOUR) -> DataFrame:
 
     Spans that are neither HTTP nor RPC stay out of the denominator.
     """
-    s = dedupe_spans(spans)
     eligible = (F.map_contains_key("attributes", F.lit("rpc.system"))
                 | F.map_contains_key("attributes", F.lit("http.request.method")))
+    s = dedupe_spans(spans, F.coalesce(eligible, F.lit(False)))
     dns = T.has_dns_wording(F.col("status_message")) | T.has_dns_wording(attr("error.message"))
-    agg = (s.where(F.coalesce(eligible, F.lit(False)))
+    agg = (s
            .groupBy(ns_bucket("start_ns", step_seconds).alias("hour"))
            .agg(F.count(F.lit(1)).alias("eligible"), F.count_if(dns).alias("dns_errors")))
     rate = F.col("dns_errors") / F.col("eligible")
@@ -180,9 +187,8 @@ def dns_error_rate(spans: DataFrame, step_seconds: int = HOUR) -> DataFrame:
 
 def http_status_rates(spans: DataFrame, step_seconds: int = MINUTE) -> DataFrame:
     """Accepted (200), rate-limited (429) and failed (>= 500) root requests per step."""
-    s = dedupe_spans(spans).where(
-        F.col("parent_span_id").isNull()
-        & F.coalesce(F.map_contains_key("attributes", F.lit("http.response.status_code")), F.lit(False)))
+    s = dedupe_spans(spans, F.col("parent_span_id").isNull()
+                     & F.coalesce(F.map_contains_key("attributes", F.lit("http.response.status_code")), F.lit(False)))
     return (s.withColumn("_status", F.expr("try_cast(try_element_at(attributes, 'http.response.status_code') as int)"))
             .groupBy(ns_bucket("start_ns", step_seconds).alias("minute"))
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -207,10 +213,9 @@ def span_health(spans: DataFrame) -> DataFrame:
 
 def slow_statements(spans: DataFrame, min_ms: float = 100.0, k: int = 10) -> DataFrame:
     """Top ``k`` database statements by longest duration among spans slower than ``min_ms``."""
-    s = (dedupe_spans(spans)
-         .where(F.map_contains_key("attributes", F.lit("db.statement")))
-         .select(attr("db.statement").alias("statement"), duration_ms().alias("d"))
-         .where(F.col("d") > F.lit(min_ms)))
+    has_statement = F.coalesce(F.map_contains_key("attributes", F.lit("db.statement")), F.lit(False))
+    s = (dedupe_spans(spans, has_statement & (duration_ms() > F.lit(min_ms)))
+         .select(attr("db.statement").alias("statement"), duration_ms().alias("d")))
     stats = s.groupBy("statement").agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("max_ms"))
     best = top_k(stats, k, [F.col("max_ms").desc(), F.col("statement").asc()])
     # Exact p95 only for the k survivors: a semi join keeps the sort small.
@@ -401,7 +406,7 @@ def order_queue_lag(spans: DataFrame, publish_name: str = "orders publish") -> D
     Consumers are pre-aggregated per parent before the join, so a message
     delivered many times joins as a single row.
     """
-    s = dedupe_spans(spans)
+    s = dedupe_spans(spans, F.col("kind").isin("PRODUCER", "CONSUMER"))
     pubs = s.where((F.col("kind") == "PRODUCER") & (F.col("name") == publish_name)).select(
         "trace_id", "span_id", F.col("start_ns").alias("_pub_start"))
     cons = (s.where((F.col("kind") == "CONSUMER") & F.col("parent_span_id").isNotNull())

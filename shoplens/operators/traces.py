@@ -319,30 +319,29 @@ def _select_traces(s: DataFrame, chosen: DataFrame, limit: int) -> DataFrame:
 
 def retention_trim(spans: DataFrame, max_traces: int = 25_000) -> DataFrame:
     """Every span of the newest ``max_traces`` traces (by latest span start); traces are kept whole."""
-    s = dedupe_spans(spans)
-    newest = (s.groupBy("trace_id").agg(F.max("start_ns").alias("_t"))
+    # Copies of a span leave each trace's latest start unchanged, so only the kept spans are de-duplicated.
+    newest = (spans.groupBy("trace_id").agg(F.max("start_ns").alias("_t"))
               .orderBy(F.col("_t").desc(), F.col("trace_id").desc()).limit(max_traces)
               .select("trace_id"))
-    return _select_traces(s, newest, max_traces).select("trace_id", "span_id")
+    return dedupe_spans(_select_traces(spans.select("trace_id", "span_id"), newest, max_traces))
 
 
 def trace_search(spans: DataFrame, condition: Column, n: int = 20) -> DataFrame:
     """All spans of the ``n`` newest traces (by first span start) holding a span matching ``condition``."""
-    s = dedupe_spans(spans)
-    per_trace = s.groupBy("trace_id").agg(F.min("start_ns").alias("_t"),
-                                          F.max(condition.cast("int")).alias("_hit"))
+    # A minimum and a maximum are the same with or without copies; only the returned spans are de-duplicated.
+    per_trace = spans.groupBy("trace_id").agg(F.min("start_ns").alias("_t"),
+                                              F.max(condition.cast("int")).alias("_hit"))
     chosen = top_k(per_trace.where(F.col("_hit") == 1), n,
                    [F.col("_t").desc(), F.col("trace_id").desc()], "trace_rank").select("trace_id", "trace_rank")
-    return _select_traces(s, chosen, n).select(
+    return dedupe_spans(_select_traces(spans, chosen, n)).select(
         "trace_id", "span_id", "service_name", "name", "status_code", "start_ns", "trace_rank")
 
 
 def trace_dead_ends(spans: DataFrame) -> DataFrame:
     """Failed spans without children, classified as DNS failure, service down or other."""
-    s = dedupe_spans(spans)
-    children = s.where(F.col("parent_span_id").isNotNull()).select(
+    children = spans.where(F.col("parent_span_id").isNotNull()).select(
         "trace_id", F.col("parent_span_id").alias("span_id")).distinct()
-    dead = s.where(F.col("status_code") == "ERROR").join(children, SPAN_KEY, "left_anti")
+    dead = dedupe_spans(spans, F.col("status_code") == "ERROR").join(children, SPAN_KEY, "left_anti")
     text = T.error_text()
     cause = F.when(T.has_dns_wording(text), "dns").when(T.has_ipv4(text), "service_down").otherwise("other")
     return dead.select(*SPAN_KEY, "service_name", text.alias("text"), cause.alias("cause"))

@@ -1,22 +1,134 @@
-"""Exact quantiles that scale past memory.
+"""Exact quantiles that scale past memory and past hot groups.
 
-``exact_quantiles`` first counts each distinct value per group (a map-side
-combined aggregate), then walks the distinct values of each group in order
-with a running sum. Only distinct values reach the window, the sort spills
-to disk when a group is large, and no group is ever held in one buffer.
 The rule is the discrete one: the smallest value whose share of values
-``<=`` it is at least ``q``.
+``<=`` it is at least ``q`` (null values count and sort first).
+
+A group may hold a large share of all rows (one busy service), so a large
+group's values are never walked whole in one task (groups up to
+``WALK_LIMIT`` rows are). Per large group, mergeable quantile
+sketches (combined map-side) give a bracket ``[lo, hi]`` a few ranks of
+``1 / accuracy`` either side of each quantile; one counting pass gives the
+exact number of values below ``lo``; only the values inside the bracket then
+go through an ordered window, offset by that count. When a bracket misses
+its quantile (the sketch bound did not hold), that group is answered by
+walking all of its distinct values in order, so the result is always exact.
+The sketches rank non-null values only, so a group with many null values
+usually takes the walk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sketch accuracy: the rank error of an approximate quantile is at most n / accuracy.
+DEFAULT_ACCURACY = 10_000
+# Bracket half-width in units of n / accuracy; wider than the sketch error on each side.
+BRACKET_RANKS = 2.0
+# Groups up to this many rows are walked whole in one task; larger ones are bracketed first.
+WALK_LIMIT = 1_000_000
+
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    quantiles: dict[str, float]) -> DataFrame:
-    """One row per group with a column per named quantile (``name -> q``)."""
+                    quantiles: dict[str, float], accuracy: int = DEFAULT_ACCURACY,
+                    walk_limit: int = WALK_LIMIT) -> DataFrame:
+    """One row per group with a column per named quantile (``name -> q``).
+
+    The group sizes are checked first (one aggregate job that returns only
+    whether any group is larger than ``walk_limit``); when none is, every
+    group is walked and the brackets are not built at all.
+    """
+    keys = [f"_g{j}" for j in range(len(group_cols))]
+    base = df.select(*group_cols, value_col)
+
+    def with_group_info(rows: DataFrame, info: DataFrame) -> DataFrame:
+        cond = [rows[c].eqNullSafe(info[k]) for c, k in zip(group_cols, keys)]
+        return rows.join(info, cond).drop(*keys)
+
+    sizes = base.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(F.count(F.lit(1)).alias("_n"))
+    if sizes.where(F.col("_n") > walk_limit).limit(1).count() == 0:
+        return _walk_answers(base, group_cols, value_col, quantiles)
+    sized = with_group_info(base, sizes)
+    small = _walk_answers(sized.where(F.col("_n") <= walk_limit).select(*group_cols, value_col),
+                          group_cols, value_col, quantiles)
+    large = _bracketed_quantiles(sized.where(F.col("_n") > walk_limit).select(*group_cols, value_col),
+                                 group_cols, value_col, quantiles, accuracy)
+    return small.unionByName(large)
+
+
+def _bracketed_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
+                         quantiles: dict[str, float], accuracy: int) -> DataFrame:
+    """Quantiles of large groups: sketch brackets, exact counts below them, windows over bracket values."""
+    v = F.col(value_col)
+    qs = list(quantiles.items())
+    margin = BRACKET_RANKS / accuracy
+    keys = [f"_g{j}" for j in range(len(group_cols))]
+
+    sketches = [F.count(F.lit(1)).alias("_n")]
+    for i, (_, q) in enumerate(qs):
+        sketches += [F.percentile_approx(v, max(q - margin, 0.0), accuracy).alias(f"_lo{i}"),
+                     F.percentile_approx(v, min(q + margin, 1.0), accuracy).alias(f"_hi{i}")]
+    bounds = df.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(*sketches)
+
+    def with_group_info(info: DataFrame) -> DataFrame:
+        cond = [df[c].eqNullSafe(info[k]) for c, k in zip(group_cols, keys)]
+        return df.join(info, cond).drop(*keys)
+
+    counts = [F.max("_n").alias("_n")]
+    for i in range(len(qs)):
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        counts += [F.max(lo).alias(f"_lo{i}"), F.max(hi).alias(f"_hi{i}"),
+                   F.count_if(v.isNull() | F.coalesce(v < lo, F.lit(False))).alias(f"_below{i}"),
+                   F.count_if(F.coalesce(v < lo, F.lit(False))).alias(f"_values_below{i}"),
+                   F.count_if(F.coalesce((v >= lo) & (v <= hi), F.lit(False))).alias(f"_inside{i}")]
+    ranks = with_group_info(bounds).groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(*counts)
+
+    def share(count: Column) -> Column:
+        return count / F.col("_n")
+
+    # The answer is at least lo when no value below lo reaches q (or none is there),
+    # and at most hi when the values up to hi reach q; a bracket with no value in it
+    # (all values null) goes to the walk.
+    bracketed = F.lit(True)
+    for i, (_, q) in enumerate(qs):
+        below, inside = F.col(f"_below{i}"), F.col(f"_inside{i}")
+        from_lo = (F.col(f"_values_below{i}") == 0) | (share(below) < F.lit(float(q)))
+        ok = from_lo & (share(below + inside) >= F.lit(float(q))) & (inside > 0)
+        bracketed = bracketed & F.coalesce(ok, F.lit(False))
+    ranks = ranks.withColumn("_bracketed", bracketed)
+    rows = with_group_info(ranks)
+
+    near = _bracket_answers(rows.where(F.col("_bracketed")), group_cols, value_col, qs)
+    rest = _walk_answers(rows.where(~F.col("_bracketed")).select(*group_cols, value_col),
+                         group_cols, value_col, quantiles)
+    return near.unionByName(rest)
+
+
+def _bracket_answers(rows: DataFrame, group_cols: list[str], value_col: str,
+                     qs: list[tuple[str, float]]) -> DataFrame:
+    """Quantiles of groups whose brackets hold them: an ordered window over each bracket's values only."""
+    v = F.col(value_col)
+    entries = F.array(*[
+        F.when(F.coalesce((v >= F.col(f"_lo{i}")) & (v <= F.col(f"_hi{i}")), F.lit(False)),
+               F.struct(F.lit(i).alias("i"), F.col(f"_below{i}").alias("below")))
+        for i in range(len(qs))])
+    cand = rows.select(*group_cols, value_col, "_n",
+                       F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"))
+    counted = (cand.groupBy(*group_cols, F.col("_e.i").alias("_i"), value_col)
+               .agg(F.count(F.lit(1)).alias("_c"), F.max("_e.below").alias("_below"), F.max("_n").alias("_n")))
+    ordered = Window.partitionBy(*group_cols, "_i").orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    q_of = F.element_at(F.array(*[F.lit(float(q)) for _, q in qs]), F.col("_i") + 1)
+    ranked = counted.withColumn("_cum", F.col("_below") + F.sum("_c").over(ordered))
+    hits = (ranked.where(F.col("_cum") / F.col("_n") >= q_of)
+            .groupBy(*group_cols, "_i").agg(F.min(value_col).alias("_ans")))
+    return hits.groupBy(*group_cols).agg(
+        *[F.min(F.when(F.col("_i") == i, F.col("_ans"))).alias(name) for i, (name, _) in enumerate(qs)])
+
+
+def _walk_answers(df: DataFrame, group_cols: list[str], value_col: str,
+                  quantiles: dict[str, float]) -> DataFrame:
+    """Quantiles by walking every distinct value of each group in order with a running count."""
     counted = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
     ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

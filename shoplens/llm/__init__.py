@@ -8,7 +8,7 @@ Operators over three tables, each a plain function of DataFrames:
 
 ``quality`` (rule ledger), ``near_duplicates`` (weighted MinHash),
 ``decontamination`` (edit-distance search for benchmark items),
-``personal_data``, ``secrets``, ``url_rules``, ``mixing`` (source weights),
+``personal_data``, ``credentials``, ``url_rules``, ``mixing`` (source weights),
 ``language_model`` (n-gram scores), ``language_id`` and ``main_text`` (HTML
 extraction). ``jobs`` runs them over a folder of tables with production
 parameters.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, personal_data, quality, secrets, url_rules
+from shoplens.llm import credentials, mixing, personal_data, quality, url_rules
+from shoplens.llm import near_duplicates as near_duplicate_search
 from shoplens.llm.spans import listed
 
 # Rules for URLs: verdict, host, path.
@@ -47,9 +48,9 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document: counts of the base kinds, their digest, and all spans."""
-    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
-    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
-    return found.select("doc_id", *[_count(F.col("spans"), k) for k in secrets.BASE_KINDS],
+    found = credentials.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*credentials.BASE_KINDS))
+    return found.select("doc_id", *[_count(F.col("spans"), k) for k in credentials.BASE_KINDS],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
@@ -58,3 +59,8 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, url_rules.RULE_SCHEMA)
     judged = url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document: copies, and texts that share 0.8 or more of their five-word runs."""
+    return near_duplicate_search.mark_duplicates(table(spark, folder, "documents").select("doc_id", "text"))

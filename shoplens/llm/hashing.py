@@ -28,6 +28,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 _BYTE = mixed(np.arange(256, dtype=np.uint64))
 _BYTE[BLANK] = 0
+# The same with A-Z taken as a-z.
+_BYTE_ANY_CASE = _BYTE.copy()
+_BYTE_ANY_CASE[65:91] = _BYTE[97:123]
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -57,8 +60,11 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and how many words each text has. Texts never share a word."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, any_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and how many words each text has. Texts never share a word.
+
+    ``any_case`` takes A-Z as a-z.
+    """
     inside = ~BLANK[data]
     if not inside.any():
         return np.empty(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
@@ -68,7 +74,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     before[edges] = False
     starts = np.flatnonzero(inside & ~before)
     up, down = _power_tables(len(data))
-    sums = _BYTE[data]
+    sums = (_BYTE_ANY_CASE if any_case else _BYTE)[data]
     sums *= up[:len(data)]
     # Blanks add nothing, so a word is what the sum gains from its start to the next word's.
     found = mixed(np.add.reduceat(sums, starts) * down[starts])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import credentials, mixing, personal_data, quality, url_rules
+from shoplens.llm import credentials, decontamination, language_id, language_model, main_text, mixing, personal_data, quality, url_rules
 from shoplens.llm import near_duplicates as near_duplicate_search
 from shoplens.llm.spans import listed
 
@@ -64,3 +64,36 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of each document: copies, and texts that share 0.8 or more of their five-word runs."""
     return near_duplicate_search.mark_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, exactly or with up to 7 of 100 characters edited."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.matches(table(spark, folder, "benchmark"), F.col("text"))
+    return docs.select("doc_id", F.explode(found).alias("match")).select("doc_id", "match.*")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that models don't learn from; one without an id does not."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model of the four fifths of the documents that are not held out."""
+    docs = table(spark, folder, "documents").withColumn("held_out", _held_out(5, 0))
+    model = language_id.train(docs.where(~F.col("held_out")).select("text", "lang"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), model)
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text, and its length."""
+    pages = table(spark, folder, "pages")
+    text = main_text.main_text(main_text.train(pages), pages)
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model of the six sevenths of the documents that are not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(7, 2))
+    model = language_model.train(docs.where(~F.col("held_out")))
+    return language_model.score(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))

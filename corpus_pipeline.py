@@ -16,8 +16,7 @@ from shoplens.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the standard quality policy."""
-    judged = quality.ledger(docs)
-    return judged.where(quality.passes(quality.STANDARD, F.col("quality.failed"))).select(*docs.columns)
+    return docs.where(quality.passes(quality.STANDARD, quality.judge(F.col("text"))["failed"]))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +32,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces personal data in the texts by its kind; ``n_chars`` follows."""
-    return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

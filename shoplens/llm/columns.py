@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but the six ASCII white-space characters.
@@ -22,6 +22,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def packed(df: DataFrame, *without: str) -> Column:
+    """The columns of ``df`` in one struct ``row``, so that no name in them meets a working column."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in without]).alias("row")
+
+
+def unpacked(df: DataFrame, **new: Column) -> DataFrame:
+    """The columns in ``row`` with ``new`` ones, which replace those of the same name."""
+    kept = [F.col(f"row.`{c}`") for c in df.schema["row"].dataType.names if c not in new]
+    return df.select(*kept, *[value.alias(name) for name, value in new.items()])
+
+
 def words(text: Column) -> Column:
     """All words of the whole text; null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import packed, unpacked
 from shoplens.llm.spans import SPAN, find_spans, in_order
 from shoplens.llm.trigrams import required, trigrams
 
@@ -45,22 +46,21 @@ RULES = (
 BASE_KINDS = ("assign", "access", "hex")
 
 
-def postings(docs: DataFrame, grams: list[str], key: str, text: str) -> DataFrame:
+def postings(rows: DataFrame, grams: list[str]) -> DataFrame:
     """The inverted index for ``grams``: a row (trigram, key) for each that a text holds, in any case."""
-    low = F.lower(F.col(text))
     held = F.filter(F.array(*map(F.lit, grams)), lambda g: F.contains(F.col("low"), g))
-    return docs.select(F.col(key), low.alias("low")).select(F.explode(held).alias("trigram"), key)
+    return rows.select("key", F.lower("text").alias("low")).select(F.explode(held).alias("trigram"), "key")
 
 
-def candidates(index: DataFrame, queries: dict[str, list[str]], key: str) -> DataFrame:
+def candidates(index: DataFrame, queries: dict[str, list[str]]) -> DataFrame:
     """Per key the kinds whose query its trigrams answer: all trigrams of any alternative."""
     def answered(literals: list[str]) -> Column:
         return reduce(Column.__or__, [F.size(F.array_except(F.array(*map(F.lit, trigrams(x))), F.col("held"))) == 0
                                       for x in literals])
 
-    held = index.groupBy(key).agg(F.collect_set("trigram").alias("held"))
+    held = index.groupBy("key").agg(F.collect_set("trigram").alias("held"))
     kinds = F.array_compact(F.array(*[F.when(answered(q), F.lit(kind)) for kind, q in queries.items()]))
-    return held.select(key, kinds.alias("kinds")).where(F.size("kinds") > 0)
+    return held.select("key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -71,14 +71,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "d
     """
     queries = {r.kind: q for r in rules if (q := required(r.pattern))}
     grams = sorted({g for q in queries.values() for literal in q for g in trigrams(literal)})
-    wanted = candidates(postings(docs, grams, key, text), queries, key).select(F.col(key).alias("_key"), "kinds")
-    joined = docs.join(wanted.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("_key")), "left")
+    rows = docs.select(packed(docs, text), F.col(key).alias("key"), F.col(text).alias("text"))
+    wanted = candidates(postings(rows, grams), queries).withColumnRenamed("key", "found")
+    joined = rows.join(wanted.hint("shuffle_hash"), F.col("key").eqNullSafe(F.col("found")), "left")
 
     def spans(rank: int, rule: Rule) -> Column:
-        found = find_spans(F.col(text), rule.pattern, rank, rule.kind, rule.keep)
+        found = find_spans(F.col("text"), rule.pattern, rank, rule.kind, rule.keep)
         if rule.kind not in queries:
             return found
         return F.when(F.array_contains("kinds", rule.kind), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-    return joined.select(*[c for c in docs.columns if c != text],
-                         in_order(*[spans(i, r) for i, r in enumerate(rules)]).alias("spans"))
+    return unpacked(joined, spans=in_order(*[spans(i, r) for i, r in enumerate(rules)]))

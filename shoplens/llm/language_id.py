@@ -18,6 +18,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import packed, unpacked
 from shoplens.llm.hashing import text_chunks
 
 ORDER = 3
@@ -43,7 +44,7 @@ class Model:
         common = np.argsort(-counts, kind="stable")[:SYMBOLS - 1]
         self.symbol = np.full(256, SYMBOLS - 1, np.int32)
         self.symbol[common[counts[common] > 0]] = np.arange((counts[common] > 0).sum())
-        self.bits = np.stack([self._code_lengths(self.symbol[np.frombuffer(s, np.uint8)]) for s in samples])
+        self.bits = [self._code_lengths(self.symbol[np.frombuffer(s, np.uint8)]) for s in samples]
 
     def _code_lengths(self, symbols: np.ndarray) -> np.ndarray:
         """From the empty context to the longest: seen bytes by their count, others by escape times the shorter context."""
@@ -86,10 +87,11 @@ def train(labelled: DataFrame, texts: int = SAMPLE_TEXTS, size: int = SAMPLE_BYT
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     ticket = F.xxhash64("text")
-    # The smallest tickets of each language, kept in one bounded aggregate per language.
-    chosen = (usable.select("lang", ticket.alias("ticket"), F.substring("text", 1, size).alias("text"))
-              .groupBy("lang", F.pmod("ticket", F.lit(texts)).alias("slot"))
-              .agg(F.min(F.struct("ticket", "text"))["text"].alias("text"))
+    tickets = usable.select("lang", ticket.alias("ticket"))
+    # At most ``texts`` rows a language, far less than the model that is made of them and broadcast later.
+    drawn = F.broadcast(tickets.groupBy("lang", F.pmod("ticket", F.lit(texts)).alias("slot")).agg(F.min("ticket").alias("ticket")).drop("slot"))
+    chosen = (usable.withColumn("ticket", ticket).join(drawn, ["lang", "ticket"])
+              .select("lang", "ticket", F.substring("text", 1, size).alias("text")).dropDuplicates(["lang", "ticket"])
               .select("lang", simplified().alias("text")).groupBy("lang")
               .agg(F.array_join(F.sort_array(F.collect_list("text")), "").alias("text")).orderBy("lang"))
     rows = chosen.collect()
@@ -102,24 +104,23 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     Null texts and texts without a letter are ``und`` with score 0. Equal code
     lengths go to the first language by name.
     """
-    columns = [c for c in docs.columns if c != text]
+    rows = docs.select(packed(docs, text), simplified(text).alias("letters"))
     shared = docs.sparkSession.sparkContext.broadcast(model) if model.languages else None
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for first, data, offsets in text_chunks(batch.column("_letters")):
+            for first, data, offsets in text_chunks(batch.column("letters")):
                 bits = shared.value.code_lengths(data, offsets)
                 rows = slice(first, first + len(bits))
                 best[rows] = bits.argmin(1)
                 score[rows] = 1 / np.exp2(np.clip(bits.min(1, keepdims=True) - bits, -1000, 0)).sum(1)
-            known = pa.compute.not_equal(batch.column("_letters"), " ").to_numpy(zero_copy_only=False)
+            known = pa.compute.not_equal(batch.column("letters"), " ").to_numpy(zero_copy_only=False)
             names = np.array([*shared.value.languages, UNKNOWN], object)
             found = names[np.where(known, best, -1)]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], pa.array(found, pa.string()),
-                                              pa.array(np.where(known, score, 0.0))], [*columns, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.string()), pa.array(np.where(known, score, 0.0))],
+                                             ["row", "lang_pred", "score"])
 
-    if shared is None:
-        return docs.select(*columns, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = docs.select(*columns, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return docs.select(*columns, simplified(text).alias("_letters")).mapInArrow(predict, schema)
+    none = rows.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    found = none if shared is None else rows.mapInArrow(predict, none.schema)
+    return unpacked(found, lang_pred=F.col("lang_pred"), score=F.col("score"))

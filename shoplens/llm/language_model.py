@@ -31,12 +31,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import packed, unpacked
 from shoplens.llm.hashing import mixed, text_chunks, word_hashes
 from shoplens.session import checkpoint_dir
 
 END = mixed(np.array([0], np.uint64))[0]
 PART_ENTRIES = 8_000_000
 BATCH_TOKENS = 4_000_000
+SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 COUNTED = "part int, n bigint, keys binary, times binary"
 
 
@@ -349,20 +351,16 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     Scores are log10 probabilities of the whole text with its end mark; null texts are empty.
     """
-    columns = [c for c in docs.columns if c != text]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros((4, batch.num_rows))
-            for first, stream, sizes in token_stream(batch.column("_text")):
+            for first, stream, sizes in token_stream(batch.column("text")):
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 count, plain, smooth = model.score(stream)
                 for i, values in enumerate((None, count > 0, plain, smooth)):
                     out[i, first:first + len(sizes)] = np.bincount(owner, values, len(sizes))
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], pa.array(out[0].astype(np.int64)),
-                                              pa.array(out[1].astype(np.int64)), pa.array(out[2]), pa.array(out[3])],
-                                             [*columns, "n_tokens", "n_known", "base_score", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, (*out[:2].astype(np.int64), *out[2:]))], ["row", *SCORES])
 
-    zero, none = F.lit(0).cast("long"), F.lit(0.0)
-    schema = docs.select(*columns, zero.alias("n_tokens"), zero.alias("n_known"), none.alias("base_score"), none.alias("score")).schema
-    return docs.select(*columns, F.coalesce(F.col(text), F.lit("")).alias("_text")).mapInArrow(run, schema)
+    rows = docs.select(packed(docs, text), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    empty = rows.select("row", *[F.lit(0).cast(kind).alias(name) for name, kind in SCORES.items()])
+    return unpacked(rows.mapInArrow(run, empty.schema), **{name: F.col(name) for name in SCORES})

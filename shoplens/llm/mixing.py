@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.columns import count_words, words
+from shoplens.llm.columns import count_words, packed, unpacked, words
 from shoplens.session import materialize
 
 SLICES = 1 << 16
@@ -91,8 +91,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: fl
     text has size 0 and null is a source of its own. The choice depends on
     the seed, ids and sizes alone, so reruns agree; rows equal in these share alike.
     """
-    ticket = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
-    sized = (docs.withColumn("size", count_words(F.col(text))).withColumn("ticket", ticket)
+    rows = docs.select(packed(docs), "doc_id", "source", count_words(F.col(text)).alias("size"))
+    sized = (rows.withColumn("ticket", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size")))
              .withColumn("slice", F.pmod("ticket", F.lit(SLICES)).cast("int")))
     plans = materialize(plan(sized.select("source", "size", "slice", "ticket"), weights, max_repeats), "mixing")
     plans = plans.withColumnRenamed("source", "_source")
@@ -102,9 +102,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: fl
     extra = (F.when(F.col("edge").isNull() | (place > F.col("edge")), F.lit(0))
              .when(place == F.col("edge"), F.least("edge_words", "size")).otherwise(F.col("size"))).cast("long")
     taken = F.col("repeats") * F.col("size") + F.col("extra")
-    return (sized.join(plans, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn("extra", extra)
-            .select(*[F.col(c) for c in docs.columns],
-                    F.struct("size", "source_size", "target", "repeats", "extra", taken.alias("taken")).alias("mix")))
+    planned = sized.join(plans, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn("extra", extra)
+    return unpacked(planned, mix=F.struct("size", "source_size", "target", "repeats", "extra", taken.alias("taken")))
 
 
 def repeat_documents(mixed: DataFrame, text: str = "text") -> DataFrame:

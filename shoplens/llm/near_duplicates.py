@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from shoplens.llm.columns import packed, unpacked
 from shoplens.llm.components import connected_components
 from shoplens.llm.hashing import grams, mixed, text_chunks, word_hashes
 from shoplens.llm.minhash import signatures
@@ -142,17 +143,16 @@ def mark_duplicates(docs: DataFrame, least: float = 0.8, text: str = "text") ->
     A document with null text is alone in its class.
     """
     classes = duplicate_classes(docs, least, text)
-    columns = [c for c in docs.columns if c != text]
-    joined = docs.select(*columns, F.unhex(F.md5(text)).alias("node")).join(classes, "node", "left")
+    rows = docs.select(packed(docs, text), "doc_id", F.unhex(F.md5(text)).alias("node"))
+    joined = rows.join(classes, "node", "left")
     original = F.col("node").isNull() | (F.col("leads") & F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return joined.select(*columns, F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-                         original.alias("original"))
+    class_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
+    return unpacked(joined, class_id=class_id, original=original)
 
 
 def drop_duplicates(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
     """One document of each group, whole; of rows with the same id and text one stays. Null texts all stay."""
-    keep = (duplicate_classes(docs, least, text).where("leads")
-            .select(F.col("node").alias("_node"), F.col("first_id").alias("_first")))
-    with_text = docs.where(F.col(text).isNotNull()).withColumn("_key", F.unhex(F.md5(text)))
-    kept = with_text.join(keep, (F.col("_key") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_first")))
-    return kept.dropDuplicates(["_key"]).select(*docs.columns).unionByName(docs.where(F.col(text).isNull()))
+    keep = duplicate_classes(docs, least, text).where("leads").select("node", "first_id")
+    rows = docs.where(F.col(text).isNotNull()).select(packed(docs), "doc_id", F.unhex(F.md5(text)).alias("key"))
+    kept = rows.join(keep, (F.col("key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return unpacked(kept.dropDuplicates(["key"])).unionByName(docs.where(F.col(text).isNull()))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.columns import ascii_lower
+from shoplens.llm.columns import ascii_lower, packed, unpacked
 from shoplens.llm.spans import SPAN, find_all, find_spans, in_order, mask
 from shoplens.session import materialize
 
@@ -90,20 +90,21 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Fa
     Each row is judged by itself, so ids may repeat or be null. Null text is
     empty and has no spans. The text is left out unless asked for.
     """
-    columns = [c for c in docs.columns if keep_text or c != text]
-    checked = docs.withColumn("checked", checked_spans(F.col(text)))
-    marked = checked.select(*columns, "checked", candidates(F.col(text), F.col("checked")).alias("near"))
+    checked = docs.select(packed(docs, *([] if keep_text else [text])), F.col(text).alias("text"),
+                          checked_spans(F.col(text)).alias("checked"))
+    marked = checked.select("row", "checked", candidates(F.col("text"), F.col("checked")).alias("near"))
     # Row numbers hold only once written: a recomputed partition could number its rows anew.
-    marked = materialize(marked.withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    found = marked.where(F.size("near") > 0).select("row", F.explode("near").alias("n")).select("row", "n.*")
+    marked = materialize(marked.withColumn("number", F.monotonically_increasing_id()), "personal-data")
+    found = marked.where(F.size("near") > 0).select("number", F.explode("near").alias("n")).select("number", "n.*")
+    discovered = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("id").alias("kind")).cast(SPAN)
     more = (found.where(~F.col("known")).join(trusted_patterns(found), "pattern")
-            .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("id").alias("kind"))
-                                               .cast(SPAN)).alias("more")))
+            .groupBy("number").agg(F.collect_list(discovered).alias("more")))
     spans = F.when(F.col("more").isNull(), F.col("checked")).otherwise(in_order(F.col("checked"), F.col("more")))
-    return marked.join(more, "row", "left").select(*columns, "checked", spans.alias("spans"))
+    return unpacked(marked.join(more, "number", "left"), checked=F.col("checked"), spans=spans)
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets."""
-    found = find_personal_data(docs, text, keep_text=True)
-    return found.withColumn(text, mask(F.col(text), F.col("spans"))).select(*docs.columns)
+    found = find_personal_data(docs.select(packed(docs), F.col(text).alias("text")), keep_text=True)
+    masked = found.select(F.col("row").withField(f"`{text}`", mask(F.col("text"), F.col("spans"))).alias("row"))
+    return unpacked(masked).select(*[F.col(f"`{c}`") for c in docs.columns])

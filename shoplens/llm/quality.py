@@ -82,30 +82,35 @@ def repeated_lines(text: Column) -> Column:
                                           (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
 
 
+def judge(text: Column) -> Column:
+    """Struct of a text's measurements and ``failed``, the bits of all rules. Null counts as empty."""
+    t = F.coalesce(text, F.lit(""))
+    by_word = bind(words(t), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
+                                                repeated_words(w).cast("long").alias("n_repeat_words")))
+    by_char = {"word_chars": F.length(F.translate(t, BLANKS, "")),
+               "n_symbols": F.length(t) - F.length(F.translate(t, SYMBOLS, "")),
+               "n_exclaim": F.length(t) - F.length(F.translate(t, "!", "")),
+               "n_upper": F.length(F.regexp_replace(t, r"\P{Lu}+", ""))}
+    parts = F.struct(by_word.alias("w"), repeated_lines(t).alias("l"), *[v.cast("long").alias(k) for k, v in by_char.items()])
+
+    def flat(m: Column) -> Column:
+        return F.struct(m["w"]["n_words"].alias("n_words"), m["w"]["n_repeat_words"].alias("n_repeat_words"),
+                        m["l"]["n_lines"].alias("n_lines"), m["l"]["n_dup_lines"].alias("n_dup_lines"),
+                        *[m[k].alias(k) for k in by_char])
+
+    def with_bits(q: Column) -> Column:
+        bits = [F.when(fails(q), F.lit(1 << i)).otherwise(F.lit(0)) for i, fails in enumerate(RULES.values())]
+        return q.withField("failed", reduce(Column.bitwiseOR, bits))
+
+    return bind(bind(parts, flat), with_bits)
+
+
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct ``quality``: measurements and ``failed``, the bits of all rules.
+    """``docs`` with the struct ``quality``, which replaces a column of that name.
 
-    Null text counts as empty. Every row gets its own verdict, so repeated
-    rows and repeated ids are judged alike; other columns pass through.
+    Every row gets its own verdict, so repeated rows and ids are judged alike.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
-    by_word = bind(words(t), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
-                                                repeated_words(w).cast("long").alias("n_repeat_words")))
-    measures = F.struct(by_word.alias("w"), repeated_lines(t).alias("l"),
-                        F.length(F.translate(t, BLANKS, "")).cast("long").alias("word_chars"),
-                        (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-                        (F.length(t) - F.length(F.translate(t, "!", ""))).cast("long").alias("n_exclaim"),
-                        F.length(F.regexp_replace(t, r"\P{Lu}+", "")).cast("long").alias("n_upper"))
-
-    def judged(m: Column) -> Column:
-        values = {"n_words": m["w"]["n_words"], "n_repeat_words": m["w"]["n_repeat_words"],
-                  "n_lines": m["l"]["n_lines"], "n_dup_lines": m["l"]["n_dup_lines"],
-                  **{k: m[k] for k in ("word_chars", "n_symbols", "n_exclaim", "n_upper")}}
-        return F.struct(*[v.alias(k) for k, v in values.items()])
-
-    bits = [F.when(fails(F.col("quality")), F.lit(1 << i)).otherwise(F.lit(0)) for i, fails in enumerate(RULES.values())]
-    return (docs.withColumn("quality", bind(measures, judged))
-            .withColumn("quality", F.col("quality").withField("failed", reduce(Column.bitwiseOR, bits))))
+    return docs.withColumn("quality", judge(F.col(text)))
 
 
 def passes(policy: Policy, failed: Column) -> Column:

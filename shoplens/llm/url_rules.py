@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.columns import ascii_lower
+from shoplens.llm.columns import ascii_lower, packed, unpacked
 from shoplens.session import materialize
 
 AFTER_LABEL, PAST_LABELS = "\x01", "\x02"
@@ -65,13 +65,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     ``default``. A host with very many URLs is spread over the sorted
     partitions by its paths and row contents.
     """
-    rows = pages.select(F.struct(*pages.columns).alias("page"), host_of(F.col(url)).alias("host"),
+    rows = pages.select(packed(pages), host_of(F.col(url)).alias("host"),
                         path_of(F.col(url)).alias("path"))
     marks = boundaries(rules)
     events = (rows.withColumn("key", host_key(F.col("host")))
               .unionByName(marks.withColumn("is_mark", F.lit(True)), allowMissingColumns=True)
               .withColumn("is_mark", F.coalesce("is_mark", F.lit(False))))
-    order = [F.col("key"), F.col("is_mark").desc(), F.col("path"), F.xxhash64("page")]
+    order = [F.col("key"), F.col("is_mark").desc(), F.col("path"), F.xxhash64("row")]
     # Written once, so that the partition numbers stay what they are when a task runs again.
     swept = materialize(events.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "url-rules")
     # What is active when a partition begins: the last boundary of the partitions before it.
@@ -87,6 +87,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     # The longest rule wins; of equally long ones the greater host, then block before allow.
     best = F.array_max(F.transform(fits, lambda r: F.struct(F.length(r["rule"]).alias("n"), r["host"].alias("host"),
                                                             r["verdict"].alias("verdict"), r["rule"].alias("rule"))))
-    return (active.withColumn("best", best)
-            .select("page.*", "host", "path", F.col("best.rule").alias("rule"),
-                    F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+    return unpacked(active.withColumn("best", best), host=F.col("host"), path=F.col("path"), rule=F.col("best.rule"),
+                    verdict=F.coalesce("best.verdict", F.lit(default)))

@@ -3,9 +3,8 @@
 The rule is the discrete one: the smallest value whose share of values
 ``<=`` it is at least ``q`` (null values count and sort first).
 
-A group may hold a large share of all rows (one busy service), so a large
-group's values are never walked whole in one task (groups up to
-``WALK_LIMIT`` rows are). Per large group, mergeable quantile
+A group may hold a large share of all rows (one busy service), so a
+group's values are not walked whole in one task. Per group, mergeable quantile
 sketches (combined map-side) give a bracket ``[lo, hi]`` a few ranks of
 ``1 / accuracy`` either side of each quantile; one counting pass gives the
 exact number of values below ``lo``; only the values inside the bracket then
@@ -25,40 +24,12 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 # Bracket half-width in units of n / accuracy; wider than the sketch error on each side.
 BRACKET_RANKS = 2.0
-# Groups up to this many rows are walked whole in one task; larger ones are bracketed first.
-WALK_LIMIT = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    quantiles: dict[str, float], accuracy: int = DEFAULT_ACCURACY,
-                    walk_limit: int = WALK_LIMIT) -> DataFrame:
-    """One row per group with a column per named quantile (``name -> q``).
-
-    The group sizes are checked first (one aggregate job that returns only
-    whether any group is larger than ``walk_limit``); when none is, every
-    group is walked and the brackets are not built at all.
-    """
-    keys = [f"_g{j}" for j in range(len(group_cols))]
-    base = df.select(*group_cols, value_col)
-
-    def with_group_info(rows: DataFrame, info: DataFrame) -> DataFrame:
-        cond = [rows[c].eqNullSafe(info[k]) for c, k in zip(group_cols, keys)]
-        return rows.join(info, cond).drop(*keys)
-
-    sizes = base.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(F.count(F.lit(1)).alias("_n"))
-    if sizes.where(F.col("_n") > walk_limit).limit(1).count() == 0:
-        return _walk_answers(base, group_cols, value_col, quantiles)
-    sized = with_group_info(base, sizes)
-    small = _walk_answers(sized.where(F.col("_n") <= walk_limit).select(*group_cols, value_col),
-                          group_cols, value_col, quantiles)
-    large = _bracketed_quantiles(sized.where(F.col("_n") > walk_limit).select(*group_cols, value_col),
-                                 group_cols, value_col, quantiles, accuracy)
-    return small.unionByName(large)
-
-
-def _bracketed_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                         quantiles: dict[str, float], accuracy: int) -> DataFrame:
-    """Quantiles of large groups: sketch brackets, exact counts below them, windows over bracket values."""
+                    quantiles: dict[str, float], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """One row per group with a column per named quantile (``name -> q``), by the same plan for groups of any size."""
+    df = df.select(*group_cols, value_col)
     v = F.col(value_col)
     qs = list(quantiles.items())
     margin = BRACKET_RANKS / accuracy

@@ -60,11 +60,6 @@ def ceil_bucket(ts, seconds: int) -> Column:
     return F.timestamp_micros(F.when(rem == 0, m).otherwise(m - rem + step))
 
 
-def seconds_between(later, earlier) -> Column:
-    """``later - earlier`` in seconds, as a double."""
-    return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(1e6)
-
-
 def duration_ms(start_ns="start_ns", end_ns="end_ns") -> Column:
     """Span duration in milliseconds from epoch nanoseconds."""
     return (_c(end_ns) - _c(start_ns)) / F.lit(1e6)

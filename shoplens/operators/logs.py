@@ -64,12 +64,3 @@ def route_classify(requests: DataFrame, routes=PROXY_ROUTES) -> DataFrame:
         rewritten = F.when(hit, new_path).otherwise(rewritten)
     return requests.select("file", "line_no", "path", route.alias("route"), cluster.alias("cluster"),
                            redirect.alias("redirect"), rewritten.alias("rewritten_path"))
-
-
-def severity_window_counts(logs: DataFrame, step_seconds: int) -> DataFrame:
-    """Records per step, service and severity (for dashboards)."""
-    from shoplens.functions.time import bucket
-    return logs.groupBy(bucket("time", step_seconds).alias("bucket"), "service", "severity").agg(
-        F.count(F.lit(1)).alias("n"))
-
-

@@ -19,8 +19,6 @@ from shoplens.functions.ranking import top_k
 from shoplens.functions.time import HOUR, MINUTE, duration_ms, ns_bucket, ns_to_ts
 
 SPAN_KEY = ["trace_id", "span_id"]
-# Largest number of trace ids a trace-selection step may broadcast.
-BROADCAST_TRACE_IDS = 1_000_000
 
 
 def dedupe_spans(spans: DataFrame, where: Column | None = None) -> DataFrame:
@@ -312,18 +310,13 @@ def trace_durations(spans: DataFrame) -> DataFrame:
                     "errors", F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans")))
 
 
-def _select_traces(s: DataFrame, chosen: DataFrame, limit: int) -> DataFrame:
-    small = F.broadcast(chosen) if limit <= BROADCAST_TRACE_IDS else chosen
-    return s.join(small, "trace_id")
-
-
 def retention_trim(spans: DataFrame, max_traces: int = 25_000) -> DataFrame:
     """Every span of the newest ``max_traces`` traces (by latest span start); traces are kept whole."""
     # Copies of a span leave each trace's latest start unchanged, so only the kept spans are de-duplicated.
     newest = (spans.groupBy("trace_id").agg(F.max("start_ns").alias("_t"))
               .orderBy(F.col("_t").desc(), F.col("trace_id").desc()).limit(max_traces)
               .select("trace_id"))
-    return dedupe_spans(_select_traces(spans.select("trace_id", "span_id"), newest, max_traces))
+    return dedupe_spans(spans.select("trace_id", "span_id").join(newest, "trace_id"))
 
 
 def trace_search(spans: DataFrame, condition: Column, n: int = 20) -> DataFrame:
@@ -333,7 +326,7 @@ def trace_search(spans: DataFrame, condition: Column, n: int = 20) -> DataFrame:
                                               F.max(condition.cast("int")).alias("_hit"))
     chosen = top_k(per_trace.where(F.col("_hit") == 1), n,
                    [F.col("_t").desc(), F.col("trace_id").desc()], "trace_rank").select("trace_id", "trace_rank")
-    return dedupe_spans(_select_traces(spans, chosen, n)).select(
+    return dedupe_spans(spans.join(chosen, "trace_id")).select(
         "trace_id", "span_id", "service_name", "name", "status_code", "start_ns", "trace_rank")
 
 
@@ -348,7 +341,7 @@ def trace_dead_ends(spans: DataFrame) -> DataFrame:
 
 
 def trace_context_inherit(spans: DataFrame, session_key: str = "session.id",
-                          synthetic_key: str = "synthetic_request", max_rounds: int = 64) -> DataFrame:
+                          synthetic_key: str = "synthetic_request") -> DataFrame:
     """Root, depth and inherited session id and synthetic flag of every span.
 
     Pointer jumping: each span keeps a pointer ``up`` into its ancestry and
@@ -357,8 +350,9 @@ def trace_context_inherit(spans: DataFrame, session_key: str = "session.id",
     trace of depth D needs about log2(D) rounds. Every round is an equi-join
     on ``(trace_id, span_id)`` and its result is checkpointed to the shared
     checkpoint folder, which bounds lineage and survives executor loss. A
-    span whose parent is null or missing is a root. Spans still unresolved
-    after ``max_rounds`` sit on a parent cycle and get null root and depth.
+    span whose parent is null or missing is a root. No path is longer than the
+    trace has spans: what is unresolved once that distance is covered sits on
+    or below a parent cycle and gets null root and depth.
     """
     from shoplens.session import checkpoint_dir
 
@@ -375,8 +369,10 @@ def trace_context_inherit(spans: DataFrame, session_key: str = "session.id",
                      F.when(F.col("_has"), F.lit(None).cast("string")).otherwise(F.col("span_id")).alias("root"),
                      "_sess", "_syn"))
     state = state.checkpoint(eager=True)
-    rounds = 0
-    while rounds < max_rounds and state.where(F.col("up").isNotNull()).limit(1).count() > 0:
+    # Only traces with unresolved spans matter for how far there is to go.
+    sizes = state.groupBy("trace_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("up").isNotNull()).alias("open"))
+    longest = sizes.where("open").agg(F.max("n")).first()[0] or 0
+    for _ in range(int(longest).bit_length()):
         look = state.select("trace_id", F.col("span_id").alias("up"), F.col("up").alias("_up2"),
                             F.col("dist").alias("_d2"), F.col("root").alias("_r2"),
                             F.col("_sess").alias("_s2"), F.col("_syn").alias("_y2"))
@@ -389,7 +385,6 @@ def trace_context_inherit(spans: DataFrame, session_key: str = "session.id",
                          F.when(moving, F.coalesce("_sess", "_s2")).otherwise(F.col("_sess")).alias("_sess"),
                          F.when(moving, F.coalesce("_syn", "_y2")).otherwise(F.col("_syn")).alias("_syn"))
                  ).checkpoint(eager=True)
-        rounds += 1
     cyclic = F.col("up").isNotNull()
     return state.select(
         "trace_id", "span_id",

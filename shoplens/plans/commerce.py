@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import commerce as C
-from shoplens.session import job_path
+from shoplens.session import job_path, write_run
 from shoplens.sources import orders as O
 from shoplens.sources.tables import Tables
 
@@ -97,17 +97,13 @@ def place_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Run checkout over every request, write the result table and return it (read back)."""
     t = Tables(spark, folder)
     result = C.order_checkout(t.checkout_requests, t.cart_events, t.products, t.exchange_rates, *CARD_AS_OF)
-    path = job_path(spark, "checkout", folder)
-    result.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_run(result, job_path(spark, "checkout", folder))
 
 
 def publish_placed(spark: SparkSession, folder: str, placed: DataFrame) -> DataFrame:
     """Publish placed orders to the order-topic folder and return the written records."""
     records = O.as_topic_records(O.order_publish(placed.where(F.col("status") == "placed")))
-    path = job_path(spark, "order_topic", folder)
-    records.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_run(records, job_path(spark, "order_topic", folder))
 
 
 def order_checkout(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +116,7 @@ def order_checkout(spark: SparkSession, folder: str) -> DataFrame:
 def order_publish(spark: SparkSession, folder: str) -> DataFrame:
     placed = place_orders(spark, folder)
     published = O.order_publish(placed.where(F.col("status") == "placed"))
-    records = O.as_topic_records(published)
-    records.write.mode("overwrite").parquet(job_path(spark, "order_topic", folder))
+    write_run(O.as_topic_records(published), job_path(spark, "order_topic", folder))
     return published.select("request_id", "topic", "value", "headers")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "shoplens.output.dir"
 # Version of the on-disk layout of job outputs and stream checkpoints; a new
 # layout starts from fresh folders instead of appending to old ones.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -92,6 +92,17 @@ def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
     return _join(checkpoint_dir(spark), "streams", LAYOUT_VERSION, job, tag)
 
 
+def write_run(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a folder of this run's own under ``path`` and read it back.
+
+    Results of earlier runs stay as they are, so whatever still reads them
+    lazily, or runs at the same time, is not disturbed.
+    """
+    own = _join(path, f"run-{uuid.uuid4().hex}")
+    df.write.parquet(own)
+    return df.sparkSession.read.parquet(own)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
 

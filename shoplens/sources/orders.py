@@ -155,7 +155,3 @@ def as_topic_records(published: DataFrame, partitions: int = 8) -> DataFrame:
     offset = F.unix_micros("ts") * F.lit(1000) + F.pmod(F.xxhash64("request_id"), F.lit(1000))
     return published.select(F.lit(None).cast("binary").alias("key"), "value", "topic", part.alias("partition"),
                             offset.alias("offset"), F.col("ts").alias("timestamp"), "headers")
-
-
-def money_nanos(units: str, nanos: str) -> Column:
-    return MN.to_nanos(F.col(units), F.col(nanos))

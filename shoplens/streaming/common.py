@@ -17,11 +17,15 @@ from shoplens.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in a folder of tables, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the files of table ``name`` in a folder of tables, with its declared schema.
+
+    A table is one Parquet file or a folder of part files, as Spark writes it.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # Written as a pattern (that only this name fits), because a plain stream path must be a folder.
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -33,14 +33,12 @@ def _rows():
     return rows
 
 
-# A walk limit of 0 sends every group through the sketch brackets; the default walks these small groups whole.
-@pytest.mark.parametrize("walk_limit", [0, 1_000_000])
 @pytest.mark.parametrize("accuracy", [5, 100, 100_000])
-def test_exact_quantiles_match_replay(spark, accuracy, walk_limit):
+def test_exact_quantiles_match_replay(spark, accuracy):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: tuple(r[name] for name in QUANTILES)
-           for r in exact_quantiles(df, ["g"], "v", QUANTILES, accuracy, walk_limit).collect()}
+           for r in exact_quantiles(df, ["g"], "v", QUANTILES, accuracy).collect()}
     by = defaultdict(list)
     for g, v in rows:
         by[g].append(v)
@@ -52,7 +50,7 @@ def test_exact_quantiles_match_replay(spark, accuracy, walk_limit):
 def test_exact_quantiles_two_keys(spark):
     rows = [(s, w, float(d)) for s in ("a", "b") for w in range(3) for d in range(w * 10 + 5)]
     df = spark.createDataFrame(rows, "s string, w int, d double")
-    got = {(r.s, r.w): r.p for r in exact_quantiles(df, ["s", "w"], "d", {"p": 0.9}, 50, 0).collect()}
+    got = {(r.s, r.w): r.p for r in exact_quantiles(df, ["s", "w"], "d", {"p": 0.9}, 50).collect()}
     by = defaultdict(list)
     for s, w, d in rows:
         by[(s, w)].append(d)

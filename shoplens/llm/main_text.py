@@ -231,7 +231,9 @@ def train(pages: DataFrame, samples: int = 400, composed: int = 1500, html: str
     None if no page has a paragraph to learn from.
     """
     rows = pages.where(F.length(html) > 0).select(F.substring(html, 1, 50_000).alias("html"), F.xxhash64(html).alias("ticket"))
-    chosen = rows.orderBy("ticket").limit(samples).collect()
+    # Only the tickets are ranked; the pages follow once it is known which are few enough to fetch.
+    last = rows.select("ticket").distinct().orderBy("ticket").limit(samples).agg(F.max("ticket")).first()[0]
+    chosen = rows.where(F.col("ticket") <= last).dropDuplicates(["ticket"]).orderBy("ticket").collect() if last is not None else []
     paragraphs = [b.text for r in chosen for b in describe(parse(r.html))[0] if len(b.text) > 20]
     features, shares = [], []
     for page in labelled_pages(paragraphs, composed, seed):

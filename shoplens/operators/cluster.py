@@ -59,7 +59,10 @@ def _window_join(events: DataFrame, facts: DataFrame, key: str, lookback_s: int)
 
 def crash_context(flat: DataFrame, points: DataFrame, spans: DataFrame, lookback_minutes: int = 10,
                   memory_metric: str = "container_memory_utilization") -> DataFrame:
-    """For each crash event: last memory reading, last span and error rate in the lookback."""
+    """For each crash event: last memory reading, last span and error rate in the lookback.
+
+    ``suspect`` is null when neither a reading nor a span is there to judge by.
+    """
     lookback_s = lookback_minutes * 60
     crashes = (flat.where(F.col("parse_ok") & (F.col("kind") == "Event") & F.col("reason").isin(*KILL_REASONS)
                           & F.col("pod").isNotNull())
@@ -69,10 +72,10 @@ def crash_context(flat: DataFrame, points: DataFrame, spans: DataFrame, lookback
                    "value"))
     mem_j = (_window_join(crashes, mem, "pod", lookback_s)
              .groupBy("pod", "ts", "reason").agg(F.max(F.struct("_fts", "value")).alias("_m")))
-    sp = (spans.dropDuplicates(["trace_id", "span_id"])
-          .select(F.try_element_at("resource", F.lit("k8s.pod.name")).alias("pod"),
-                  ns_to_ts("start_ns").alias("_fts"), "status_code"))
-    sp_j = (_window_join(crashes, sp, "pod", lookback_s)
+    sp = spans.select("trace_id", "span_id", F.try_element_at("resource", F.lit("k8s.pod.name")).alias("pod"),
+                      ns_to_ts("start_ns").alias("_fts"), "status_code")
+    # Copies of a span are dropped after the join, among the spans before a crash alone.
+    sp_j = (_window_join(crashes, sp, "pod", lookback_s).dropDuplicates(["pod", "ts", "reason", "trace_id", "span_id"])
             .groupBy("pod", "ts", "reason").agg(
                 F.max("_fts").alias("last_span_start"), F.count(F.lit(1)).alias("spans"),
                 F.count_if(F.col("status_code") == "ERROR").alias("_errors")))
@@ -82,8 +85,7 @@ def crash_context(flat: DataFrame, points: DataFrame, spans: DataFrame, lookback
     error_rate = F.col("_errors") / F.col("spans")
     return j.select(*keys, memory.alias("memory"), "last_span_start",
                     F.coalesce("spans", F.lit(0)).cast("bigint").alias("spans"), error_rate.alias("error_rate"),
-                    (F.coalesce(memory > 0.9, F.lit(False)) | F.coalesce(error_rate > 0.1, F.lit(False)))
-                    .alias("suspect"))
+                    F.greatest(memory > 0.9, error_rate > 0.1).alias("suspect"))
 
 
 def pod_enrich(spans: DataFrame, versions: DataFrame) -> DataFrame:

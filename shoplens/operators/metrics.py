@@ -244,9 +244,9 @@ def exemplar_traces(points: DataFrame, spans: DataFrame, metric: str = "span_dur
     w = Window.partitionBy("series", "minute").orderBy(
         F.col("ts").desc(), F.col("value").desc(), F.col("span_id").asc_nulls_last())
     best = ex.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    sp = (spans.select("trace_id", "span_id", "service_name", "name")
-          .dropDuplicates(["trace_id", "span_id"]).withColumn("_found", F.lit(True)))
-    j = best.join(sp, ["trace_id", "span_id"], "left")
+    sp = spans.select("trace_id", "span_id", "service_name", "name", F.lit(True).alias("_found"))
+    # Copies of a span are dropped after the join, among the exemplars' spans alone.
+    j = best.join(sp, ["trace_id", "span_id"], "left").dropDuplicates(["series", "minute"])
     return j.select("series", "minute", "trace_id", "span_id", "value",
                     F.coalesce("_found", F.lit(False)).alias("found"), "service_name", "name")
 

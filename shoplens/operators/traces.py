@@ -9,6 +9,8 @@ is combined map-side before its single reducer sees it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,8 +169,8 @@ def success_ratio(spans: DataFrame, step_seconds: int = HOUR, strict_ok: bool =
     return agg.withColumn("ratio", F.col("ok") / F.col("total"))
 
 
-def dns_error_rate(spans: DataFrame, step_seconds: int = HOUR) -> DataFrame:
-    """Share of HTTP or RPC spans whose error text has name-resolution wording.
+def dns_error_rate(spans: DataFrame, step_seconds: int = HOUR, by: Sequence[str] = ()) -> DataFrame:
+    """Share of HTTP or RPC spans whose error text has name-resolution wording, per step and column in ``by``.
 
     Spans that are neither HTTP nor RPC stay out of the denominator.
     """
@@ -177,7 +179,7 @@ def dns_error_rate(spans: DataFrame, step_seconds: int = HOUR) -> DataFrame:
     s = dedupe_spans(spans, F.coalesce(eligible, F.lit(False)))
     dns = T.has_dns_wording(F.col("status_message")) | T.has_dns_wording(attr("error.message"))
     agg = (s
-           .groupBy(ns_bucket("start_ns", step_seconds).alias("hour"))
+           .groupBy(*by, ns_bucket("start_ns", step_seconds).alias("hour"))
            .agg(F.count(F.lit(1)).alias("eligible"), F.count_if(dns).alias("dns_errors")))
     rate = F.col("dns_errors") / F.col("eligible")
     return agg.withColumn("rate", rate).withColumn("partial", rate.between(0.2, 0.8))
@@ -233,13 +235,11 @@ def event_breakdown(spans: DataFrame, step_seconds: int = HOUR) -> DataFrame:
 def event_filter(spans: DataFrame, condition: Column, start=None, end=None,
                  columns: list[str] | None = None) -> DataFrame:
     """Spans matching ``condition`` (see ``functions.predicates``) with start in ``[start, end)``."""
-    s = dedupe_spans(spans)
-    ts = ns_to_ts(F.col("start_ns"))
-    if start is not None:
-        s = s.where(ts >= F.lit(start).cast("timestamp"))
-    if end is not None:
-        s = s.where(ts < F.lit(end).cast("timestamp"))
-    s = s.where(condition)
+    # Limits in the column's own unit reach the scan.
+    for limit, within in ((start, Column.__ge__), (end, Column.__lt__)):
+        if limit is not None:
+            condition = within(F.col("start_ns"), F.unix_micros(F.lit(limit).cast("timestamp")) * 1000) & condition
+    s = dedupe_spans(spans, condition)
     return s.select(*(columns or ["trace_id", "span_id", "service_name", "name"]))
 
 
@@ -500,8 +500,8 @@ def flag_asof(spans: DataFrame, flag_changes: DataFrame, flag: str, default: str
     The change in force is the latest at or before the span start (ties:
     greatest default variant, then greatest state); its value is
     ``variants[default_variant]`` when the flag is enabled and the variant
-    exists, else ``default``. This is an as-of join on epoch-day buckets, so
-    a long flag history never meets all spans at once.
+    exists, else ``default``. This is an as-of join on the flag and the
+    minute, so the spans of one flag are spread over tasks.
     """
     from shoplens.functions.joins import asof_join
 
@@ -511,51 +511,54 @@ def flag_asof(spans: DataFrame, flag_changes: DataFrame, flag: str, default: str
     value = F.when(enabled, F.try_element_at("variants", F.col("default_variant")))
     changes = changes.select("flag", F.col("ts").alias("_cts"), "default_variant", "state", value.alias("_value"))
     j = asof_join(s, changes, ["flag"], "_start", "_cts", ["_value"],
-                  [F.col("default_variant"), F.col("state")])
+                  [F.col("default_variant"), F.col("state")], bucket_seconds=MINUTE)
     return j.select(*SPAN_KEY, F.coalesce(F.col("_value"), F.lit(default)).alias("value"))
 
 
 # ---------------------------------------------------------------- trace assertions
 
-def trace_assert(spans: DataFrame, specs: list[dict]) -> DataFrame:
-    """Check every trace against rules that select spans and compare a value or the match count.
-
-    A spec has ``spec`` (name), ``trigger`` (regular expression the trace's
-    root span name must match for the spec to apply), ``service`` and
-    ``span`` (the selector), then either ``attribute`` (optionally with a
-    ``json_path`` into its JSON value) compared by ``op`` (``eq``, ``ne``,
-    ``contains``) with ``expected``, or ``op`` ``count_ge`` / ``count_eq``
-    on the number of selected spans. An applicable spec that selects nothing
-    fails. Specs are a small table and are broadcast; spans join them on the
-    selector's equality keys.
+def trace_assert(spans: DataFrame, rules: DataFrame, orders: DataFrame) -> DataFrame:
+    """Check every trace against rules about the request that it serves.
+
+    A rule (``rule_id``, ``path``, ``selector``, ``attribute``,
+    ``json_path``, ``op``, ``expected``) is for traces whose root request
+    path starts with ``path``. Its selector names attributes, or the columns
+    ``name`` and ``kind``, that a span must carry. With an attribute, every
+    selected span must pass the comparison, and one at least must be there;
+    without, the number of selected spans must. A rule with a JSON path is
+    about the orders of the trace (``orders``: trace_id, value as JSON text)
+    and is for traces with an order only. A missing value passes no comparison.
     """
     s = dedupe_spans(spans)
-    spec_rows = [(d["spec"], d.get("trigger", ".*"), d["service"], d["span"], d.get("attribute"),
-                  d.get("json_path"), d["op"], str(d.get("expected"))) for d in specs]
-    schema = ("spec string, trigger string, service_name string, name string, attribute string, "
-              "json_path string, op string, expected string")
-    table = s.sparkSession.createDataFrame(spec_rows, schema)
-    roots = s.groupBy("trace_id").agg(F.min(F.when(F.col("parent_span_id").isNull(),
-                                                   F.struct("span_id", "name"))).alias("_root"))
-    applicable = (roots.withColumn("_one", F.lit(1))
-                  .join(F.broadcast(table.select("spec", "trigger", "op", "expected").withColumn("_one", F.lit(1))),
-                        "_one")
-                  .where(F.regexp_like(F.coalesce(F.col("_root.name"), F.lit("")), F.col("trigger")))
-                  .select("trace_id", "spec", "op", "expected"))
-    selected = s.join(F.broadcast(table), ["service_name", "name"])
-    raw = F.when(F.col("attribute").isNotNull(), F.try_element_at("attributes", F.col("attribute")))
-    actual = F.when(F.col("json_path").isNotNull(), F.call_function("get_json_object", raw, F.col("json_path"))).otherwise(raw)
-    ok = (F.when(F.col("op") == "eq", actual == F.col("expected"))
-          .when(F.col("op") == "ne", actual != F.col("expected"))
-          .when(F.col("op") == "contains", actual.contains(F.col("expected")))
-          .otherwise(F.lit(True)))
-    per = selected.groupBy("trace_id", "spec").agg(F.count(F.lit(1)).alias("matched"),
-                                                   F.bool_and(F.coalesce(ok, F.lit(False))).alias("_all_ok"))
-    j = applicable.join(per, ["trace_id", "spec"], "left")
-    matched = F.coalesce("matched", F.lit(0)).cast("bigint")
-    expected_n = F.col("expected").try_cast("bigint")
-    passed = (F.when(matched == 0, F.lit(False))
-              .when(F.col("op") == "count_ge", matched >= expected_n)
-              .when(F.col("op") == "count_eq", matched == expected_n)
-              .otherwise(F.coalesce("_all_ok", F.lit(False))))
-    return j.select("trace_id", "spec", matched.alias("matched"), F.coalesce(passed, F.lit(False)).alias("passed"))
+    path = F.min(F.when(F.col("parent_span_id").isNull(), F.struct("span_id", attr("url.path").alias("path"))))["path"]
+    roots = s.groupBy("trace_id").agg(path.alias("_path")).where(F.col("_path").isNotNull())
+    facts = F.map_concat(F.map_filter(F.coalesce("attributes", F.create_map().cast("map<string,string>")),
+                                      lambda k, _: ~k.isin("name", "kind")),
+                         F.create_map(F.lit("name"), F.col("name"), F.lit("kind"), F.col("kind")))
+    on_spans = rules.where(F.col("json_path").isNull())
+    carried = F.forall(F.map_entries("selector"), lambda e: F.coalesce(
+        F.try_element_at(F.col("_facts"), e["key"]) == e["value"], F.lit(False)))
+    # The rules are few; spans meet them by condition, not by key.
+    selected = (s.select("trace_id", facts.alias("_facts")).join(on_spans, carried)
+                .select("trace_id", "rule_id", F.try_element_at("_facts", F.col("attribute")).alias("_actual"), "op", "expected"))
+    applicable = (roots.join(rules, F.startswith("_path", "path"))
+                  .select("trace_id", "rule_id", "attribute", "json_path", "op", "expected"))
+    ordered = (applicable.where(F.col("json_path").isNotNull()).join(orders, "trace_id")
+               .select("trace_id", "rule_id", F.call_function("get_json_object", F.col("value"), F.col("json_path")).alias("_actual"),
+                       "op", "expected"))
+    found = (selected.unionByName(ordered).groupBy("trace_id", "rule_id")
+             .agg(F.count(F.lit(1)).alias("matched"), F.bool_and(_compared(F.col("_actual"))).alias("_all")))
+    j = applicable.join(found, ["trace_id", "rule_id"], "left").where(F.col("json_path").isNull() | F.col("matched").isNotNull())
+    matched = F.coalesce("matched", F.lit(0))
+    counts = F.col("attribute").isNull() & F.col("json_path").isNull()
+    passed = F.when(counts, _compared(matched.cast("string"))).otherwise(F.coalesce("_all", F.lit(False)))
+    return j.select("trace_id", "rule_id", matched.alias("matched"), passed.alias("passed"))
+
+
+def _compared(actual: Column) -> Column:
+    """Whether ``actual`` stands in the relation ``op`` to ``expected``; ``>=`` compares numbers."""
+    expected = F.col("expected")
+    holds = (F.when(F.col("op") == "=", actual == expected).when(F.col("op") == "!=", actual != expected)
+             .when(F.col("op") == "contains", F.contains(actual, expected))
+             .when(F.col("op") == ">=", actual.try_cast("double") >= expected.try_cast("double")))
+    return F.coalesce(holds, F.lit(False))

@@ -134,7 +134,8 @@ ss AS (SELECT c.pod, c.ts, c.reason, make_timestamp(max(s.st)) AS last_span_star
        FROM c JOIN s ON s.pod = c.pod AND s.st > epoch_us(c.ts) - 600000000 AND s.st <= epoch_us(c.ts)
        GROUP BY ALL)
 SELECT c.pod, c.ts, c.reason, mm.value AS memory, ss.last_span_start, coalesce(ss.spans, 0) AS spans,
-       ss.errors / ss.spans AS error_rate, coalesce(mm.value > 0.9, false) OR coalesce(ss.errors / ss.spans > 0.1, false)
-       AS suspect
+       ss.errors / ss.spans AS error_rate,
+       CASE WHEN mm.value IS NOT NULL OR ss.spans IS NOT NULL
+            THEN coalesce(mm.value > 0.9, false) OR coalesce(ss.errors / ss.spans > 0.1, false) END AS suspect
 FROM c LEFT JOIN (SELECT * FROM mm WHERE rn = 1) mm USING (pod, ts, reason) LEFT JOIN ss USING (pod, ts, reason)
 """

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import predicates as P
+from shoplens.operators import shop_counters
 from shoplens.operators import traces as TR
 from shoplens.sources.logs import clean_logs, records_with_span
+from shoplens.sources.orders import traced_payloads
 from shoplens.sources.tables import Tables
 
 # Time range of the span filter report.
@@ -316,32 +318,16 @@ def flag_asof(spark: SparkSession, folder: str) -> DataFrame:
     return TR.flag_asof(payments, t.flag_changes, "paymentFailure", "0")
 
 
-# Trace rules of the shop's end-to-end checks: each applies to traces whose
-# root request matches ``trigger``.
-TRACE_SPECS = [
-    {"spec": "checkout_places_order", "trigger": "^POST /api/checkout", "service": "checkout",
-     "span": "shop.Checkout/PlaceOrder", "attribute": "rpc.grpc.status_code", "op": "eq", "expected": "0"},
-    {"spec": "checkout_charges_card", "trigger": "^POST /api/checkout", "service": "payments",
-     "span": "shop.Payments/Charge", "op": "count_ge", "expected": 1},
-    {"spec": "checkout_publishes_order", "trigger": "^POST /api/checkout", "service": "checkout",
-     "span": "orders publish", "attribute": "messaging.destination.name", "op": "eq", "expected": "orders"},
-    {"spec": "cart_add_calls_catalog", "trigger": "^POST /api/cart", "service": "basket",
-     "span": "shop.Basket/AddItem", "op": "count_ge", "expected": 1},
-    {"spec": "ads_served", "trigger": "^GET /api/data", "service": "ads", "span": "shop.Ads/GetAds",
-     "attribute": "rpc.grpc.status_code", "op": "eq", "expected": "0"},
-    {"spec": "recommendations_listed", "trigger": "^GET /api/recommendations", "service": "recs",
-     "span": "shop.Recs/ListRecommendations", "op": "count_eq", "expected": 1},
-]
-
-
 def trace_assert(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.trace_assert(Tables(spark, folder).spans, TRACE_SPECS)
+    """Every trace checked against the shop's rule table, orders of the topic included."""
+    t = Tables(spark, folder)
+    return TR.trace_assert(t.spans, t.trace_rules, traced_payloads(t.order_records))
 
 
 def business_counters(spark: SparkSession, folder: str) -> DataFrame:
-    from shoplens.operators.shop_counters import business_counters as counters
     t = Tables(spark, folder)
-    return counters(t.metric_points, t.spans)
+    return shop_counters.business_counters(t.shop_calls, t.spans)
+
 
 TRACE_LOGS_SQL = f"""
 WITH s AS ({_SPANS}),

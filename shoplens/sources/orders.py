@@ -70,6 +70,12 @@ def order_ingest(records: DataFrame) -> DataFrame:
     )
 
 
+def traced_payloads(records: DataFrame) -> DataFrame:
+    """(trace_id, value) of the records that name their trace: the payload as JSON text."""
+    trace = F.lower(F.regexp_extract(_traceparent(F.col("headers")), TRACEPARENT, 1))
+    return records.select(trace.alias("trace_id"), F.col("value").cast("string").alias("value")).where(F.col("trace_id") != "")
+
+
 INGEST_COLUMNS = ["partition", "offset", "timestamp", "ok", "error", "order_id", "tracking_id",
                   "shipping_currency", "shipping_units", "shipping_nanos", "city", "state", "country",
                   "zip_code", "items", "trace_id", "parent_span_id"]

@@ -53,6 +53,19 @@ SCHEMAS: dict[str, str] = {
     "flag_changes": (
         f"ts timestamp, flag string, state string, default_variant string, variants {STRING_MAP}"
     ),
+    "shop_calls": (
+        "call_id bigint, ts timestamp, operation string, ok boolean, currency_code string, "
+        "ad_request_type string, ad_response_type string, product_ids array<string>, number_of_items bigint"
+    ),
+    "incident_spans": (
+        "trace_id string, span_id string, parent_span_id string, service_name string, "
+        "name string, kind string, status_code string, status_message string, "
+        f"start_ns bigint, end_ns bigint, attributes {STRING_MAP}"
+    ),
+    "trace_rules": (
+        f"rule_id string, path string, selector {STRING_MAP}, attribute string, json_path string, "
+        "op string, expected string"
+    ),
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import ledger as L
 from shoplens.operators import reports as R
 from shoplens.plans.cluster import POD_CRASH_SUMMARY_SQL
+from shoplens.plans.ledger import LEDGER_SQL
 from shoplens.plans.traces import LATENCY_PERCENTILES_SQL, SPAN_NAME_NORMALIZE_SQL
 from shoplens.sources.cluster import k8s_object_flatten
 from shoplens.sources.orders import order_ingest
@@ -53,19 +54,8 @@ def alert_board(spark: SparkSession, folder: str) -> DataFrame:
 _SPANS = "SELECT DISTINCT ON (trace_id, span_id) * FROM spans"
 _START = "make_timestamp(start_ns // 1000)"
 
-_LEDGER = """
-r AS (SELECT CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS o, timestamp AS arrived, partition, "offset"
-      FROM order_records),
-orders_in AS (SELECT o->>'orderId' AS order_id, o, (arrived AT TIME ZONE 'UTC')::DATE AS day FROM r WHERE o->>'orderId' <> ''
-              QUALIFY row_number() OVER (PARTITION BY o->>'orderId' ORDER BY arrived, partition, "offset") = 1),
-items AS (SELECT order_id, day, unnest(CAST(o->'items' AS JSON[])) AS i,
-                 generate_subscripts(CAST(o->'items' AS JSON[]), 1) AS place FROM orders_in),
-lines AS (SELECT order_id, day, i->'item'->>'productId' AS product_id, sum((i->'item'->>'quantity')::BIGINT) AS quantity,
-                 arg_min(i->'cost', place) AS cost FROM items GROUP BY ALL)
-"""
-
 SALES_REPORT_SQL = f"""
-WITH {_LEDGER},
+WITH {LEDGER_SQL},
 c AS (SELECT id, unnest(list_distinct(categories)) AS category FROM products),
 p AS (SELECT order_id, day, coalesce(quantity, 0) AS quantity, category,
              coalesce(quantity, 0) * (coalesce((cost->>'units')::BIGINT, 0) + coalesce((cost->>'nanos')::BIGINT, 0) / 1e9)
@@ -77,7 +67,7 @@ FROM p GROUP BY ALL
 """
 
 PRODUCT_COMPANIONS_SQL = f"""
-WITH {_LEDGER},
+WITH {LEDGER_SQL},
 sold AS (SELECT product_id, count(*) AS n FROM lines WHERE product_id IS NOT NULL GROUP BY ALL),
 pairs AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS together
           FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import alerts, cluster, commerce, logs, metrics, reports, traces
+from shoplens.plans import alerts, cluster, commerce, ledger, logs, metrics, reports, traces
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -66,6 +66,8 @@ CASES = [
     (cluster.crash_recovery, cluster.CRASH_RECOVERY_SQL),
     (cluster.crash_context, cluster.CRASH_CONTEXT_SQL),
     (cluster.pod_enrich, cluster.POD_ENRICH_SQL),
+    (ledger.ledger_totals, ledger.LEDGER_TOTALS_SQL),
+    (ledger.ledger_row_counts, ledger.LEDGER_ROW_COUNTS_SQL),
     (reports.sales_report, reports.SALES_REPORT_SQL),
     (reports.product_companions, reports.PRODUCT_COMPANIONS_SQL),
     (reports.session_funnel, reports.SESSION_FUNNEL_SQL),

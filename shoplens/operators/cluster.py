@@ -28,14 +28,25 @@ def pod_crash_summary(flat: DataFrame, step_seconds: int = HOUR) -> DataFrame:
 
 
 def crash_recovery(flat: DataFrame) -> DataFrame:
-    """Pair each kill with the pod's next start (strictly later); downtime per pod."""
-    ev = flat.where(F.col("parse_ok") & (F.col("kind") == "Event") & F.col("pod").isNotNull()
-                    & F.col("reason").isin(*KILL_REASONS, "Started"))
+    """Pair each kill with the pod's next start (strictly later); downtime per pod.
+
+    The next start is looked for within the hour, then among the first starts
+    of later hours, so no task holds all events of a pod that restarts all
+    the time.
+    """
     us = F.unix_micros("ts")
-    w = Window.partitionBy("pod").orderBy(us).rangeBetween(1, Window.unboundedFollowing)
-    paired = ev.withColumn("_next_start", F.min(F.when(F.col("reason") == "Started", us)).over(w))
-    kills = paired.where(F.col("reason").isin(*KILL_REASONS))
-    ttr = (F.col("_next_start") - us) / F.lit(1e6)
+    ev = flat.where(F.col("parse_ok") & (F.col("kind") == "Event") & F.col("pod").isNotNull()
+                    & F.col("reason").isin(*KILL_REASONS, "Started")).select(
+        "pod", "reason", us.alias("us"), bucket("ts", HOUR).alias("hour"),
+        F.when(F.col("reason") == "Started", us).alias("start"))
+    within = Window.partitionBy("pod", "hour").orderBy("us").rangeBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("pod").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = ev.where(F.col("hour").isNotNull()).groupBy("pod", "hour").agg(F.min("start").alias("first")).select(
+        "pod", "hour", F.min("first").over(later).alias("later_start"))
+    kills = (ev.withColumn("same_hour", F.min("start").over(within)).where(F.col("reason") != "Started")
+             .join(hours, ["pod", "hour"], "left")
+             .withColumn("_next_start", F.coalesce("same_hour", "later_start")))
+    ttr = (F.col("_next_start") - F.col("us")) / F.lit(1e6)
     return kills.groupBy("pod").agg(
         F.count(F.lit(1)).alias("kills"), F.count("_next_start").alias("recovered"),
         F.avg(ttr).alias("mean_ttr_s"), F.max(ttr).alias("max_ttr_s"))

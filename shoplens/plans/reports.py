@@ -17,12 +17,12 @@ from shoplens.sources.tables import Tables
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders, units and revenue in euros per product category."""
     t = Tables(spark, folder)
-    return R.sales_report(L.build_ledger(order_ingest(t.order_records)), t.products, t.exchange_rates)
+    return R.sales_report(L.build_ledger(L.only_payload(order_ingest(t.order_records), "items")), t.products, t.exchange_rates)
 
 
 def product_companions(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five products most often ordered together with each product."""
-    return R.product_companions(L.build_ledger(order_ingest(Tables(spark, folder).order_records)))
+    return R.product_companions(L.build_ledger(L.only_payload(order_ingest(Tables(spark, folder).order_records), "items")))
 
 
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:

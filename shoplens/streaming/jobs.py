@@ -204,15 +204,10 @@ CART_OUT_SCHEMA = ("user_id string, position int, product_id string, quantity lo
 def _replay_cart(user_id: str, writes: pd.DataFrame, ttl_s: int, last_event_us: int) -> pd.DataFrame:
     """Cart lines of one user's writes (all since the last empty), applied in sequence order."""
     w = writes.sort_values("seq").reset_index(drop=True)
-    start = 0
-    prev = None
-    for i, row in w.iterrows():
-        if row["action"] == "empty":
-            start = i + 1
-        elif prev is not None and (row["ts_us"] - prev) > ttl_s * 1_000_000:
-            start = i
-        prev = row["ts_us"]
-    adds = w.iloc[start:]
+    # The cart begins after its last emptying, or at the last write that follows a gap longer than the TTL.
+    emptied = w["action"] == "empty"
+    expired = (w["ts_us"].diff() > ttl_s * 1_000_000) & ~emptied
+    adds = w.iloc[max([0, *(w.index[emptied][-1:] + 1), *w.index[expired][-1:]]):]
     adds = adds[(adds["action"] == "add") & adds["product_id"].notna()]
     last_write = int(w["ts_us"].iloc[-1]) if len(w) else None
     if adds.empty or last_write is None:

@@ -16,6 +16,7 @@ from shoplens.llm.columns import count_words, packed, unpacked, words
 from shoplens.session import materialize
 
 SLICES = 1 << 16
+BLOCK_BITS = 8
 # A plan has one row a source; up to this many rows it is broadcast, beyond that it is joined by a shuffle.
 BROADCAST_SOURCES = 100_000
 
@@ -53,9 +54,9 @@ def plan(sizes: DataFrame, weights: tuple[float, ...], max_repeats: float) -> Da
     """One row a source: target, whole repetitions, and the ticket up to which documents are taken once more.
 
     ``sizes`` has source, size, slice and ticket of every document. Documents
-    stand in line by slice, then ticket. Summing slices first keeps the line
-    of a huge source out of any one task: only its last slice is looked at
-    ticket by ticket.
+    stand in line by slice, then ticket. The line of a huge source is never
+    in one task: sums of blocks of slices come first, then the slices of the
+    block in which the target is reached, then the tickets of that slice.
     """
     slices = sizes.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = fill(ranked_weights(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights),
@@ -71,8 +72,11 @@ def plan(sizes: DataFrame, weights: tuple[float, ...], max_repeats: float) -> Da
         rest = F.col(left) - F.coalesce(F.sum(size).over(line), F.lit(0))
         return parts.withColumn("rest", rest).where((F.col("rest") > 0) & (F.col("rest") <= F.col(size)))
 
-    last = reach(slices.select(F.struct("source").alias("s"), "slice", "slice_size").join(targets.select("s", "left"), "s"),
-                 "slice", "slice_size", "left").select("s", "slice", F.col("rest").alias("slice_left"))
+    slices = slices.select(F.struct("source").alias("s"), F.shiftright("slice", BLOCK_BITS).alias("block"), "slice", "slice_size")
+    blocks = slices.groupBy("s", "block").agg(F.sum("slice_size").alias("block_size")).join(targets.select("s", "left"), "s")
+    block = reach(blocks, "block", "block_size", "left").select("s", "block", F.col("rest").alias("block_left"))
+    last = reach(slices.join(block, ["s", "block"]), "slice", "slice_size", "block_left").select(
+        "s", "slice", F.col("rest").alias("slice_left"))
     tickets = (sizes.where(F.col("size") > 0).select(F.struct("source").alias("s"), "slice", "ticket", "size")
                .join(last, ["s", "slice"]).groupBy("s", "slice", "slice_left", "ticket")
                .agg(F.sum("size").alias("ticket_size"), F.count(F.lit(1)).alias("equals")))
@@ -94,7 +98,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: fl
     rows = docs.select(packed(docs), "doc_id", "source", count_words(F.col(text)).alias("size"))
     sized = (rows.withColumn("ticket", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size")))
              .withColumn("slice", F.pmod("ticket", F.lit(SLICES)).cast("int")))
-    plans = materialize(plan(sized.select("source", "size", "slice", "ticket"), weights, max_repeats), "mixing")
+    # Written once, so that the sums of the plan don't each count the words of all texts again.
+    sizes = materialize(sized.select("source", "size", "slice", "ticket"), "mixing-sizes")
+    plans = materialize(plan(sizes, weights, max_repeats), "mixing")
     plans = plans.withColumnRenamed("source", "_source")
     if plans.count() <= BROADCAST_SOURCES:
         plans = F.broadcast(plans)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import ledger as L
+from shoplens.operators.cluster import crash_recovery
 from shoplens.operators.traces import trace_context_inherit
 from shoplens.plans import ledger as ledger_jobs
 from shoplens.plans import streaming
@@ -58,3 +59,12 @@ def test_parent_cycles_end(spark):
     spans = full.unionByName(spark.createDataFrame(rows, "trace_id string, span_id string, parent_span_id string"), allowMissingColumns=True)
     found = {r.span_id: (r.root_span_id, r.depth) for r in trace_context_inherit(spans).collect()}
     assert found == {"a": (None, None), "b": (None, None), "c": ("c", 0), "d": ("c", 1), "x": (None, None), "y": (None, None), "z": ("z", 0)}
+
+
+def test_kills_pair_with_the_next_start_in_any_later_hour(spark):
+    # Made-up events of one pod: two kills share a start three hours on, one is restarted at once, the last never.
+    events = [("10:59:00", "Killing"), ("11:30:00", "OOMKilling"), ("14:00:00", "Started"), ("14:00:00", "BackOff"),
+              ("14:00:30", "Started"), ("16:00:00", "Killing")]
+    flat = spark.createDataFrame([("p", f"2026-03-02 {t}", r) for t, r in events], "pod string, at string, reason string").select(
+        "pod", "reason", F.to_timestamp("at").alias("ts"), F.lit(True).alias("parse_ok"), F.lit("Event").alias("kind"))
+    assert [tuple(r) for r in crash_recovery(flat).collect()] == [("p", 4, 3, (10860 + 9000 + 30) / 3, 10860.0)]

@@ -237,3 +237,16 @@ def test_money_audit_matches_replay(decoded):
     assert got == expected
     assert (got["o7"]["invalid"], got["o7"]["empty_currency"], got["o7"]["mixed_currency"]) == (2, True, True)
     assert got["o2"]["mixed_currency"] and got["o6"]["negative"] == 1
+
+
+def test_confirmations_name_lines_and_exact_total(spark):
+    # Made-up order: two lines and shipping in one currency, then a redelivery that must not count.
+    value = _order("x1", [("P1", 2, "USD", 3, 500_000_000), ("P2", 1, "USD", 1, 0)], "T1")
+    later = _order("x1", [("P9", 9, "USD", 9, 0)], "T9")
+    rows = [(v.encode(), 0, i, T0 + dt.timedelta(seconds=i), None) for i, v in enumerate([value, later])]
+    records = spark.createDataFrame(rows, "value binary, partition int, offset bigint, timestamp timestamp, "
+                                          "headers array<struct<key:string,value:binary>>")
+    (row,) = L.order_confirmations(O.order_ingest(records)).collect()
+    assert (row.order_id, row.tracking_id, row.ship_to) == ("x1", "T1", "1 Main St, Springfield, ST, US 00001")
+    assert row.lines == ["2 x P1 @ USD 3.500000000", "1 x P2 @ USD 1.000000000"]
+    assert row.total == "USD 13.000000000"

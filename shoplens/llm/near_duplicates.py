@@ -2,11 +2,12 @@
 
 Equal texts are one node. Nodes get weighted MinHash signatures, cut into
 bands; texts that agree in a whole band meet in a bucket. In a bucket every
-member is compared with its most central one, not with every other: a group
-of a million copies costs a million comparisons. What the centre does not
-claim elects a centre of its own, until a round finds no further link. Each
-candidate pair is verified on the whole texts. Groups are the connected
-components of the verified links.
+member is first compared with its most central one: a group of a million
+copies costs a million comparisons. What the centre does not claim elects a
+centre of its own, until a round finds no further link. Members of a bucket
+that are still in different groups are then compared with each other, unless
+their signatures rule a link out. Each candidate pair is verified on the whole
+texts. Groups are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from shoplens.session import materialize
 SHINGLE_WORDS = 5
 # 26 bands of 5: texts at similarity 0.8 share no band once in 30,000 pairs.
 BANDS, BAND_SIZE = 26, 5
+# Members of one bucket that are compared with as many others in one piece of work.
+BLOCK = 500
+NODE_BYTES = 16
 
 
 def bags(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -42,9 +46,13 @@ def bags(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, n
 
 
 def band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, text) to (node, bands): a 64-bit hash for each band; texts without words have no bands."""
+    """(node, text) to (node, bands, sketch): a 64-bit hash for each band, and a byte for each signature component.
+
+    Texts without words have no bands.
+    """
     for batch in batches:
         bands = np.zeros((batch.num_rows, BANDS), np.uint64)
+        sketches = np.zeros((batch.num_rows, BANDS * BAND_SIZE), np.uint8)
         filled = np.zeros(batch.num_rows, bool)
         for first, rows, found, times, text in bags(batch.column("text")):
             parts = signatures(found, times, text, rows, BANDS * BAND_SIZE).reshape(rows, BANDS, BAND_SIZE)
@@ -52,10 +60,12 @@ def band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(BAND_SIZE):
                 value = mixed(value ^ parts[:, :, k])
             bands[first:first + rows] = value
+            sketches[first:first + rows] = mixed(parts).reshape(rows, -1).astype(np.uint8)
             filled[first + np.unique(text)] = True
         sizes = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(sizes), pa.array(bands[filled].reshape(-1).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), lists], ["node", "bands"])
+        sketch = pa.array([x.tobytes() for x in sketches], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), lists, sketch], ["node", "bands", "sketch"])
 
 
 @F.pandas_udf(DoubleType())
@@ -89,30 +99,89 @@ def link_candidates(members: DataFrame) -> DataFrame:
     return crowded.select("bucket", "node").join(centres, "bucket").where(F.col("node") != F.col("centre"))
 
 
+def compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) with ``alike``: whether their whole texts overlap by ``least`` or more."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    held = materialize(texts.join(needed, "node", "left_semi"), "duplicate-texts")
+    return materialize(
+        pairs.join(held.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(held.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", (overlap("text_a", "text_b") >= least).alias("alike")), "duplicate-pairs")
+
+
+def open_pairs(members: DataFrame, nodes: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that share a bucket, are in different groups of ``links`` and may overlap by ``least``.
+
+    In each bucket one group, the largest, need not be compared within itself;
+    the members of the others, the strays, meet every member. Both sides are
+    cut into blocks, so a large bucket is spread over many tasks.
+    """
+    # Two members alone in a bucket have been compared: one of them was the centre.
+    rooted = members.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    buckets = (groups.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("main"))
+               .where((F.col("size") > 2) & (F.col("size") > F.col("main.n")))
+               .select("bucket", F.col("main.root").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+                       F.ceil((F.col("size") - F.col("main.n")) / BLOCK).cast("int").alias("stray_blocks")))
+    mixed_up = (rooted.join(buckets, "bucket").join(nodes.select("node", "sketch"), "node")
+                .withColumn("packet", F.concat("node", "root", "sketch")))
+
+    def dealt(rows: DataFrame, own: str, other: str, side: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return rows.select("bucket", mine, every, "packet", F.lit(side).alias("side")).select(
+            "bucket", "blocks", "stray_blocks", "packet", "side")
+
+    both = dealt(mixed_up, "blocks", "stray_blocks", "member").unionByName(
+        dealt(mixed_up.where(F.col("root") != F.col("main")), "stray_blocks", "blocks", "stray"))
+    blocks = both.groupBy("bucket", "blocks", "stray_blocks").agg(*[
+        F.collect_list(F.when(F.col("side") == side, F.col("packet"))).alias(side) for side in ("member", "stray")])
+    size = BANDS * BAND_SIZE
+    # A pair at ``least`` agrees in fewer components once in millions.
+    enough = size * least - 6 * (size * least * (1 - least)) ** 0.5
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for name in ("member", "stray"):
+                lists = batch.column(name)
+                packets = np.frombuffer(b"".join(lists.flatten().to_pylist()), np.uint8).reshape(-1, 2 * NODE_BYTES + size)
+                sides.append((packets, np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])))
+            (left, left_ends), (right, right_ends) = sides
+            for i in range(batch.num_rows):
+                a, b = left[left_ends[i]:left_ends[i + 1]], right[right_ends[i]:right_ends[i + 1]]
+                found = []
+                for stray in b:
+                    others = a[(a[:, NODE_BYTES:2 * NODE_BYTES] != stray[NODE_BYTES:2 * NODE_BYTES]).any(axis=1)]
+                    near = others[(others[:, 2 * NODE_BYTES:] == stray[2 * NODE_BYTES:]).sum(axis=1) >= enough]
+                    found += [sorted((stray[:NODE_BYTES].tobytes(), x.tobytes())) for x in near[:, :NODE_BYTES]]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found, strict=True)], ["a", "b"])
+
+    return blocks.select("member", "stray").mapInArrow(meet, "a binary, b binary").distinct()
+
+
 def similar_links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Verified links (a, b) between nodes. ``nodes``: node, bands; ``texts``: node, text, one row a node."""
-    members = materialize(nodes.select("node", F.explode("bands").alias("bucket")), "duplicate-bands")
+    """Verified links (a, b) between nodes. ``nodes``: node, bands, sketch; ``texts``: node, text, one row a node."""
+    everyone = members = materialize(nodes.select("node", F.explode("bands").alias("bucket")), "duplicate-bands")
     links, tried = None, None
     while True:
         near = materialize(link_candidates(members), "duplicate-candidates")
         pairs = near.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        held = materialize(texts.join(needed, "node", "left_semi"), "duplicate-texts")
-        compared = materialize(
-            pairs.join(held.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(held.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", (overlap("text_a", "text_b") >= least).alias("alike")), "duplicate-pairs")
-        found = compared.where("alike").select("a", "b")
+        judged = compared(pairs, texts, least)
+        found = judged.where("alike").select("a", "b")
         links = found if links is None else links.unionByName(found)
-        tried = compared.select("a", "b") if tried is None else tried.unionByName(compared.select("a", "b"))
+        tried = judged.select("a", "b") if tried is None else tried.unionByName(judged.select("a", "b"))
         if found.isEmpty():
-            return links
+            break
         # Members that are not linked with their centre go on without it.
         linked = near.join(links.select(F.col("a").alias("x"), F.col("b").alias("y")),
                            (F.least("node", "centre") == F.col("x")) & (F.greatest("node", "centre") == F.col("y")), "left_anti")
         members = linked.select("bucket", "node")
+    left = materialize(open_pairs(everyone, nodes, links, least).join(tried, ["a", "b"], "left_anti"), "duplicate-open")
+    return links.unionByName(compared(left, texts, least).where("alike").select("a", "b"))
 
 
 def duplicate_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
@@ -123,8 +192,8 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -
     duplicates of equal texts only.
     """
     rows = docs.where(F.col(text).isNotNull()).select("doc_id", F.unhex(F.md5(text)).alias("node"), F.col(text).alias("text"))
-    signed = rows.select("node", "text").mapInArrow(band_hashes, "node binary, bands array<bigint>")
-    nodes = materialize(signed.groupBy("node").agg(F.first("bands").alias("bands")), "duplicate-signatures")
+    signed = rows.select("node", "text").mapInArrow(band_hashes, "node binary, bands array<bigint>, sketch binary")
+    nodes = materialize(signed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "duplicate-signatures")
     firsts = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     # One row stands for each text: its first; equal rows are dropped on the way.
     texts = (rows.join(firsts.withColumnRenamed("node", "_node"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -40,6 +42,25 @@ def test_chain_of_near_copies_is_one_class(spark):
     assert found == {**dict.fromkeys(range(8), 0), 8: 8}
 
 
+def test_revisions_of_a_text_are_grouped_as_by_comparing_all(spark):
+    # Made-up revisions: each changes a few words of an earlier one, so many are alike only through others.
+    texts, groups = [], []
+    for tree in range(6):
+        pick = random.Random(tree)
+        revisions = [prose(100 + tree, 300).split()]
+        while len(revisions) < 120:
+            words = list(pick.choice(revisions))
+            for k in range(pick.randint(2, 6)):
+                words[pick.randrange(300)] = f"edit{len(revisions)}x{k}"
+            revisions.append(words)
+        revisions = [" ".join(r) for r in revisions]
+        groups += [len(texts) + g for g in plain.classes(revisions)]
+        texts += revisions
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.mark_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == groups
+
+
 def test_signatures_estimate_weighted_overlap():
     a, b = "x y z u v w " * 4 + prose(11, 80), "x y z u v w " * 2 + prose(11, 60) + " " + prose(12, 20)
     signed = []

@@ -29,7 +29,7 @@ from shoplens.llm.boosting import BoostedTrees
 from shoplens.llm.page_samples import MARK, labelled_pages
 
 # Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video",
+HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video",
           "textarea", "select", "option", "datalist", "button"}
 # Elements whose content the parser must not read as markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
@@ -104,7 +104,9 @@ def parse(page: str) -> Block:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag in HIDDEN or not end and _HIDES.search(attributes):
+        # What may stand in a head is hidden or void by itself, so an open head needs no end.
+        hidden = not end and tag != "head" and bool(_HIDES.search(attributes))
+        if tag in HIDDEN or hidden and (tag in INLINE or tag in VOID or tag in ("html", "body") or attributes.endswith("/")):
             if not end and tag not in VOID and not attributes.endswith("/"):
                 at = _skip(page, at, tag)
             continue
@@ -120,15 +122,17 @@ def parse(page: str) -> Block:
             if depth and not any(b.tag in FENCES for b in stack[depth + 1:] if tag not in FENCES):
                 del stack[depth:]
             continue
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
             continue
         while len(stack) > 1 and stack[-1].tag in CLOSES.get(tag, ()):
             stack.pop()
         names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m)))
         block = Block(tag, names, len(stack))
-        stack[-1].children.append(block)
+        # A hidden block ends as any other does, but hangs on no tree.
+        if not hidden:
+            stack[-1].children.append(block)
         # Very deep nesting is flattened: its blocks become siblings.
-        if len(stack) < 200:
+        if hidden or len(stack) < 200:
             stack.append(block)
     add(page[at:])
     flush()

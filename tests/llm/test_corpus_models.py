@@ -112,6 +112,17 @@ def test_language_of_held_out_texts(spark, small_dir, odd_docs, no_docs):
     assert language_id.identify(odd_docs, language_id.train(no_docs)).where("lang_pred != 'und'").count() == 0
 
 
+def texts_of(page):
+    return [b.text for b in main_text.describe(main_text.parse(page))[0] if b.text]
+
+
+def test_pages_without_optional_end_tags():
+    assert texts_of("<html><head><title>T</title><meta name=a><style>p {}</style><body><p>One<p>Two") == ["One", "Two"]
+    assert texts_of("<head><title>T</title><p>One") == ["One"]
+    assert texts_of("<div><p hidden>No<p>One</div><ul><li aria-hidden=true>No <b>no</b><li>Two</ul><p hidden>No</p>Three") == ["One", "Two", "Three"]
+    assert texts_of("<div><p hidden>No</div>One<div hidden><div>No</div><p>No</div>Two") == ["One", "Two"]
+
+
 def test_main_text(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     model = main_text.train(pages)

@@ -64,7 +64,8 @@ _TAG_GROUP = {w: i for i, (group, _) in enumerate(TAG_GROUPS) for w in group.spl
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*+)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDES = re.compile(r"(?:^|\s)hidden(?:$|[\s=/])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"'][^\s=/>]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
 
 
 @dataclass(slots=True)
@@ -105,7 +106,7 @@ def parse(page: str) -> Block:
             continue
         tag = tag.lower()
         # What may stand in a head is hidden or void by itself, so an open head needs no end.
-        hidden = not end and tag != "head" and bool(_HIDES.search(attributes))
+        hidden = not end and tag != "head" and _hides(attributes)
         if tag in HIDDEN or hidden and (tag in INLINE or tag in VOID or tag in ("html", "body") or attributes.endswith("/")):
             if not end and tag not in VOID and not attributes.endswith("/"):
                 at = _skip(page, at, tag)
@@ -139,6 +140,18 @@ def parse(page: str) -> Block:
     return root
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden: by the attribute for it, its own style or aria-hidden."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "display" not in lower:
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "aria-hidden" and value.strip().lower() == "true" or name == "style" and _NO_DISPLAY.search(value):
+            return True
+    return False
+
+
 def _skip(page: str, at: int, tag: str) -> int:
     """The place after the element that begins before ``at``, nested ones of the same name included."""
     depth = 1

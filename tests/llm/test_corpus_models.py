@@ -123,6 +123,14 @@ def test_pages_without_optional_end_tags():
     assert texts_of("<div><p hidden>No</div>One<div hidden><div>No</div><p>No</div>Two") == ["One", "Two"]
 
 
+def test_only_real_attributes_hide():
+    shown = ["title='a hidden gem'", 'class="story hidden md:block"', "data-note='display:none'", "aria-hidden=false", "title='aria-hidden=true'"]
+    for attributes in shown:
+        assert texts_of(f"<p {attributes}>One <a {attributes}>two</a></p>") == ["One two"]
+    for attributes in ("hidden", "HIDDEN=''", "id=a hidden", "style='color: red; display : none'", 'aria-hidden="true"'):
+        assert texts_of(f"<p {attributes}>No</p><p>One <a {attributes}>no</a></p>") == ["One"]
+
+
 def test_main_text(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     model = main_text.train(pages)

@@ -4,7 +4,8 @@ For each language the bytes of sample texts are counted after every context
 of up to ``ORDER`` bytes. A byte's probability comes from the longest context
 that was seen; if the byte is new there, an escape probability is paid and
 the next shorter context asked. The counts are frozen, so a byte's code
-length depends on the bytes right before it alone and can be tabulated. The
+length depends on the bytes right before it alone and can be tabulated. Only
+what was seen is stored, so the tables are never larger than the samples. The
 language that codes the text shortest is its language.
 """
 
@@ -24,8 +25,6 @@ from shoplens.llm.hashing import text_chunks
 ORDER = 3
 # Texts a language to learn from, and bytes of each: a bounded sample of labelled rows.
 SAMPLE_TEXTS, SAMPLE_BYTES = 400, 4000
-# Bytes told apart; rarer ones share the last symbol. Keeps the table of an order-3 context small.
-SYMBOLS = 40
 UNKNOWN = "und"
 LETTER = r"\p{L}"
 
@@ -35,47 +34,63 @@ def simplified(text: str = "text") -> Column:
     return F.regexp_replace(F.lower(F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit("")), F.lit(" "))), r"\P{L}+", " ")
 
 
+def _runs(data: np.ndarray, order: int) -> np.ndarray:
+    """Each byte with the ``order`` bytes before it as one number, the byte itself lowest."""
+    size = max(0, len(data) - order)
+    out = np.zeros(size, np.uint32)
+    for k in range(order + 1):
+        out = (out << np.uint32(8)) | data[k:k + size]
+    return out
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in the sorted keys, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
 class Model:
-    """Tabulated code lengths, in bits, of a byte after the three before it, for each language."""
+    """Code lengths, in bits, of a byte after the three before it, for each language."""
 
     def __init__(self, languages: list[str], samples: list[bytes]):
         self.languages = languages
-        counts = np.bincount(np.frombuffer(b"".join(samples), np.uint8), minlength=256)
-        common = np.argsort(-counts, kind="stable")[:SYMBOLS - 1]
-        self.symbol = np.full(256, SYMBOLS - 1, np.int32)
-        self.symbol[common[counts[common] > 0]] = np.arange((counts[common] > 0).sum())
-        self.bits = [self._code_lengths(self.symbol[np.frombuffer(s, np.uint8)]) for s in samples]
-
-    def _code_lengths(self, symbols: np.ndarray) -> np.ndarray:
-        """From the empty context to the longest: seen bytes by their count, others by escape times the shorter context."""
-        chance = np.full(SYMBOLS, 1.0 / SYMBOLS)
-        for order in range(ORDER + 1):
-            place = np.zeros(max(0, len(symbols) - order), np.int64)
-            for k in range(order + 1):
-                place = place * SYMBOLS + symbols[k:len(symbols) - order + k]
-            counts = np.bincount(place, minlength=SYMBOLS ** (order + 1)).reshape(-1, SYMBOLS).astype(np.float64)
-            total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-            shorter = np.tile(chance.reshape(-1, SYMBOLS), (len(counts) * SYMBOLS // chance.size, 1))
-            fresh = np.where(counts > 0, 0.0, shorter)
-            left = fresh.sum(1, keepdims=True)
-            escape = np.where(left > 0, kinds / np.maximum(total + kinds, 1), 0.0)
-            new = np.where(counts > 0, counts / np.maximum(total, 1) * (1 - escape), escape * fresh / np.where(left > 0, left, 1))
-            chance = np.where(total > 0, new, shorter).reshape(-1)
-        return -np.log2(chance).astype(np.float32)
+        self.tables = [self._tables(np.frombuffer(s, np.uint8)) for s in samples]
+
+    def _tables(self, data: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """For each order: seen runs and their bits, seen contexts and the bits an unseen byte pays there."""
+        tables: list[tuple[np.ndarray, ...]] = []
+        for order in range(min(ORDER + 1, len(data))):
+            runs, counts = np.unique(_runs(data, order), return_counts=True)
+            contexts, first, kinds = np.unique(runs >> np.uint32(8), return_index=True, return_counts=True)
+            total = np.add.reduceat(counts, first)
+            # What the shorter context gives to bytes that are new here is scaled up to the whole escape.
+            left = np.maximum(1 - np.add.reduceat(np.exp2(-self._bits(tables, runs)), first), 1e-12)
+            escape = np.where(kinds < 256, kinds / (total + kinds), 0.0)
+            seen = -np.log2(counts / np.repeat(total, kinds) * (1 - np.repeat(escape, kinds)))
+            tables.append((runs, seen, contexts, np.log2(left / np.where(escape > 0, escape, 1))))
+        return tables
+
+    @staticmethod
+    def _bits(tables: list[tuple[np.ndarray, ...]], runs: np.ndarray) -> np.ndarray:
+        """From the empty context to the longest: seen bytes by their count, others by escape and the shorter context."""
+        bits = np.full(len(runs), 8.0)
+        for order, (seen, lengths, contexts, escapes) in enumerate(tables):
+            part = runs & np.uint32((1 << 8 * (order + 1)) - 1)
+            at, known = _find(contexts, part >> np.uint32(8))
+            bits += np.where(known, escapes[at], 0.0)
+            at, known = _find(seen, part)
+            bits = np.where(known, lengths[at], bits)
+        return bits
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language needs for each text: (texts, languages)."""
-        symbols = self.symbol[data]
-        place = symbols.copy()
-        for k in range(1, ORDER + 1):
-            place[k:] += symbols[:-k] * np.int32(SYMBOLS ** k)
         out = np.zeros((len(offsets) - 1, len(self.languages)))
-        text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[ORDER:]
         # The first bytes of a text have no full context of their own.
-        inner = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets)) >= ORDER
-        place, text = place[inner], text[inner]
-        for i, bits in enumerate(self.bits):
-            out[:, i] = np.bincount(text, bits[place], len(offsets) - 1)
+        inner = np.arange(ORDER, len(data)) - offsets[:-1][text] >= ORDER
+        runs, place = np.unique(_runs(data, ORDER)[inner], return_inverse=True)
+        for i, tables in enumerate(self.tables):
+            out[:, i] = np.bincount(text[inner], self._bits(tables, runs)[place], len(offsets) - 1)
         return out
 
 

@@ -112,6 +112,22 @@ def test_language_of_held_out_texts(spark, small_dir, odd_docs, no_docs):
     assert language_id.identify(odd_docs, language_id.train(no_docs)).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_in_a_rare_script_are_told_apart():
+    # Made-up languages: much text in many Latin letters, and two with words of equal length in other letters.
+    pick = random.Random(3)
+    latin = "".join(pick.choices("abcdefghijklmnopqrstuvwxyzàâçèéêëîïôùûüÿñß ", k=60_000))
+    languages = {"one": str.maketrans("klmrntsvdpghaoieu", "бвгджзклмнпрабвгд"), "two": str.maketrans("klmrntsvdpghaoieu", "стуфхцчшщъыьэюяфх")}
+    samples = [prose(40, 500).translate(t).encode() for t in languages.values()]
+    model = language_id.Model(["latin", *languages], [latin.encode(), *samples])
+    for i, table in enumerate(languages.values(), 1):
+        data = np.frombuffer(prose(41, 30).translate(table).encode(), np.uint8)
+        assert model.code_lengths(data, np.array([0, len(data)])).argmin() == i
+    # After any three bytes the chances of all 256 next ones add up to one.
+    for before in (samples[0][6:9], b"abc", b"\x00\xff\x01"):
+        data = np.frombuffer(b"".join(before + bytes([b]) for b in range(256)), np.uint8)
+        assert abs(np.exp2(-model.code_lengths(data, np.arange(0, 1025, 4))).sum(0) - 1).max() < 1e-6
+
+
 def texts_of(page):
     return [b.text for b in main_text.describe(main_text.parse(page))[0] if b.text]
 

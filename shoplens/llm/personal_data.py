@@ -2,11 +2,11 @@
 
 The checked kinds (e-mail and IP addresses, card and phone numbers) have
 patterns of their own. They also seed a search for identifiers that no
-pattern describes: the words before known entities, with the shape of what
-follows, become lexical patterns. Patterns and the instances they stand
-beside form a graph; each round scores a pattern by its instances and an
-instance by its patterns. Identifiers beside a pattern that ends up trusted
-are personal data too. Everything runs as SQL functions, joins and sums.
+pattern describes: the word before a known entity and the word after it become
+lexical patterns, whatever the entity looks like. Patterns and the instances
+they stand beside form a graph; each round scores a pattern by its instances
+and an instance by its patterns. Identifiers whose patterns end up trusted are
+personal data too. Everything runs as SQL functions, joins and sums.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.columns import ascii_lower, packed, unpacked
-from shoplens.llm.spans import SPAN, find_all, find_spans, in_order, mask
+from shoplens.llm.spans import CONTEXT_CHARS, SPAN, find_all, find_spans, in_order, mask
 from shoplens.session import materialize
 
 # The first character class is guarded so that a long run is tried once, not from each of its characters.
@@ -25,8 +25,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-# Runs of identifier characters with six digits or more.
-IDENTIFIER = (r"(?<![A-Za-z0-9@._%+-])(?=(?:[A-Za-z@._%+-]*+[0-9]){6})[A-Za-z0-9@._%+-]++")
+# Identifiers have six digits or more, in one run of identifier characters or in groups like those of a phone number.
+RUN = r"(?=(?:[A-Za-z@._%+-]*+[0-9]){6})[A-Za-z0-9@._%+-]++"
+GROUPS = r"(?=\(?[0-9](?:[\x20().-]{0,2}[0-9]){5})\(?[0-9]++(?:[\x20().-]{1,2}[0-9]++)++"
+IDENTIFIER = rf"(?<![A-Za-z0-9@._%+-])(?:{RUN}(?!\x20[0-9(])|{GROUPS}|{RUN})"
 
 
 def digits(match: Column) -> Column:
@@ -53,38 +55,45 @@ def checked_spans(text: Column) -> Column:
 
 
 def candidates(text: Column, spans: Column) -> Column:
-    """Identifiers in the text with their lexical pattern, and whether a checked span covers them."""
-    def described(m: Column) -> Column:
-        before = F.regexp_extract(m["before"], r"([^\s]+)\s*$", 1)
-        shape = F.regexp_replace(F.regexp_replace(m["match"], "[0-9]+", "9"), "[A-Za-z]+", "a")
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), F.xxhash64(m["match"]).alias("instance"),
-                        F.concat_ws(" ", ascii_lower(before), shape).alias("pattern"),
-                        F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])).alias("known"))
-
-    return F.transform(find_all(text, IDENTIFIER), described)
-
-
-def trusted_patterns(found: DataFrame, rounds: int = 3, least: float = 0.8, support: int = 5) -> DataFrame:
-    """Patterns whose instances are personal data with a mean score of ``least`` or more.
-
-    ``found`` has a row per occurrence: pattern, instance, known. Seeds keep
-    score 1. An unknown instance takes the mean of its patterns, a pattern
-    the mean of its instances, so one chance meeting convinces nobody.
-    ``support`` is the number of different seeds that a pattern must have.
+    """Checked spans, and identifiers that none of them covers, each with the words around it as patterns."""
+    def described(m: Column, known: bool) -> Column:
+        before = F.substring(text, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT_CHARS)))
+        after = F.substring(text, m["end"] + 1, F.lit(CONTEXT_CHARS))
+        around = F.array(F.concat(F.lit("<"), ascii_lower(F.regexp_extract(before, r"([^\s]+)\s*$", 1))),
+                         F.concat(F.lit(">"), ascii_lower(F.regexp_extract(after, r"^\s*([^\s]+)", 1))))
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"),
+                        F.xxhash64(F.substring(text, m["start"] + 1, m["end"] - m["start"])).alias("instance"),
+                        F.filter(around, lambda p: F.length(p) > 1).alias("patterns"), F.lit(known).alias("known"))
+
+    fresh = F.filter(find_all(text, IDENTIFIER), lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+    return F.concat(F.transform(spans, lambda m: described(m, True)), F.transform(fresh, lambda m: described(m, False)))
+
+
+def scored_patterns(found: DataFrame, rounds: int = 3, least: float = 0.8, support: int = 5) -> DataFrame:
+    """(pattern, trust, backed): the mean score of a pattern's instances, and whether enough of them are trusted.
+
+    ``found`` has a row per occurrence and pattern: pattern, instance, known.
+    Seeds keep score 1. An unknown instance takes the mean of its patterns, a
+    pattern the mean of its instances, so one chance meeting convinces nobody.
+    Patterns with fewer than ``support`` different instances say nothing; one
+    is backed by as many that are seeds or were trusted in an earlier round.
     """
     edges = found.groupBy("pattern", "instance").agg(F.max("known").alias("known"))
+    common = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= support).select("pattern")
+    edges = materialize(edges.join(common, "pattern"), "personal-data-patterns")
     scored = edges.withColumn("score", F.col("known").cast("double"))
     for step in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.sum(F.col("known").cast("long")).alias("seeds"))
+        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"),
+                                                 (F.count_if(F.col("score") >= least) >= support).alias("backed"))
         if step == rounds - 1:
             break
         linked = edges.join(patterns, "pattern")
         instances = linked.groupBy("instance").agg(F.when(F.max("known"), 1.0).otherwise(F.avg("trust")).alias("score"))
         scored = edges.join(instances, "instance")
-    return patterns.where((F.col("trust") >= least) & (F.col("seeds") >= support)).select("pattern")
+    return patterns
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = False, least: float = 0.8) -> DataFrame:
     """``docs`` with ``checked``, the spans of the checked kinds, and ``spans``, those and the discovered ones.
 
     Each row is judged by itself, so ids may repeat or be null. Null text is
@@ -95,10 +104,12 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Fa
     marked = checked.select("row", "checked", candidates(F.col("text"), F.col("checked")).alias("near"))
     # Row numbers hold only once written: a recomputed partition could number its rows anew.
     marked = materialize(marked.withColumn("number", F.monotonically_increasing_id()), "personal-data")
-    found = marked.where(F.size("near") > 0).select("number", F.explode("near").alias("n")).select("number", "n.*")
+    found = marked.where(F.size("near") > 0).select("number", F.explode("near").alias("n")).select(
+        "number", "n.*", F.explode("n.patterns").alias("pattern"))
     discovered = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("id").alias("kind")).cast(SPAN)
-    more = (found.where(~F.col("known")).join(trusted_patterns(found), "pattern")
-            .groupBy("number").agg(F.collect_list(discovered).alias("more")))
+    more = (found.where(~F.col("known")).join(scored_patterns(found, least=least), "pattern")
+            .groupBy("number", "start", "end").agg(F.avg("trust").alias("trust"), F.max("backed").alias("backed"))
+            .where((F.col("trust") >= least) & F.col("backed")).groupBy("number").agg(F.collect_list(discovered).alias("more")))
     spans = F.when(F.col("more").isNull(), F.col("checked")).otherwise(in_order(F.col("checked"), F.col("more")))
     return unpacked(marked.join(more, "number", "left"), checked=F.col("checked"), spans=spans)
 

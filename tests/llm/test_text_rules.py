@@ -50,6 +50,15 @@ def test_context_reveals_unseen_identifiers(spark):
     assert masked[12] == "please charge [ID] today" and masked[0] == "please charge [CARD] today" and masked[13] == texts[13]
 
 
+def test_context_reveals_identifiers_of_another_shape(spark):
+    # Invented numbers and addresses: the last of each context looks like none of the checked kinds.
+    texts = [f"call +1-555-010-{n} now" for n in range(1000, 1012)] + [f"Mail {w}@example.org or" for w in "ann bob cyd dan eve fay".split()]
+    texts += ["call 555-123-4567 today", "call (017) 555-7713", "mail 20031207 please", "build 20240101 released"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+    assert masked[-4:] == ["call [ID] today", "call [ID]", "mail [ID] please", "build 20240101 released"]
+
+
 def test_redaction_keeps_all_rows_and_columns(odd_docs, no_docs):
     out = personal_data.redact(odd_docs)
     assert out.columns == odd_docs.columns and out.count() == odd_docs.count()

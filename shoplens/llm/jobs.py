@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import credentials, decontamination, language_id, language_model, main_text, mixing, personal_data, quality, url_rules
+from shoplens.llm import alignment, credentials, decontamination, language_id, language_model, main_text, mixing, personal_data, quality, sentence_pieces, url_rules
 from shoplens.llm import near_duplicates as near_duplicate_search
 from shoplens.llm.spans import listed
 
@@ -97,3 +99,30 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(7, 2))
     model = language_model.train(docs.where(~F.col("held_out")))
     return language_model.score(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_texts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of each document with an end id, and the text they decode to: their number and digests.
+
+    ``tokenizers`` is the folder of the model file; TOKENIZER_DIR names it by default.
+    """
+    model = sentence_pieces.read_model(_tokenizer("piece_bpe_32k.model", tokenizers))
+    encoded = table(spark, folder, "documents").select("doc_id", sentence_pieces.encode(model, F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2(sentence_pieces.decode(model, F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model align in each document, and how common its links are."""
+    with open(_tokenizer("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
+        byte_level = file.read()
+    pieces = sentence_pieces.read_model(_tokenizer("piece_bpe_32k.model", tokenizers))
+    aligned = alignment.align(table(spark, folder, "documents").select("doc_id", "text"), byte_level, pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"),
+                                         sentence_pieces.processor(pieces).get_piece_size())
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

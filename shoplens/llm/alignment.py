@@ -262,7 +262,7 @@ def with_link_counts(aligned: DataFrame, b_size: int) -> DataFrame:
                          .withColumn("block", F.monotonically_increasing_id()), "link-blocks")
     links = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "held"))).select("block", F.col("pos").alias("place"), "col.*")
     counts = materialize(links.groupBy(F.col("pairs").alias("pair")).agg(F.sum("held").alias("held")), "link-counts")
-    a = F.floor(F.col("pair") / b_size).alias("a")
+    a = F.expr(f"pair div {b_size}").alias("a")
     top = counts.groupBy(a).agg(F.max("held").alias("most"))
     judged = counts.withColumn("a", a).join(top, "a").select("pair", F.struct("held", (F.col("held") == F.col("most")).cast("int").alias("best")).alias("count"))
     found = (links.join(judged, F.col("pairs") == F.col("pair"))

@@ -13,6 +13,7 @@ one row a block, however many documents of the block hold it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,13 +29,13 @@ from shoplens.llm.sentence_pieces import MARKER, processor, segmented
 from shoplens.llm.word_tables import WordTable, joined_lists, marked_words
 from shoplens.session import materialize
 
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 # The tokenizer returns about a kilobyte for each word it is given at once.
 BATCH_WORDS = 10_000
-TABLE_WORDS = 500_000
+TABLE_WORDS = 200_000
 PIECE = 1 << 16
 # Distinct links of documents that one block takes at least, unless the partition ends.
-BLOCK_LINKS = 4_000_000
+BLOCK_LINKS = 1_000_000
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
@@ -183,6 +184,12 @@ def aligner(byte_level: str, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
+def _aligned(batches: Iterator[pa.RecordBatch], byte_level: str, pieces: bytes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, found in aligner(byte_level, pieces).texts(batch.column("text")):
+            yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, len(found)), found], ["row", "aligned"])
+
+
 def align(docs: DataFrame, byte_level: str, pieces: bytes, text: str = "text") -> DataFrame:
     """``docs`` without the text, with n_a, n_b, n_groups, n_links, groups, pairs and times; columns of these names are replaced.
 
@@ -193,17 +200,22 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, text: str = "text") -
     linked. A text that is null or empty, or that the tokens of one side don't
     spell out, has no tokens.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, found in aligner(byte_level, pieces).texts(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, len(found)), found], ["row", "aligned"])
-
     rows = docs.select(packed(docs, text), F.col(f"`{text}`").alias("text"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, aligned struct<{ALIGNED.replace(' ', ':').replace(',:', ',')}>"
-    found = rows.mapInArrow(run, schema)
+    found = rows.mapInArrow(lambda batches: _aligned(batches, byte_level, pieces), schema)
     return unpacked(found, **{name: F.col(f"aligned.{name}") for name in found.schema["aligned"].dataType.names})
 
 
+def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, aligned) to (row, pairs, times), where row takes up the counts and a digest of the groups."""
+    for batch in batches:
+        names = ("n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times")
+        *counts, groups, pairs, times = (batch.column("aligned").field(name) for name in names)
+        digest = pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups.to_pylist()], pa.string())
+        row = pa.StructArray.from_arrays([batch.column("row"), *counts, digest], ["row", *names[:4], "groups_sha256"])
+        yield pa.RecordBatch.from_arrays([row, pairs, times], ["row", "pairs", "times"])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, pairs, times) to one row a block: its rows, its distinct pairs with the number of rows that hold each, and who holds what."""
     kept: list[pa.RecordBatch] = []
@@ -248,17 +260,19 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows, *map(pa.array, sums)], ["row", "n_best", "count_sum"])
 
 
-def with_link_counts(aligned: DataFrame, b_size: int) -> DataFrame:
-    """Replaces ``pairs`` and ``times`` of aligned documents by how common their links are in the corpus.
+def with_link_counts(docs: DataFrame, byte_level: str, pieces: bytes, text: str = "text") -> DataFrame:
+    """``docs`` without the text, with the counts of ``align``, groups_sha256, n_best and count_sum; columns of these names are replaced.
 
     A pair's count is the number of documents that link it. ``count_sum`` adds
     the counts of a document's links, ``n_best`` counts the links whose pair is
-    the most common one of its first id, ties included. ``b_size`` is the
-    vocabulary size of the second tokenizer.
+    the most common one of its first id, ties included. The groups, longer than
+    the texts, stay behind as a digest, which is empty without tokens.
     """
-    rows = aligned.select(packed(aligned, "pairs", "times"), "pairs", "times")
-    kind = rows.schema["row"].dataType.simpleString()
-    blocks = materialize(rows.mapInArrow(_blocks, f"rows array<{kind}>, counts array<int>, pairs array<long>, held array<long>, places binary, times binary")
+    rows = docs.select(packed(docs, text), F.col(f"`{text}`").alias("text"))
+    kind = (f"struct<row:{rows.schema['row'].dataType.simpleString()},n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string>")
+    b_size = processor(pieces).get_piece_size()
+    blocks = materialize(rows.mapInArrow(lambda batches: _blocks(_digested(_aligned(batches, byte_level, pieces))),
+                                         f"rows array<{kind}>, counts array<int>, pairs array<long>, held array<long>, places binary, times binary")
                          .withColumn("block", F.monotonically_increasing_id()), "link-blocks")
     links = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "held"))).select("block", F.col("pos").alias("place"), "col.*")
     counts = materialize(links.groupBy(F.col("pairs").alias("pair")).agg(F.sum("held").alias("held")), "link-counts")
@@ -269,4 +283,5 @@ def with_link_counts(aligned: DataFrame, b_size: int) -> DataFrame:
              .groupBy("block").agg(F.collect_list(F.struct("place", "count.held", "count.best")).alias("found")))
     summed = (blocks.join(found, "block", "left").select("rows", "counts", "places", "times", "found")
               .mapInArrow(_summed, f"row {kind}, n_best long, count_sum long"))
-    return unpacked(summed, n_best=F.col("n_best"), count_sum=F.col("count_sum"))
+    counted = summed.select("row.*", "n_best", "count_sum")
+    return unpacked(counted, **{name: F.col(name) for name in counted.columns if name != "row"})

@@ -111,9 +111,10 @@ def encode_texts(spark: SparkSession, folder: str, tokenizers: str | None = None
     ``tokenizers`` is the folder of the model file; TOKENIZER_DIR names it by default.
     """
     model = sentence_pieces.read_model(_tokenizer("piece_bpe_32k.model", tokenizers))
-    encoded = table(spark, folder, "documents").select("doc_id", sentence_pieces.encode(model, F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2(sentence_pieces.decode(model, F.col("ids")), 256).alias("decoded_sha256"))
+    encoded = table(spark, folder, "documents").select("doc_id", sentence_pieces.round_trip(model, F.col("text")).alias("text"))
+    ids = F.col("text.ids")
+    return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("text.decoded", 256).alias("decoded_sha256"))
 
 
 def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -121,8 +122,5 @@ def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None =
     with open(_tokenizer("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
         byte_level = file.read()
     pieces = sentence_pieces.read_model(_tokenizer("piece_bpe_32k.model", tokenizers))
-    aligned = alignment.align(table(spark, folder, "documents").select("doc_id", "text"), byte_level, pieces)
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    counted = alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"),
-                                         sentence_pieces.processor(pieces).get_piece_size())
+    counted = alignment.with_link_counts(table(spark, folder, "documents").select("doc_id", "text"), byte_level, pieces)
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -8,10 +8,10 @@ leave texts as they are (identity normalisation, no white space removed).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from shoplens.llm.word_tables import WordTable, joined_lists, marked_words
 
 MARKER = "▁"
+IDS = pa.list_(pa.int32())
 
 
 def read_model(path: str) -> bytes:
@@ -53,25 +54,38 @@ def _table(model: bytes) -> WordTable:
     return WordTable(lambda words: pa.table({"ids": segmented(model, words)}))
 
 
+def encoded(model: bytes, texts: pa.Array) -> Iterator[pa.ListArray]:
+    """Ids of whole texts, an end id after each, in runs of texts that fit in memory."""
+    end = processor(model).eos_id()
+    for _, words, offsets in marked_words(texts):
+        rows, at = _table(model).look_up(words)
+        found = joined_lists(rows["ids"], at, offsets)
+        ends = found.offsets.to_numpy()
+        ids = np.insert(found.values.to_numpy(), ends[1:], end)
+        yield pa.ListArray.from_arrays(pa.array((ends + np.arange(len(ends))).astype(np.int32)), pa.array(ids))
+
+
+def decoded(model: bytes, lists: pa.ListArray) -> pa.Array:
+    return pa.array(processor(model).decode(lists.fill_null([]).to_pylist()), pa.string())
+
+
 def encode(model: bytes, text: Column) -> Column:
     """Column with the ids of each whole text and the end id after them; null and empty texts have the end id alone."""
     def run(texts: pa.Array) -> pa.Array:
-        end = processor(model).eos_id()
-        parts = []
-        for _, words, offsets in marked_words(texts):
-            rows, at = _table(model).look_up(words)
-            found = joined_lists(rows["ids"], at, offsets)
-            ends = found.offsets.to_numpy()
-            ids = np.insert(found.values.to_numpy(), ends[1:], end)
-            parts.append(pa.ListArray.from_arrays(pa.array((ends + np.arange(len(ends))).astype(np.int32)), pa.array(ids)))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return pa.concat_arrays([pa.array([], IDS), *encoded(model, texts)])
 
     return F.arrow_udf(run, "array<int>")(text)
 
 
 def decode(model: bytes, ids: Column) -> Column:
     """Column with the text that a list of ids stands for; null has an empty text."""
-    def run(lists: pd.Series) -> pd.Series:
-        return pd.Series(processor(model).decode([[] if x is None else x.tolist() for x in lists]), dtype="object")
+    return F.arrow_udf(lambda lists: decoded(model, lists), "string")(ids)
+
+
+def round_trip(model: bytes, text: Column) -> Column:
+    """Column with what ``encode`` and then ``decode`` give, as (ids, decoded), in one pass of the text through a worker."""
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [pa.StructArray.from_arrays([ids, decoded(model, ids)], ["ids", "decoded"]) for ids in encoded(model, texts)]
+        return pa.concat_arrays([pa.array([], pa.struct([("ids", IDS), ("decoded", pa.string())])), *parts])
 
-    return F.pandas_udf(run, "string")(ids)
+    return F.arrow_udf(run, "struct<ids:array<int>,decoded:string>")(text)

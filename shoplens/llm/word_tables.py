@@ -22,7 +22,7 @@ _SOLID_BEFORE[[SPACE, 0x81]] = False
 # ... nor before white space; these bytes may begin it (C2, E1, E2 and E3: white space beyond ASCII).
 _SOLID_AFTER = np.ones(256, bool)
 _SOLID_AFTER[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
-RUN_BYTES = 8 << 20
+RUN_BYTES = 2 << 20
 
 
 def marked_words(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, pa.DictionaryArray, np.ndarray]]:
@@ -50,7 +50,7 @@ class WordTable:
     seen again are then built again, with the same result.
     """
 
-    def __init__(self, build: Callable[[list[str]], pa.Table], limit: int = 1_000_000):
+    def __init__(self, build: Callable[[list[str]], pa.Table], limit: int = 250_000):
         self.build, self.limit = build, limit
         self.number: dict[str, int] = {}
         self.rows: pa.Table | None = None

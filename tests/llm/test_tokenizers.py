@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
@@ -51,15 +52,19 @@ def plain_alignment(aligner, names, text):
     return len(a), len(b), groups, Counter((x, y) for left, right in groups for x in left for y in right)
 
 
+def written(groups):
+    return ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+
+
 def test_encoding_is_the_librarys_own(spark, model, strings, odd_docs, no_docs):
     docs = spark.createDataFrame(list(enumerate(strings)), "i int, text string").unionByName(odd_docs.select(F.lit(-1).alias("i"), "text"))
-    encoded = docs.select("text", sentence_pieces.encode(model, F.col("text")).alias("ids"))
+    encoded = docs.select("text", sentence_pieces.encode(model, F.col("text")).alias("ids"), sentence_pieces.round_trip(model, F.col("text")).alias("both"))
     library = sentence_pieces.processor(model)
-    rows = encoded.select("text", "ids", sentence_pieces.decode(model, F.col("ids")).alias("decoded")).collect()
+    rows = encoded.select("text", "ids", "both", sentence_pieces.decode(model, F.col("ids")).alias("decoded")).collect()
     assert len(rows) == docs.count()
     for r in rows:
         expected = library.encode(r.text or "", add_eos=True)
-        assert r.ids == expected and r.decoded == library.decode(expected)
+        assert r.ids == expected and r.decoded == library.decode(expected) and r.both == (r.ids, r.decoded)
     assert no_docs.select(sentence_pieces.encode(model, F.col("text"))).count() == 0
 
 
@@ -87,10 +92,8 @@ def test_common_ends_do_not_depend_on_the_cuts(piece):
 def test_alignment_and_link_counts(spark, model, byte_level, strings, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(strings)], "n_a int, text string, row string").repartition(5)
     docs = docs.unionByName(odd_docs.select(F.lit(-1).alias("n_a"), "text", "row")).withColumn("key", F.col("text"))
-    aligned = alignment.align(docs, byte_level, model)
     aligner = alignment.aligner(byte_level, model)
-    b_size = len(aligner.names[1])
-    counted = alignment.with_link_counts(aligned, b_size).collect()
+    counted = alignment.with_link_counts(docs, byte_level, model).collect()
     names = [side.to_pylist() for side in aligner.names]
     plain = {t: plain_alignment(aligner, names, t) for t in {r.key for r in counted}}
     held = Counter(link for r in counted for link in plain[r.key][3])
@@ -101,7 +104,11 @@ def test_alignment_and_link_counts(spark, model, byte_level, strings, odd_docs,
     for r in counted:
         n_a, n_b, groups, links = plain[r.key]
         assert (r.n_a, r.n_b, r.n_groups, r.n_links) == (n_a, n_b, len(groups), sum(links.values()))
-        assert r.groups == ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        assert r.groups_sha256 == (hashlib.sha256(written(groups).encode()).hexdigest() if groups else "")
         assert r.count_sum == sum(n * held[link] for link, n in links.items())
         assert r.n_best == sum(n for link, n in links.items() if held[link] == best[link[0]])
-    assert alignment.with_link_counts(alignment.align(no_docs, byte_level, model), b_size).count() == 0
+    for r in alignment.align(docs, byte_level, model).collect():
+        links = plain[r.key][3]
+        assert r.groups == written(plain[r.key][2]) and r.row in ("kept", "r")
+        assert dict(zip(r.pairs, r.times, strict=True)) == {a * len(names[1]) + b: n for (a, b), n in links.items()}
+    assert alignment.with_link_counts(no_docs, byte_level, model).count() == 0

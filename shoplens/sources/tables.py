@@ -62,6 +62,9 @@ SCHEMAS: dict[str, str] = {
         "name string, kind string, status_code string, status_message string, "
         f"start_ns bigint, end_ns bigint, attributes {STRING_MAP}"
     ),
+    "sample_arrivals": (
+        f"arrival_id bigint, received_at timestamp, metric string, labels {STRING_MAP}, ts timestamp, value double"
+    ),
     "trace_rules": (
         f"rule_id string, path string, selector {STRING_MAP}, attribute string, json_path string, "
         "op string, expected string"

@@ -27,8 +27,7 @@ def stream_order_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_ledger(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _paths(spark, "stream_order_ledger", folder)
-    return J.stream_order_ledger(table_stream(spark, folder, "order_records"), f"{out}/ledger",
-                                 f"{out}/rejects", ckpt)
+    return J.stream_order_ledger(table_stream(spark, folder, "order_records"), out, ckpt)
 
 
 def stream_span_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "shoplens.output.dir"
 # Version of the on-disk layout of job outputs and stream checkpoints; a new
 # layout starts from fresh folders instead of appending to old ones.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,

@@ -50,21 +50,17 @@ def stream_order_count(records: DataFrame, out_path: str, checkpoint: str) -> Da
     return spark.read.parquet(out_path).select(F.col("records").cast("bigint"))
 
 
-def stream_order_ledger(records: DataFrame, ledger_path: str, rejects_path: str, checkpoint: str) -> DataFrame:
-    """Load the ledger from the topic stream; each micro-batch appends unseen orders.
+def stream_order_ledger(records: DataFrame, ledger_path: str, checkpoint: str) -> DataFrame:
+    """Load the ledger from the topic stream, whatever the order in which its records arrive.
 
-    Rejected payloads go to their own folder per batch. The ledger append
-    writes children before parents and skips keys already stored, so a
-    batch replayed after a crash adds nothing twice.
+    Each micro-batch adds its first deliveries and rejected payloads to
+    folders of its own, without reading the ledger; a batch replayed after a
+    crash overwrites them. The earliest delivery of an order wins on reading.
     """
     spark = records.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        decoded = O.order_ingest(batch).persist()
-        write_batch(decoded.where(~F.col("ok")).select("partition", "offset", "timestamp", "error"),
-                    rejects_path, batch_id)
-        L.ledger_append(decoded, ledger_path)
-        decoded.unpersist()
+        L.ledger_add_batch(O.order_ingest(batch), ledger_path, batch_id)
 
     run_available(records, "stream_order_ledger", checkpoint, sink)
     return L.order_view(L.read_ledger(spark, ledger_path))

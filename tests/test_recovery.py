@@ -10,6 +10,7 @@ from shoplens.operators.cluster import crash_recovery
 from shoplens.operators.traces import trace_context_inherit
 from shoplens.plans import ledger as ledger_jobs
 from shoplens.plans import streaming
+from shoplens.session import materialize
 from shoplens.sources import logs
 from shoplens.sources import orders as O
 from shoplens.sources.tables import SCHEMAS, read_table
@@ -29,7 +30,7 @@ def test_streams_read_tables_of_part_files(spark, small_dir, tmp_path):
 @pytest.mark.parametrize("written", [["orderitem"], ["orderitem", "shipping"], ["orderitem", "shipping", "order"]])
 def test_ledger_load_resumes_after_any_table(spark, small_dir, tmp_path, written):
     decoded = O.order_ingest(read_table(spark, small_dir, "order_records"))
-    full = L.build_ledger(decoded)
+    full = L.ledger_rows(L.first_deliveries(decoded))
     for name in written:
         getattr(full, name).write.parquet(f"{tmp_path}/{name}")
     loaded = L.ledger_append(decoded, str(tmp_path))
@@ -37,6 +38,31 @@ def test_ledger_load_resumes_after_any_table(spark, small_dir, tmp_path, written
         assert getattr(loaded, name).count() == getattr(full, name).count()
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0), (2, 0, 3, 1)])
+def test_ledger_does_not_depend_on_how_the_topic_arrives(spark, odd_dir, tmp_path, order):
+    records = read_table(spark, odd_dir, "order_records")
+    # Made-up redeliveries a day later, or a day earlier, with another quantity in every line.
+    changed = F.encode(F.regexp_replace(F.decode("value", "utf-8"), r'"quantity": ?\d+', '"quantity": 77'), "utf-8")
+    again = [records.withColumn("value", changed).withColumn("offset", F.col("offset") + n)
+             .withColumn("timestamp", F.col("timestamp") + F.expr(f"INTERVAL {days} DAY")).where(f"offset % 5 = {n % 5}") for n, days in ((100_001, 1), (200_002, -1))]
+    torn = records.limit(3).withColumn("value", F.encode(F.lit('{"orderId": "'), "utf-8")).withColumn("offset", F.col("offset") + 300_000)
+    decoded = materialize(O.order_ingest(records.unionByName(again[0]).unionByName(again[1]).unionByName(torn)), "test-topic")
+    view = {tuple(r) for r in L.order_view(L.build_ledger(decoded)).collect()}
+    assert any(r[5] % 77 == 0 and r[5] for r in view) and any(r[5] % 77 for r in view)
+    parts = [decoded.where(F.pmod(F.hash("partition", "offset"), F.lit(4)) == n) for n in order]
+    for i, part in enumerate(parts):
+        L.ledger_add_batch(part, f"{tmp_path}/stream", i)
+        L.ledger_append(part, f"{tmp_path}/load")
+    L.ledger_add_batch(parts[3], f"{tmp_path}/stream", 3)
+    L.ledger_append(parts[0], f"{tmp_path}/load")
+    for found in (L.read_ledger(spark, f"{tmp_path}/stream"), L.read_ledger(spark, f"{tmp_path}/load"),
+                  L.fold_ledger(spark, f"{tmp_path}/stream", f"{tmp_path}/folded")):
+        rows = [tuple(r) for r in L.order_view(found).collect()]
+        assert len(rows) == len(view) and set(rows) == view
+    bad = decoded.where("NOT ok").count()
+    assert bad == spark.read.parquet(f"{tmp_path}/stream/rejects").count() == spark.read.parquet(f"{tmp_path}/load/rejects").count() > 0
+
+
 def test_placed_orders_reach_the_ledger(spark, small_dir):
     result = ledger_jobs.checkout_to_ledger(spark, small_dir)
     again = ledger_jobs.checkout_to_ledger(spark, small_dir)

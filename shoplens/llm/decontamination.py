@@ -80,18 +80,20 @@ def automaton(items: Items) -> ahocorasick.Automaton:
 def matches_in(text: str, items: Items, machine: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(item_id, edits, end) for each item that the text holds, at its best place."""
     best: dict[int, tuple[int, int]] = {}
-    tried: dict[int, int] = {}
+    tried: dict[tuple[int, int], list[int]] = {}
     for last, (length, uses) in machine.iter(text):
         for number, place in uses:
             _, item, errors = items[number]
             begin = last + 1 - length - place
-            # Hits on nearby diagonals are one appearance: the window tried before covers them.
-            if best.get(number, (1,))[0] == 0 or begin <= tried.get(number, -errors - 1):
+            # An appearance found again by another piece begins up to ``errors`` later; the window tried before covers it.
+            block = begin // (errors + 1)
+            near = tried.get((number, block), []) + tried.get((number, block - 1), [])
+            if best.get(number, (1,))[0] == 0 or any(0 <= begin - t <= errors for t in near):
                 continue
             if begin >= 0 and text.startswith(item, begin):
                 best[number] = (0, begin + len(item))
                 continue
-            tried[number] = begin + errors
+            tried.setdefault((number, block), []).append(begin)
             found = best_match(item, text, max(0, begin - errors), min(len(text), begin + len(item) + 2 * errors))
             if found[0] <= errors and found < best.get(number, (errors + 1, 0)):
                 best[number] = found

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -84,6 +85,8 @@ def parse(page: str) -> Block:
     """The page as a tree of blocks. Bad markup never fails: stray end tags are skipped, open elements end with the page."""
     root = Block("body")
     stack, pieces, at, linked, links = [root], [], 0, 0, 0
+    # End tags of blocks beyond the greatest depth close nothing.
+    unopened: Counter[str] = Counter()
 
     def flush() -> None:
         nonlocal pieces, linked
@@ -109,7 +112,7 @@ def parse(page: str) -> Block:
         hidden = not end and tag != "head" and _hides(attributes)
         if tag in HIDDEN or hidden and (tag in INLINE or tag in VOID or tag in ("html", "body") or attributes.endswith("/")):
             if not end and tag not in VOID and not attributes.endswith("/"):
-                at = _skip(page, at, tag)
+                at = _skip(page, at, tag, stack[-1].tag)
             continue
         if tag in INLINE:
             links = max(0, links + (tag == "a") * (-1 if end else 1))
@@ -119,6 +122,9 @@ def parse(page: str) -> Block:
         if tag in VOID:
             continue
         if end:
+            if unopened[tag]:
+                unopened[tag] -= 1
+                continue
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth and not any(b.tag in FENCES for b in stack[depth + 1:] if tag not in FENCES):
                 del stack[depth:]
@@ -135,6 +141,8 @@ def parse(page: str) -> Block:
         # Very deep nesting is flattened: its blocks become siblings.
         if hidden or len(stack) < 200:
             stack.append(block)
+        else:
+            unopened[tag] += 1
     add(page[at:])
     flush()
     return root
@@ -152,14 +160,23 @@ def _hides(attributes: str) -> bool:
     return False
 
 
-def _skip(page: str, at: int, tag: str) -> int:
-    """The place after the element that begins before ``at``, nested ones of the same name included."""
+def _end_tag(page: str, at: int, stop: int, tag: str) -> re.Match | None:
+    """The end tag, before ``stop``, of an element that begins before ``at``; nested ones of the same name have their own."""
     depth = 1
-    for match in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).finditer(page, at):
+    for match in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).finditer(page, at, stop):
         depth += -1 if match[1] else int(tag not in RAW)
         if depth == 0:
-            return match.end()
-    return len(page)
+            return match
+    return None
+
+
+def _skip(page: str, at: int, tag: str, parent: str) -> int:
+    """The place after the element that begins before ``at``. One without an end tag ends with its parent; at the top it hides nothing."""
+    own = _end_tag(page, at, len(page), tag)
+    if tag in RAW:
+        return own.end() if own else len(page)
+    outer = _end_tag(page, at, own.start() if own else len(page), parent)
+    return outer.start() if outer else own.end() if own else at
 
 
 def describe(root: Block) -> tuple[list[Block], np.ndarray]:

@@ -80,6 +80,22 @@ def test_benchmark_matches(spark, odd_docs):
     assert odd_docs.select(F.size(decontamination.matches(items.limit(0), F.col("text"))).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_edited_copies_of_repetitive_items_are_found():
+    # Made-up items that say the same phrase twice, copied with all their edits near the start.
+    pick = random.Random(8)
+    for n in range(150):
+        phrase = prose(n, 5)
+        item = f"{phrase} {prose(n + 500, 6)} {phrase} {prose(n + 900, 3)}"
+        errors = int(len(item) * decontamination.ERROR_RATE)
+        copy = list(item)
+        for _ in range(errors):
+            copy[pick.randrange(len(phrase))] = "#"
+        text = f"{phrase} {prose(n + 300, 4)} {''.join(copy)} {prose(n + 700, 4)} {phrase}"
+        items = ((n, item, errors),)
+        (found,) = decontamination.matches_in(text, items, decontamination.automaton(items))
+        assert found[1] == decontamination.best_match(item, text, 0, len(text))[0]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_bit_parallel_distance(seed):
     item, text = prose(seed, 12), prose(seed + 50, 6) + prose(seed, 12)[5:60] + prose(seed + 90, 5)
@@ -139,6 +155,21 @@ def test_pages_without_optional_end_tags():
     assert texts_of("<div><p hidden>No</div>One<div hidden><div>No</div><p>No</div>Two") == ["One", "Two"]
 
 
+def test_hidden_elements_without_end_tags_end_with_their_parent():
+    assert texts_of("<div><button>Menu</div><article><p>One</article>") == ["One"]
+    assert texts_of("<div><button>Menu</div><p>One</p><button>Go</button><p>Two</p>") == ["One", "Two"]
+    assert texts_of("<div>A<span hidden>No</div><p>One <span>two</span></p>") == ["A", "One two"]
+    assert texts_of("<div><div><span hidden>No<div>no</div></div>A</div>") == ["A"]
+    assert texts_of("<div>A<script>'</div>'</script>B</div>") == ["AB"]
+    assert texts_of("<p>One<script>var a") == ["One"]
+
+
+def test_blocks_nested_too_deeply_close_only_themselves():
+    page = main_text.parse("<article>" + "<div>" * 260 + "x" + "</div>" * 260 + "<p>One</p></article><p>Two</p>")
+    article, after = page.children
+    assert (article.tag, after.tag) == ("article", "p") and [c.tag for c in article.children] == ["div", "p"]
+
+
 def test_only_real_attributes_hide():
     shown = ["title='a hidden gem'", 'class="story hidden md:block"', "data-note='display:none'", "aria-hidden=false", "title='aria-hidden=true'"]
     for attributes in shown:

@@ -36,8 +36,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats and samples documents so that the sources have their target shares."""
-    return mixing.repeat_documents(mixing.mix(docs))
+    """Repeats and samples documents so that the sources have their target shares; ``n_chars`` follows texts that are cut."""
+    return mixing.repeat_documents(mixing.mix(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [

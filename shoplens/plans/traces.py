@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import predicates as P
 from shoplens.operators import shop_counters
 from shoplens.operators import traces as TR
+from shoplens.session import job_path, write_run
 from shoplens.sources.logs import clean_logs, records_with_span
 from shoplens.sources.orders import traced_payloads
 from shoplens.sources.tables import Tables
@@ -21,7 +22,8 @@ def span_name_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def span_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.span_metrics(Tables(spark, folder).spans)
+    """The per-minute metric table, written for the dashboards and alerts that read it."""
+    return write_run(TR.span_metrics(Tables(spark, folder).spans), job_path(spark, "span_metrics", folder))
 
 
 def worst_p95_services(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.sources.tables import SCHEMAS
 
@@ -42,11 +43,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Output of batches before ``batch_id`` (None when there is none yet)."""
+def earlier_batches(spark: SparkSession, path: str, batch_id: int, columns: StructType | None = None) -> DataFrame | None:
+    """Output of batches before ``batch_id`` (None when there is none yet).
+
+    A partitioned write of no rows leaves no file to tell its ``columns``, so
+    they are given where that may happen.
+    """
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    reader = spark.read if columns is None else spark.read.schema(StructType([*columns, StructField("batch_id", LongType())]))
+    df = reader.parquet(path)
     return df.where(F.col("batch_id") < batch_id)
 
 

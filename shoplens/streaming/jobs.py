@@ -14,7 +14,7 @@ import time
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -73,7 +73,7 @@ def _dedupe_new(batch: DataFrame, keys: list[str], seen_path: str, batch_id: int
     """Rows of this batch whose key no earlier batch had; the batch's keys are recorded by day."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(keys)
-    seen = earlier_batches(spark, seen_path, batch_id)
+    seen = earlier_batches(spark, seen_path, batch_id, fresh.select(*keys, day_col).schema)
     if seen is not None:
         # Only the days this batch touches are read back (partition pruning);
         # a batch spans few days, so the list is small.
@@ -85,37 +85,54 @@ def _dedupe_new(batch: DataFrame, keys: list[str], seen_path: str, batch_id: int
     return fresh
 
 
+SPAN_METRIC_KEYS = ["bucket", "service_name", "span_name", "kind", "status_code"]
+
+
+def _summed_metrics(parts: DataFrame, n: int) -> DataFrame:
+    merged = parts.groupBy(*SPAN_METRIC_KEYS).agg(F.sum("calls").alias("calls"), F.sum("duration_sum_ms").alias("duration_sum_ms"),
+                                                  *[F.sum(F.get("buckets", i)).alias(f"_b{i}") for i in range(n)])
+    return merged.select(*SPAN_METRIC_KEYS, "calls", "duration_sum_ms", F.array(*[F.col(f"_b{i}") for i in range(n)]).alias("buckets"))
+
+
 def stream_span_metrics(spans: DataFrame, out_path: str, checkpoint: str,
-                        bounds_ms: list[float] = H.MS_BOUNDS) -> DataFrame:
+                        bounds_ms: list[float] = H.MS_BOUNDS, lateness_minutes: int = 10) -> DataFrame:
     """Tumbling one-minute span metrics from the span stream, repeats counted once, nothing late dropped.
 
-    Each micro-batch keeps only spans not seen before (keys of earlier
-    batches, matched per day), aggregates them into per-minute partial
-    metrics and writes those under its batch id. Minute metrics are sums of
-    the partials, so the result equals the batch job whatever the arrival
-    order.
+    A minute closes once spans ``lateness_minutes`` newer have arrived. It is
+    then written once, to ``minutes``; what later spans add to it goes to
+    ``revisions``. Minutes, revisions and what is still open add up to the
+    metrics of all spans, whatever their order. Each micro-batch writes under
+    its own id, from what it and earlier ones hold, so one that is run again
+    changes nothing.
     """
     spark = spans.sparkSession
     seen_path, part_path = f"{out_path}/_seen", f"{out_path}/partials"
     keyed = spans.withColumn("_day", utc_day(ns_to_ts("start_ns")))
+    n = len(bounds_ms) + 1
+
+    def closed_until(parts: DataFrame) -> Column:
+        newest = parts.agg(F.max("bucket").alias("newest")).first()["newest"]
+        return F.lit(newest).cast("timestamp") - F.make_dt_interval(mins=F.lit(lateness_minutes))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = _dedupe_new(batch, ["trace_id", "span_id"], seen_path, batch_id, "_day")
         d = duration_ms()
-        partial = fresh.groupBy(ns_bucket("start_ns", MINUTE).alias("bucket"), "service_name",
-                                normalized_name(F.col("name")).alias("span_name"), "kind", "status_code").agg(
+        write_batch(fresh.groupBy(ns_bucket("start_ns", MINUTE).alias("bucket"), "service_name",
+                                  normalized_name(F.col("name")).alias("span_name"), "kind", "status_code").agg(
             F.count(F.lit(1)).alias("calls"), F.sum(d).alias("duration_sum_ms"),
-            F.array(*H.cumulative_counts(d, bounds_ms)).alias("buckets"))
-        write_batch(partial, part_path, batch_id)
+            F.array(*H.cumulative_counts(d, bounds_ms)).alias("buckets")), part_path, batch_id)
+        fresh.unpersist()
+        parts = spark.read.parquet(part_path).where(F.col("batch_id") <= batch_id)
+        before, now = closed_until(parts.where(F.col("batch_id") < batch_id)), closed_until(parts)
+        was_closed = F.coalesce(F.col("bucket") <= before, F.lit(False))
+        write_batch(_summed_metrics(parts.where(~was_closed & (F.col("bucket") <= now)), n), f"{out_path}/minutes", batch_id)
+        write_batch(parts.where((F.col("batch_id") == batch_id) & was_closed).drop("batch_id"), f"{out_path}/revisions", batch_id)
 
     run_available(keyed, "stream_span_metrics", checkpoint, sink)
-    n = len(bounds_ms) + 1
-    keys = ["bucket", "service_name", "span_name", "kind", "status_code"]
     parts = spark.read.parquet(part_path)
-    merged = parts.groupBy(*keys).agg(F.sum("calls").alias("calls"), F.sum("duration_sum_ms").alias("duration_sum_ms"),
-                                      *[F.sum(F.get("buckets", i)).alias(f"_b{i}") for i in range(n)])
-    return merged.select(*keys, "calls", "duration_sum_ms",
-                         F.array(*[F.col(f"_b{i}") for i in range(n)]).alias("buckets"))
+    still_open = parts.where(F.coalesce(F.col("bucket") > closed_until(parts), F.lit(True)))
+    written = spark.read.parquet(f"{out_path}/minutes").unionByName(spark.read.parquet(f"{out_path}/revisions"))
+    return _summed_metrics(written.unionByName(still_open), n)
 
 
 def stream_sliding_quantile(spans: DataFrame, out_path: str, checkpoint: str, q: float = 0.95,
@@ -221,14 +238,14 @@ def _tombstone(user_id: str, last_event_us) -> pd.DataFrame:
 
 
 def stream_cart_state(events: DataFrame, out_path: str, checkpoint: str,
-                      ttl_minutes: int = C.CART_TTL_MINUTES) -> DataFrame:
+                      ttl_minutes: int = C.CART_TTL_MINUTES, lateness_days: int = 30) -> DataFrame:
     """Live carts from the cart event stream, kept as keyed state per user.
 
     The state of a user holds the writes since their last ``empty`` (earlier
     writes can no longer matter), so it is bounded by one cart's activity;
-    events are applied in sequence order whatever order they arrive in. An
-    event-time timeout clears the state of a user idle for longer than the
-    TTL. Every batch emits each touched user's current cart; the result
+    events are applied in sequence order whatever order they arrive in, up
+    to ``lateness_days`` behind the newest. Once no event so old can come any
+    more, an expired cart's state is cleared by an event-time timeout. Every batch emits each touched user's current cart; the result
     keeps each user's latest emission and drops carts whose last write is
     older than the TTL at the newest event time seen.
     """
@@ -239,7 +256,7 @@ def stream_cart_state(events: DataFrame, out_path: str, checkpoint: str,
           .withColumn("product_id", F.upper(F.trim("product_id")))
           .withColumn("quantity", F.col("quantity").cast("long"))
           .withColumn("ts_us", F.unix_micros("ts"))
-          .withWatermark("ts", f"{ttl_minutes} minutes")
+          .withWatermark("ts", f"{lateness_days} days")
           .select("user_id", "seq", "ts", "ts_us", "action", "product_id", "quantity"))
     cols = ["seq", "ts_us", "action", "product_id", "quantity"]
 

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import ledger as L
 from shoplens.operators.cluster import crash_recovery
-from shoplens.operators.traces import trace_context_inherit
+from shoplens.operators.commerce import cart_state
+from shoplens.operators.traces import span_metrics, trace_context_inherit
 from shoplens.plans import ledger as ledger_jobs
 from shoplens.plans import streaming
 from shoplens.session import materialize
 from shoplens.sources import logs
 from shoplens.sources import orders as O
 from shoplens.sources.tables import SCHEMAS, read_table
+from shoplens.streaming import common, jobs
 
 
 def test_streams_read_tables_of_part_files(spark, small_dir, tmp_path):
@@ -27,6 +29,35 @@ def test_streams_read_tables_of_part_files(spark, small_dir, tmp_path):
     assert streaming.stream_order_ledger(spark, str(tmp_path)).count() == ledger_jobs.ledger_load(spark, small_dir).count()
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_streams_of_files_in_any_order_equal_the_batch_jobs(spark, odd_dir, tmp_path, backwards):
+    # One file a micro-batch; the first has no row that the sliding quantile takes.
+    def files(name, time):
+        rows = read_table(spark, odd_dir, name)
+        parts = [rows.where(f"pmod({time}, 2) = {n}") for n in (0, 1)]
+        if name == "spans":
+            parts.insert(0, rows.where("parent_span_id IS NOT NULL").limit(50))
+        for part in reversed(parts) if backwards and name != "spans" else parts:
+            part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        return common.table_stream(spark, str(tmp_path), name, 1)
+
+    def rows(df):
+        return sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
+
+    events, spans = files("cart_events", "floor(unix_seconds(ts) / 7200)"), files("spans", "start_ns div 60000000000")
+    last = read_table(spark, odd_dir, "cart_events").agg(F.max("ts").cast("string")).first()[0]
+    live = jobs.stream_cart_state(events, f"{tmp_path}/carts", f"{tmp_path}/c1")
+    columns = ["user_id", "position", "product_id", "quantity"]
+    assert rows(live.select(columns)) == rows(cart_state(read_table(spark, odd_dir, "cart_events"), last).select(columns))
+    metrics = jobs.stream_span_metrics(spans, f"{tmp_path}/metrics", f"{tmp_path}/c2")
+    assert rows(metrics) == rows(span_metrics(read_table(spark, odd_dir, "spans")))
+    closed = spark.read.parquet(f"{tmp_path}/metrics/minutes")
+    keys = jobs.SPAN_METRIC_KEYS
+    assert closed.count() == closed.select(keys).distinct().count() > 0 and spark.read.parquet(f"{tmp_path}/metrics/revisions").count() > 0
+    sliding = jobs.stream_sliding_quantile(spans, f"{tmp_path}/sliding", f"{tmp_path}/c3")
+    assert rows(sliding) == rows(streaming.stream_sliding_quantile(spark, odd_dir))
+
+
 @pytest.mark.parametrize("written", [["orderitem"], ["orderitem", "shipping"], ["orderitem", "shipping", "order"]])
 def test_ledger_load_resumes_after_any_table(spark, small_dir, tmp_path, written):
     decoded = O.order_ingest(read_table(spark, small_dir, "order_records"))

@@ -347,7 +347,7 @@ def trace_context_inherit(spans: DataFrame, session_key: str = "session.id",
     Pointer jumping: each span keeps a pointer ``up`` into its ancestry and
     the values seen between itself and that pointer; each round replaces the
     pointer by the pointer's own pointer, doubling the distance covered, so a
-    trace of depth D needs about log2(D) rounds. Every round is an equi-join
+    trace of depth D needs about log2(D) rounds, and spans that have arrived rest. Every round is an equi-join
     on ``(trace_id, span_id)`` and its result is checkpointed to the shared
     checkpoint folder, which bounds lineage and survives executor loss. A
     span whose parent is null or missing is a root. No path is longer than the
@@ -369,22 +369,24 @@ def trace_context_inherit(spans: DataFrame, session_key: str = "session.id",
                      F.when(F.col("_has"), F.lit(None).cast("string")).otherwise(F.col("span_id")).alias("root"),
                      "_sess", "_syn"))
     state = state.checkpoint(eager=True)
-    # Only traces with unresolved spans matter for how far there is to go.
-    sizes = state.groupBy("trace_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("up").isNotNull()).alias("open"))
+    going = F.col("up").isNotNull()
+    settled, moving = state.where(~going), state.where(going)
+    # Only traces with unresolved spans matter for how far there can be to go.
+    sizes = state.groupBy("trace_id").agg(F.count(F.lit(1)).alias("n"), F.max(going).alias("open"))
     longest = sizes.where("open").agg(F.max("n")).first()[0] or 0
     for _ in range(int(longest).bit_length()):
-        look = state.select("trace_id", F.col("span_id").alias("up"), F.col("up").alias("_up2"),
-                            F.col("dist").alias("_d2"), F.col("root").alias("_r2"),
-                            F.col("_sess").alias("_s2"), F.col("_syn").alias("_y2"))
-        moving = F.col("up").isNotNull()
-        state = (state.join(look, ["trace_id", "up"], "left")
-                 .select("trace_id", "span_id",
-                         F.when(moving, F.col("_up2")).alias("up"),
-                         (F.col("dist") + F.when(moving, F.coalesce("_d2", F.lit(0))).otherwise(0)).alias("dist"),
-                         F.when(moving, F.col("_r2")).otherwise(F.col("root")).alias("root"),
-                         F.when(moving, F.coalesce("_sess", "_s2")).otherwise(F.col("_sess")).alias("_sess"),
-                         F.when(moving, F.coalesce("_syn", "_y2")).otherwise(F.col("_syn")).alias("_syn"))
+        look = settled.unionByName(moving).select(
+            "trace_id", F.col("span_id").alias("up"), F.col("up").alias("_up2"), F.col("dist").alias("_d2"),
+            F.col("root").alias("_r2"), F.col("_sess").alias("_s2"), F.col("_syn").alias("_y2"))
+        # Every pointer leads to a known span, so only the spans still on their way are joined and written.
+        moved = (moving.join(look, ["trace_id", "up"])
+                 .select("trace_id", "span_id", F.col("_up2").alias("up"), (F.col("dist") + F.col("_d2")).alias("dist"),
+                         F.col("_r2").alias("root"), F.coalesce("_sess", "_s2").alias("_sess"), F.coalesce("_syn", "_y2").alias("_syn"))
                  ).checkpoint(eager=True)
+        settled, moving = settled.unionByName(moved.where(~going)), moved.where(going)
+        if moving.isEmpty():
+            break
+    state = settled.unionByName(moving)
     cyclic = F.col("up").isNotNull()
     return state.select(
         "trace_id", "span_id",

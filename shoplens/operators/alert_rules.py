@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.series import label, usable
-from shoplens.functions.time import HOUR, MINUTE, ceil_bucket, duration_ms, ns_bucket
+from shoplens.functions.time import HOUR, MINUTE, bucket, ceil_bucket, duration_ms, ns_bucket
 from shoplens.operators.cluster import pod_crash_summary
 from shoplens.operators.metrics import counter_deltas, growth_rate
 from shoplens.operators.traces import attr, dedupe_spans, dns_error_rate, http_status_rates, latency_percentiles
@@ -196,3 +196,26 @@ def rule_changes(measures: DataFrame, conditions: list[Condition]) -> DataFrame:
                       F.when(old != F.col("state"), change(F.col("t"), old, F.col("state"))),
                       F.when(gap, change(after, F.col("state"), no_data)))
     return states.select("rule", "subject", F.explode(F.array_compact(changes)).alias("c")).select("rule", "subject", "c.*")
+
+
+def table_locks(spans: DataFrame, db_log: DataFrame, slow_ms: float = 30_000, more_than: int = 5, hold: int = 2) -> DataFrame:
+    """Minutes with hanging database statements or lock waits, and whether the table-lock alert fires in them.
+
+    A minute is in breach while over ``more_than`` statements hang; every
+    minute of an unbroken run of ``hold`` minutes or more fires. ``db_log`` are
+    extracted database log lines.
+    """
+    statements = dedupe_spans(spans, (attr("db.system") == "postgresql") & (duration_ms() > slow_ms)).select(
+        ns_bucket("start_ns", MINUTE).alias("minute"), duration_ms().alias("ms"), F.lit(None).cast("double").alias("wait_ms"), F.lit(None).cast("string").alias("object"))
+    waits = db_log.where(F.col("lock_type").isNotNull() & F.col("ts").isNotNull()).select(
+        bucket("ts", MINUTE).alias("minute"), F.lit(None).cast("double").alias("ms"), F.col("wait_ms").cast("double"), F.col("lock_object").alias("object"), F.lit(1).alias("line"))
+    minutes = statements.withColumn("line", F.lit(0)).unionByName(waits).groupBy("minute").agg(
+        F.count_if(F.col("line") == 0).alias("statements"), F.max("ms").alias("longest_ms"), F.count_if(F.col("line") == 1).alias("waits"),
+        F.max("wait_ms").alias("max_wait_ms"), F.array_sort(F.collect_set("object")).alias("objects"))
+    breach = minutes.where(F.col("statements") > more_than).select(F.col("minute").alias("at"), (F.unix_timestamp("minute") / MINUTE).cast("bigint").alias("number"))
+    # Few minutes hold so many hanging statements, so one task orders them.
+    run = F.col("number") - F.row_number().over(Window.orderBy("number"))
+    firing = (breach.withColumn("run", run).withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("run")))
+              .where(F.col("length") >= hold).select("at", F.lit(True).alias("fires")))
+    return minutes.join(firing, F.col("minute") == F.col("at"), "left").select(
+        "minute", "statements", "longest_ms", "waits", "max_wait_ms", "objects", F.coalesce("fires", F.lit(False)).alias("firing"))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from shoplens.functions import histogram as H
 from shoplens.functions import text as T
 from shoplens.functions.quantiles import exact_quantiles
-from shoplens.functions.ranking import top_k
+from shoplens.functions.ranking import top_k, top_k_per_group
 from shoplens.functions.time import HOUR, MINUTE, duration_ms, ns_bucket, ns_to_ts
+from shoplens.session import checkpoint_dir, materialize
 
 SPAN_KEY = ["trace_id", "span_id"]
 
@@ -138,6 +139,24 @@ def latency_percentiles(spans: DataFrame, step_seconds: int = HOUR) -> DataFrame
                          "stddev_ms")
 
 
+def endpoint_leaders(spans: DataFrame, k: int = 7, step_seconds: int = HOUR) -> DataFrame:
+    """The ``k`` busiest, most failing and slowest endpoints of every step.
+
+    An endpoint is a service with a normalized span name. Ties go by service and name.
+    """
+    endpoint = ["hour", "service_name", "name"]
+    timed = dedupe_spans(spans, F.col("service_name").isNotNull()).select(
+        ns_bucket("start_ns", step_seconds).alias("hour"), "service_name", normalized_name(F.col("name")).alias("name"), duration_ms().alias("ms"), "status_code")
+    # Written once: the counts and each step of the quantiles read it.
+    timed = materialize(timed, "endpoint-spans")
+    counts = timed.groupBy(*endpoint).agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status_code") == "ERROR").alias("errors"))
+    values = F.array(*[F.struct(F.lit(c).alias("ranking"), F.col(c).cast("double").alias("value")) for c in ("calls", "errors")])
+    counted = counts.select(*endpoint, F.explode(values).alias("v")).select(*endpoint, "v.*").where(F.col("value") > 0)
+    slow = exact_quantiles(timed, endpoint, "ms", {"value": 0.95}).select(*endpoint, F.lit("p95").alias("ranking"), "value")
+    order = [F.col("value").desc(), F.col("service_name"), F.col("name")]
+    return top_k_per_group(counted.unionByName(slow), k, ["hour", "ranking"], order).select("hour", "ranking", "rank", "service_name", "name", "value")
+
+
 def latency_percentiles_approx(spans: DataFrame, step_seconds: int = HOUR,
                                accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p95, p99 with exact count and max, in one mergeable aggregate.
@@ -354,8 +373,6 @@ def trace_context_inherit(spans: DataFrame, session_key: str = "session.id",
     trace has spans: what is unresolved once that distance is covered sits on
     or below a parent cycle and gets null root and depth.
     """
-    from shoplens.session import checkpoint_dir
-
     s = dedupe_spans(spans).select(
         "trace_id", "span_id", "parent_span_id",
         attr(session_key).alias("_sess"), attr(synthetic_key).alias("_syn"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import predicates as P
+from shoplens.operators import latency_summaries as LS
 from shoplens.operators import shop_counters
 from shoplens.operators import traces as TR
 from shoplens.session import job_path, write_run
@@ -38,6 +39,16 @@ def latency_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return TR.latency_heatmap(Tables(spark, folder).spans)
 
 
+def latency_trailing_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles over the last 24 hours for every hour, from a stored table of minute summaries."""
+    stored = write_run(LS.minute_summaries(Tables(spark, folder).spans), job_path(spark, "latency_summaries", folder))
+    return LS.trailing_percentiles(stored)
+
+
+def endpoint_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.endpoint_leaders(Tables(spark, folder).spans)
+
+
 def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return TR.latency_percentiles(Tables(spark, folder).spans)
 
@@ -396,3 +407,17 @@ per AS (SELECT statement, count(*) AS n, min(d) FILTER (WHERE cd >= 0.95) AS p95
 SELECT statement, n, p95, max_ms, row_number() OVER (ORDER BY max_ms DESC, statement) AS rank
 FROM per QUALIFY rank <= 10
 """
+
+ENDPOINT_LEADERS_SQL = f"""
+WITH s AS ({_SPANS}),
+d AS (SELECT {_HOUR} AS hour, service_name, {_NORMALIZED} AS name, {_DUR} AS d, status_code FROM s WHERE service_name IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour, service_name, name ORDER BY d) AS place,
+             count(*) OVER (PARTITION BY hour, service_name, name) AS n FROM d),
+v AS (SELECT hour, 'calls' AS ranking, service_name, name, count(*)::DOUBLE AS value FROM d GROUP BY ALL
+      UNION ALL
+      SELECT hour, 'errors', service_name, name, count(*) FROM d WHERE status_code = 'ERROR' GROUP BY ALL
+      UNION ALL
+      SELECT hour, 'p95', service_name, name, min(d) FILTER (WHERE place >= ceil(n * 95 / 100)) FROM r GROUP BY ALL)
+SELECT hour, ranking, row_number() OVER (PARTITION BY hour, ranking ORDER BY value DESC, service_name, name) AS rank, service_name, name, value
+FROM v QUALIFY rank <= 7
+"""

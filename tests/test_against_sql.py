@@ -23,6 +23,7 @@ CASES = [
     (traces.retention_trim, traces.RETENTION_TRIM_SQL),
     (traces.trace_search, traces.TRACE_SEARCH_SQL),
     (traces.latency_percentiles, traces.LATENCY_PERCENTILES_SQL),
+    (traces.endpoint_leaders, traces.ENDPOINT_LEADERS_SQL),
     (traces.attribute_profile, traces.ATTRIBUTE_PROFILE_SQL),
     (traces.trace_durations, traces.TRACE_DURATIONS_SQL),
     (metrics.counter_rate, metrics.COUNTER_RATE_SQL),

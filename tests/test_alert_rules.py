@@ -126,3 +126,18 @@ def test_runbook_alerts_match_a_walk(spark, small_dir):
     # The small tables hold no database sizes.
     assert {r.measure for r in measures} | {"growth per hour"} == {c.measure for c in R.SHOP_RULES}
     assert sorted(map(tuple, alerts.runbook_alerts(spark, small_dir).collect())) == walk([tuple(r) for r in measures if r.subject is not None], R.SHOP_RULES)
+
+
+def test_table_locks_fire_in_runs_of_minutes(spark, small_dir):
+    # Made-up minutes with this many hanging statements; five are not enough, nor is one minute alone.
+    hanging = {0: 6, 2: 6, 3: 7, 4: 5, 6: 1}
+    start = int(START.replace(tzinfo=dt.timezone.utc).timestamp()) * 10**9
+    rows = [("t", f"{m}-{n}", start + m * 60 * 10**9 + n, start + m * 60 * 10**9 + n + 31 * 10**9, {"db.system": "postgresql"}) for m, count in hanging.items() for n in range(count)]
+    rows += [("t", "quick", start, start + 10**9, {"db.system": "postgresql"}), ("t", "other", start, start + 10**11, {"db.system": "redis"}), rows[0]]
+    spans = spark.createDataFrame(rows, "trace_id string, span_id string, start_ns long, end_ns long, attributes map<string,string>")
+    waits = spark.createDataFrame([(START + 2 * MINUTE, "ShareLock", "b", 9.0), (START + 2 * MINUTE, "ShareLock", "a", 4.0), (START + 9 * MINUTE, "ShareLock", "a", 1.0),
+                                   (START, None, None, None), (None, "ShareLock", "a", 1.0)], "ts timestamp, lock_type string, lock_object string, wait_ms double")
+    found = {(r.minute - START) // MINUTE: tuple(r)[1:] for r in R.table_locks(spans, waits).collect()}
+    assert found == {0: (6, 31000.0, 0, None, [], False), 2: (6, 31000.0, 2, 9.0, ["a", "b"], True), 3: (7, 31000.0, 0, None, [], True),
+                     4: (5, 31000.0, 0, None, [], False), 6: (1, 31000.0, 0, None, [], False), 9: (0, None, 1, 1.0, ["a"], False)}
+    assert alerts.table_locks(spark, small_dir).where("statements > 0").count() > 0

@@ -1,13 +1,11 @@
 """Near duplicates: texts whose five-word runs overlap by 0.8 or more, counted as multisets.
 
 Equal texts are one node. Nodes get weighted MinHash signatures, cut into
-bands; texts that agree in a whole band meet in a bucket. In a bucket every
-member is first compared with its most central one: a group of a million
-copies costs a million comparisons. What the centre does not claim elects a
-centre of its own, until a round finds no further link. Members of a bucket
-that are still in different groups are then compared with each other, unless
-their signatures rule a link out. Each candidate pair is verified on the whole
-texts. Groups are the connected components of the verified links.
+bands; texts that agree in a whole band meet in a bucket. Large buckets are cut
+into blocks that meet two by two in tasks of bounded size. There the signatures
+rule out most pairs, and what is left is verified on the whole texts, but for
+pairs that earlier links connect already. So a task never gives more links than
+it has texts. Groups are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -15,11 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from shoplens.llm.columns import packed, unpacked
 from shoplens.llm.components import connected_components
@@ -30,9 +26,9 @@ from shoplens.session import materialize
 SHINGLE_WORDS = 5
 # 26 bands of 5: texts at similarity 0.8 share no band once in 30,000 pairs.
 BANDS, BAND_SIZE = 26, 5
-# Members of one bucket that are compared with as many others in one piece of work.
-BLOCK = 500
-NODE_BYTES = 16
+# Members of one bucket that meet as many others in one piece of work.
+BLOCK = 400
+PIECE = ("bucket", "x", "y")
 
 
 def bags(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -68,120 +64,107 @@ def band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), lists, sketch], ["node", "bands", "sketch"])
 
 
-@F.pandas_udf(DoubleType())
-def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Weighted Jaccard similarity of the word runs of two texts."""
-    out = np.zeros(len(a))
-    rows = max(1, int(len(a) * (1 << 22) / max(1, a.str.len().sum() + b.str.len().sum())))
-    for start in range(0, len(a), rows):
-        pair = pa.array(pd.concat([a[start:start + rows], b[start:start + rows]]), pa.large_string())
-        n = len(pair) // 2
-        sides, totals = [], np.zeros(2 * n)
-        for first, size, found, times, text in bags(pair):
-            totals[first:first + size] = np.bincount(text, times, size)
-            sides.append((found, times, first + text))
-        found, times, text = (np.concatenate(x) for x in zip(*sides, strict=True))
-        left = text < n
-        key = mixed(found ^ mixed((text % n).astype(np.uint64)))
-        _, i, j = np.intersect1d(key[left], key[~left], assume_unique=True, return_indices=True)
-        both = np.bincount(text[left][i], np.minimum(times[left][i], times[~left][j]), n)
-        out[start:start + n] = both / np.maximum(totals[:n] + totals[n:] - both, 1)
-    return pd.Series(out)
-
-
-def link_candidates(members: DataFrame) -> DataFrame:
-    """(bucket, node) to (bucket, node, centre): the member that shares most buckets with most others leads."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    crowded = members.join(sizes, "bucket")
-    reach = crowded.groupBy("node").agg(F.sum("size").alias("reach"))
-    centres = (crowded.select("bucket", "node").join(reach, "node").groupBy("bucket")
-               .agg(F.max(F.struct("reach", "node"))["node"].alias("centre")))
-    return crowded.select("bucket", "node").join(centres, "bucket").where(F.col("node") != F.col("centre"))
-
-
-def compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) with ``alike``: whether their whole texts overlap by ``least`` or more."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    held = materialize(texts.join(needed, "node", "left_semi"), "duplicate-texts")
-    return materialize(
-        pairs.join(held.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(held.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", (overlap("text_a", "text_b") >= least).alias("alike")), "duplicate-pairs")
-
-
-def open_pairs(members: DataFrame, nodes: DataFrame, links: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) that share a bucket, are in different groups of ``links`` and may overlap by ``least``.
-
-    In each bucket one group, the largest, need not be compared within itself;
-    the members of the others, the strays, meet every member. Both sides are
-    cut into blocks, so a large bucket is spread over many tasks.
+def dealt(members: DataFrame) -> DataFrame:
+    """(bucket, node) to (bucket, x, y, side, node): pieces of work in which up to two blocks of a bucket meet.
+
+    A member of a bucket with n blocks takes part in n pieces.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("size"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    crowded = members.join(sizes.where("size > 1"), "bucket").withColumn("own", own)
+    met = crowded.select("bucket", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return met.select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), (F.col("own") > F.col("other")).alias("side"), "node")
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each piece of work, which come together."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
+        keys = [rows[name].to_numpy() for name in PIECE]
+        cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
+        starts = [0, *cuts.tolist()]
+        for start, end in zip(starts, starts[1:], strict=False):
+            yield rows.slice(start, end - start)
+        held = rows.slice(starts[-1])
+    if held is not None and len(held):
+        yield held
+
+
+def candidates(rows: pa.Table, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with those after it that it may overlap by ``least``, judged by their sketches.
+
+    Two texts may share several bands; they are compared in the bucket of the first.
     """
-    # Two members alone in a bucket have been compared: one of them was the centre.
-    rooted = members.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-    buckets = (groups.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("main"))
-               .where((F.col("size") > 2) & (F.col("size") > F.col("main.n")))
-               .select("bucket", F.col("main.root").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
-                       F.ceil((F.col("size") - F.col("main.n")) / BLOCK).cast("int").alias("stray_blocks")))
-    mixed_up = (rooted.join(buckets, "bucket").join(nodes.select("node", "sketch"), "node")
-                .withColumn("packet", F.concat("node", "root", "sketch")))
-
-    def dealt(rows: DataFrame, own: str, other: str, side: str) -> DataFrame:
-        mine = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own)
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return rows.select("bucket", mine, every, "packet", F.lit(side).alias("side")).select(
-            "bucket", "blocks", "stray_blocks", "packet", "side")
-
-    both = dealt(mixed_up, "blocks", "stray_blocks", "member").unionByName(
-        dealt(mixed_up.where(F.col("root") != F.col("main")), "stray_blocks", "blocks", "stray"))
-    blocks = both.groupBy("bucket", "blocks", "stray_blocks").agg(*[
-        F.collect_list(F.when(F.col("side") == side, F.col("packet"))).alias(side) for side in ("member", "stray")])
     size = BANDS * BAND_SIZE
     # A pair at ``least`` agrees in fewer components once in millions.
     enough = size * least - 6 * (size * least * (1 - least)) ** 0.5
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = []
-            for name in ("member", "stray"):
-                lists = batch.column(name)
-                packets = np.frombuffer(b"".join(lists.flatten().to_pylist()), np.uint8).reshape(-1, 2 * NODE_BYTES + size)
-                sides.append((packets, np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])))
-            (left, left_ends), (right, right_ends) = sides
-            for i in range(batch.num_rows):
-                a, b = left[left_ends[i]:left_ends[i + 1]], right[right_ends[i]:right_ends[i + 1]]
-                found = []
-                for stray in b:
-                    others = a[(a[:, NODE_BYTES:2 * NODE_BYTES] != stray[NODE_BYTES:2 * NODE_BYTES]).any(axis=1)]
-                    near = others[(others[:, 2 * NODE_BYTES:] == stray[2 * NODE_BYTES:]).sum(axis=1) >= enough]
-                    found += [sorted((stray[:NODE_BYTES].tobytes(), x.tobytes())) for x in near[:, :NODE_BYTES]]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found, strict=True)], ["a", "b"])
-
-    return blocks.select("member", "stray").mapInArrow(meet, "a binary, b binary").distinct()
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, size)
+    side, split = rows["side"].to_numpy(), rows["x"][0] != rows["y"][0]
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    band = int((bands[0] == rows["bucket"][0].as_py()).argmax())
+    for i in range(len(rows) - 1):
+        near = (sketches[i + 1:] == sketches[i]).sum(axis=1) >= enough
+        if split:
+            near &= side[i + 1:] != side[i]
+        at = i + 1 + np.flatnonzero(near)
+        at = at[(bands[at] == bands[i]).argmax(axis=1) == band]
+        if len(at):
+            yield i, at
+
+
+def overlaps(rows: pa.Table, least: float) -> Iterator[tuple[int, int]]:
+    """Links between rows whose whole texts overlap by ``least``: enough of them to connect all that are linked."""
+    parts = [(found, times, first + text) for first, _, found, times, text in bags(rows["text"].combine_chunks())]
+    found, times, text = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(text, kind="stable")
+    found, times, text = found[order], times[order], text[order]
+    total, start = np.bincount(text, times, len(rows)), np.searchsorted(text, np.arange(len(rows) + 1))
+    group = np.arange(len(rows))
+    for i, others in candidates(rows, least):
+        others = others[group[others] != group[i]]
+        if not len(others):
+            continue
+        mine = slice(start[i], start[i + 1])
+        by_hash = np.argsort(found[mine])
+        runs, counts = found[mine][by_hash], times[mine][by_hash]
+        lengths = start[others + 1] - start[others]
+        at = np.repeat(start[others] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        place = np.minimum(np.searchsorted(runs, found[at]), len(runs) - 1)
+        shared = np.where(runs[place] == found[at], np.minimum(counts[place], times[at]), 0)
+        both = np.bincount(np.repeat(np.arange(len(others)), lengths), shared, len(others))
+        for j in others[both >= least * (total[i] + total[others] - both)]:
+            if group[i] != group[j]:
+                group[group == group[j]] = group[i]
+                yield i, int(j)
 
 
 def similar_links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Verified links (a, b) between nodes. ``nodes``: node, bands, sketch; ``texts``: node, text, one row a node."""
-    everyone = members = materialize(nodes.select("node", F.explode("bands").alias("bucket")), "duplicate-bands")
-    links, tried = None, None
-    while True:
-        near = materialize(link_candidates(members), "duplicate-candidates")
-        pairs = near.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        judged = compared(pairs, texts, least)
-        found = judged.where("alike").select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        tried = judged.select("a", "b") if tried is None else tried.unionByName(judged.select("a", "b"))
-        if found.isEmpty():
-            break
-        # Members that are not linked with their centre go on without it.
-        linked = near.join(links.select(F.col("a").alias("x"), F.col("b").alias("y")),
-                           (F.least("node", "centre") == F.col("x")) & (F.greatest("node", "centre") == F.col("y")), "left_anti")
-        members = linked.select("bucket", "node")
-    left = materialize(open_pairs(everyone, nodes, links, least).join(tried, ["a", "b"], "left_anti"), "duplicate-open")
-    return links.unionByName(compared(left, texts, least).where("alike").select("a", "b"))
+    """Verified links (a, b) that connect all nodes of a group. ``nodes``: node, bands, sketch; ``texts``: node, text, one row a node.
+
+    Sketches meet first; only texts that may have a partner in a piece of work follow.
+    """
+    def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches):
+            at = {k for i, others in candidates(rows, least) for k in (i, *others.tolist())}
+            if at:
+                yield from rows.select([*PIECE, "side", "node"]).take(pa.array(sorted(at))).combine_chunks().to_batches()
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches):
+            node = rows["node"].to_pylist()
+            if found := [sorted((node[i], node[j])) for i, j in overlaps(rows, least)]:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found, strict=True)], ["a", "b"])
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*PIECE).sortWithinPartitions(*PIECE)
+
+    met = dealt(nodes.select("node", F.explode("bands").alias("bucket")))
+    sketched = gathered(met.join(nodes, "node").select(*PIECE, "side", "node", "sketch", "bands"))
+    chosen = materialize(sketched.mapInArrow(hopeful, "bucket long, x int, y int, side boolean, node binary"), "duplicate-candidates")
+    needed = materialize(texts.join(chosen.select("node").distinct(), "node", "left_semi").join(nodes, "node"), "duplicate-texts")
+    return gathered(chosen.join(needed, "node").select(*PIECE, "side", "node", "sketch", "bands", "text")).mapInArrow(linked, "a binary, b binary").distinct()
 
 
 def duplicate_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:

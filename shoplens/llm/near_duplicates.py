@@ -141,9 +141,10 @@ def overlaps(rows: pa.Table, least: float) -> Iterator[tuple[int, int]]:
 
 
 def similar_links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Verified links (a, b) that connect all nodes of a group. ``nodes``: node, bands, sketch; ``texts``: node, text, one row a node.
+    """Verified links (a, b) that connect all nodes of a group. ``nodes``: node, bands, sketch; ``texts``: node, text, copies included.
 
-    Sketches meet first; only texts that may have a partner in a piece of work follow.
+    Sketches meet first; only texts that may have a partner in a piece of work
+    follow. Joins are by sorting at every size, so that their cost grows evenly.
     """
     def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches):
@@ -161,10 +162,12 @@ def similar_links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame
         return rows.repartition(*PIECE).sortWithinPartitions(*PIECE)
 
     met = dealt(nodes.select("node", F.explode("bands").alias("bucket")))
-    sketched = gathered(met.join(nodes, "node").select(*PIECE, "side", "node", "sketch", "bands"))
+    sketched = gathered(met.join(nodes.hint("merge"), "node").select(*PIECE, "side", "node", "sketch", "bands"))
     chosen = materialize(sketched.mapInArrow(hopeful, "bucket long, x int, y int, side boolean, node binary"), "duplicate-candidates")
-    needed = materialize(texts.join(chosen.select("node").distinct(), "node", "left_semi").join(nodes, "node"), "duplicate-texts")
-    return gathered(chosen.join(needed, "node").select(*PIECE, "side", "node", "sketch", "bands", "text")).mapInArrow(linked, "a binary, b binary").distinct()
+    # Copies are dropped before the shuffle, so a text that fills a third of all rows does not fill a task.
+    held = texts.groupBy("node").agg(F.first("text").alias("text")).join(chosen.select("node").distinct().hint("merge"), "node", "left_semi")
+    needed = materialize(held.join(nodes.hint("merge"), "node"), "duplicate-texts")
+    return gathered(chosen.join(needed.hint("merge"), "node").select(*PIECE, "side", "node", "sketch", "bands", "text")).mapInArrow(linked, "a binary, b binary").distinct()
 
 
 def duplicate_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
@@ -178,11 +181,7 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -
     signed = rows.select("node", "text").mapInArrow(band_hashes, "node binary, bands array<bigint>, sketch binary")
     nodes = materialize(signed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "duplicate-signatures")
     firsts = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    # One row stands for each text: its first; equal rows are dropped on the way.
-    texts = (rows.join(firsts.withColumnRenamed("node", "_node"),
-                       (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-             .groupBy("node").agg(F.first("text").alias("text")))
-    groups = connected_components(similar_links(nodes, texts, least))
+    groups = connected_components(similar_links(nodes, rows.select("node", "text"), least))
     known = materialize(firsts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "duplicate-groups")
     smallest = known.groupBy("root").agg(F.min("first_id").alias("class_id"), F.min(F.struct(
         F.col("first_id").isNull(), "first_id", "node"))["node"].alias("keeper"))

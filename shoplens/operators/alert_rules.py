@@ -156,7 +156,7 @@ def rule_breaches(measures: DataFrame, conditions: list[Condition]) -> DataFrame
     """(rule, subject, t, breach, hold, step) where every measure of a rule is there."""
     table = measures.sparkSession.createDataFrame(
         [(c.rule, c.measure, *(None if x is None else float(x) for x in (c.above, c.below)), c.hold, c.step, sum(d.rule == c.rule for d in conditions)) for c in conditions],
-        "rule string, measure string, above double, below double, hold int, step int, needed int")
+        "rule string, measure string, above double, below double, hold bigint, step bigint, needed int")
     met = F.coalesce(F.col("value") > F.col("above"), F.lit(True)) & F.coalesce(F.col("value") < F.col("below"), F.lit(True))
     judged = (measures.where(F.col("value").isNotNull() & F.col("subject").isNotNull()).join(F.broadcast(table), "measure")
               .groupBy("rule", "subject", "t", "hold", "step", "needed").agg(F.count(F.lit(1)).alias("found"), F.min(met).alias("breach")))

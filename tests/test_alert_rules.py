@@ -67,6 +67,15 @@ def test_breach_just_short_of_and_at_its_hold(spark, rule, steps, fires):
     assert ("Firing" in {r.to_state for r in found}) == fires
 
 
+def test_growth_alert_over_hours_holds_and_lapses(spark):
+    # Made-up growth: too fast in the second, third and fourth hour, and no measure in the sixth.
+    rule = R.Condition("growth", "growth per hour", above=10, hold=2, step=3600)
+    rows = [(rule.measure, "shop", START + n * 60 * MINUTE, value) for n, value in ((0, 1.0), (1, 20.0), (2, 20.0), (3, 20.0), (4, 1.0), (6, 20.0))]
+    found = R.rule_changes(spark.createDataFrame(rows, "measure string, subject string, t timestamp, value double"), [rule])
+    assert [(r.t.hour, r.from_state, r.to_state) for r in found.orderBy("t").collect()] == [
+        (1, "Normal", "Pending"), (3, "Pending", "Firing"), (4, "Firing", "Normal"), (5, "Normal", "NoData"), (6, "NoData", "Pending")]
+
+
 def plain_measures(points):
     """Pod measures by looking at each minute's window anew."""
     series, largest = defaultdict(dict), {}

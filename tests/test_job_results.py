@@ -52,6 +52,14 @@ def test_metrics_ingest_writes_histograms_as_cumulative_buckets(spark, tmp_path)
                           ("lat_bucket", float("inf"), 7.0), ("lat_sum", None, 20.0), ("lat_count", None, 7.0)], key=repr)
 
 
+def test_samples_are_flattened_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(I, "TASK_POINTS", 100, raising=False)
+    points = rows_of(spark, "metric_points", [
+        {"metric": "mem", "kind": "gauge", "labels": {"a": "1"}, "ts": T0 + dt.timedelta(seconds=n), "value": 1.0} for n in range(2000)])
+    tasks = I.long_samples(points).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) < 200
+
+
 def test_logs_ingest_cleans_and_keeps_each_record_once(spark, tmp_path):
     log = {"ts": T0, "service_name": "pay", "severity_text": " warning ", "severity_number": 9, "body": "x"}
     records = rows_of(spark, "log_records", [

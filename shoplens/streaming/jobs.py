stream_span_metrics: each micro-batch reads its spans once, and only the columns in use

Symptom: The span metrics stream read whole spans, attributes and events included, read a micro-batch's source twice once earlier batches existed, and read its own partial sums five times.
Evidence: On 566 thousand spans in one batch a run had 1,474,446 rows read, 129 MB of shuffle, 0.14 GB of disk and 649 JVM CPU seconds a GB; a test with three files saw 14 source rows read where there are 9.
Fix: The stream carries only the needed columns, the de-duplicated batch is kept before its days are looked up, the newest minute comes from the kept rows, and the result sums the partial table alone. The sliding quantile shares the de-duplication, so its stream is narrowed too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 783 -> 635 s, shuffle 1.31 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 1.51 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 386 -> 117 MB; at 6 GB of input CPU 2063 -> 1335 s, shuffle 7.50 -> 3.67 GB, spill 3.86 -> 0.00 GB, read 28.82 -> 9.00 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 1074 -> 336 MB; with hot keys, at 1 GB of input CPU 763 -> 660 s, shuffle 1.37 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 1.52 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 386 -> 117 MB.

@@ -72,16 +72,18 @@ def _dedupe_new(batch: DataFrame, keys: list[str], seen_path: str, batch_id: int
                 day_col: str) -> DataFrame:
     """Rows of this batch whose key no earlier batch had; the batch's keys are recorded by day."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(keys)
-    seen = earlier_batches(spark, seen_path, batch_id, fresh.select(*keys, day_col).schema)
+    # Kept, because every query on it would read the source and drop the repeats again.
+    fresh = unique = batch.dropDuplicates(keys).persist()
+    seen = earlier_batches(spark, seen_path, batch_id, unique.select(*keys, day_col).schema)
     if seen is not None:
         # Only the days this batch touches are read back (partition pruning);
         # a batch spans few days, so the list is small.
-        days = [r[0] for r in fresh.select(day_col).distinct().collect()]
+        days = [r[0] for r in unique.select(day_col).distinct().collect()]
         seen = seen.where(F.col(day_col).isin(days))
-        fresh = fresh.join(seen.select(*keys, day_col), [*keys, day_col], "left_anti")
-    fresh = fresh.persist()
+        fresh = unique.join(seen.select(*keys, day_col), [*keys, day_col], "left_anti").persist()
     write_batch(fresh.select(*keys, day_col), seen_path, batch_id, [day_col])
+    if fresh is not unique:
+        unique.unpersist()
     return fresh
 
 
@@ -107,32 +109,38 @@ def stream_span_metrics(spans: DataFrame, out_path: str, checkpoint: str,
     """
     spark = spans.sparkSession
     seen_path, part_path = f"{out_path}/_seen", f"{out_path}/partials"
-    keyed = spans.withColumn("_day", utc_day(ns_to_ts("start_ns")))
+    # A micro-batch reads all columns of its stream, so only those in use are in it.
+    keyed = spans.select("trace_id", "span_id", "service_name", "name", "kind", "status_code", "start_ns", "end_ns",
+                         utc_day(ns_to_ts("start_ns")).alias("_day"))
     n = len(bounds_ms) + 1
+    minute = ns_bucket("start_ns", MINUTE)
 
-    def closed_until(parts: DataFrame) -> Column:
-        newest = parts.agg(F.max("bucket").alias("newest")).first()["newest"]
-        return F.lit(newest).cast("timestamp") - F.make_dt_interval(mins=F.lit(lateness_minutes))
+    def newest(rows: DataFrame, time: Column) -> int | None:
+        return rows.agg(F.max(F.unix_micros(time))).first()[0]
+
+    def closed_by(newest_us: int | None) -> Column:
+        until = F.timestamp_micros(F.lit(newest_us)) - F.make_dt_interval(mins=F.lit(lateness_minutes))
+        return F.coalesce(F.col("bucket") <= until, F.lit(False))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = _dedupe_new(batch, ["trace_id", "span_id"], seen_path, batch_id, "_day")
         d = duration_ms()
-        write_batch(fresh.groupBy(ns_bucket("start_ns", MINUTE).alias("bucket"), "service_name",
+        write_batch(fresh.groupBy(minute.alias("bucket"), "service_name",
                                   normalized_name(F.col("name")).alias("span_name"), "kind", "status_code").agg(
             F.count(F.lit(1)).alias("calls"), F.sum(d).alias("duration_sum_ms"),
             F.array(*H.cumulative_counts(d, bounds_ms)).alias("buckets")), part_path, batch_id)
+        arrived = newest(fresh, minute)
         fresh.unpersist()
         parts = spark.read.parquet(part_path).where(F.col("batch_id") <= batch_id)
-        before, now = closed_until(parts.where(F.col("batch_id") < batch_id)), closed_until(parts)
-        was_closed = F.coalesce(F.col("bucket") <= before, F.lit(False))
-        write_batch(_summed_metrics(parts.where(~was_closed & (F.col("bucket") <= now)), n), f"{out_path}/minutes", batch_id)
+        before = newest(parts.where(F.col("batch_id") < batch_id), F.col("bucket"))
+        now = max((us for us in (before, arrived) if us is not None), default=None)
+        was_closed = closed_by(before)
+        write_batch(_summed_metrics(parts.where(~was_closed & closed_by(now)), n), f"{out_path}/minutes", batch_id)
         write_batch(parts.where((F.col("batch_id") == batch_id) & was_closed).drop("batch_id"), f"{out_path}/revisions", batch_id)
 
     run_available(keyed, "stream_span_metrics", checkpoint, sink)
-    parts = spark.read.parquet(part_path)
-    still_open = parts.where(F.coalesce(F.col("bucket") > closed_until(parts), F.lit(True)))
-    written = spark.read.parquet(f"{out_path}/minutes").unionByName(spark.read.parquet(f"{out_path}/revisions"))
-    return _summed_metrics(written.unionByName(still_open), n)
+    # Each partial row went into a closed minute or a revision, or its minute is open: the partials alone hold all of them.
+    return _summed_metrics(spark.read.parquet(part_path), n)
 
 
 def stream_sliding_quantile(spans: DataFrame, out_path: str, checkpoint: str, q: float = 0.95,
@@ -146,7 +154,7 @@ def stream_sliding_quantile(spans: DataFrame, out_path: str, checkpoint: str, q:
     spark = spans.sparkSession
     seen_path, part_path = f"{out_path}/_seen", f"{out_path}/partials"
     roots = (spans.where(F.col("parent_span_id").isNull())
-             .withColumn("_day", utc_day(ns_to_ts("start_ns"))))
+             .select("trace_id", "span_id", "name", "start_ns", "end_ns", utc_day(ns_to_ts("start_ns")).alias("_day")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = _dedupe_new(batch, ["trace_id", "span_id"], seen_path, batch_id, "_day")

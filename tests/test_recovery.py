@@ -58,6 +58,43 @@ def test_streams_of_files_in_any_order_equal_the_batch_jobs(spark, odd_dir, tmp_
     assert rows(sliding) == rows(streaming.stream_sliding_quantile(spark, odd_dir))
 
 
+def test_span_metrics_stream_reads_each_span_once(spark, tmp_path, monkeypatch):
+    # Made-up spans in three files: the second repeats one span of the first and has others an hour later,
+    # the third is late and has no new minute. Ids and times may be missing.
+    minute = 60_000_000_000
+    row = "SELECT {} AS trace_id, {} AS span_id, 'cart' AS service_name, 'GET /api/products/A?x=1' AS name, " \
+          "'SERVER' AS kind, 'OK' AS status_code, {} AS start_ns, {} AS end_ns"
+
+    def file(*rows):
+        spans = spark.sql(" UNION ALL ".join(row.format(t, s, at, f"{at} + 5000000") for t, s, at in rows))
+        missing = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in spark.createDataFrame([], SCHEMAS["spans"]).schema
+                   if f.name not in spans.columns]
+        spans.selectExpr("*", *missing).coalesce(1).write.mode("append").parquet(f"{tmp_path}/spans.parquet")
+
+    file(("'a'", "'1'", 5 * minute), ("'a'", "'1'", 5 * minute), ("'a'", "'2'", 5 * minute + 1), ("NULL", "'3'", 6 * minute))
+    file(("'a'", "'1'", 5 * minute), ("'b'", "'1'", 65 * minute), ("'b'", "'2'", "CAST(NULL AS BIGINT)"))
+    file(("'c'", "'1'", 5 * minute), ("'c'", "'2'", 64 * minute))
+    progress = []
+
+    def run(stream, name, checkpoint, sink):
+        assert not {"attributes", "resource", "events"} & set(stream.columns)
+        query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        progress.extend(query.recentProgress)
+
+    monkeypatch.setattr(jobs, "run_available", run)
+    got = jobs.stream_span_metrics(common.table_stream(spark, str(tmp_path), "spans", 1), f"{tmp_path}/out", f"{tmp_path}/c")
+    assert sum(p["numInputRows"] for p in progress) == 9
+    assert all("/partials/" in f for f in got.inputFiles())
+
+    def calls(df):
+        return sorted(((r[0], r[1]) for r in df.select((F.unix_seconds("bucket") / 60).cast("int"), "calls").collect()), key=repr)
+
+    assert calls(got) == sorted([(5, 3), (6, 1), (64, 1), (65, 1), (None, 1)], key=repr)
+    assert calls(spark.read.parquet(f"{tmp_path}/out/minutes")) == [(5, 2), (6, 1)]
+    assert calls(spark.read.parquet(f"{tmp_path}/out/revisions")) == [(5, 1)]
+
+
 @pytest.mark.parametrize("written", [["orderitem"], ["orderitem", "shipping"], ["orderitem", "shipping", "order"]])
 def test_ledger_load_resumes_after_any_table(spark, small_dir, tmp_path, written):
     decoded = O.order_ingest(read_table(spark, small_dir, "order_records"))

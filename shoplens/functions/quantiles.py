alert_board: quantiles sketch a group once, and spans are de-duplicated without their texts

Symptom: The alert board wrote 193 MB of shuffle and read 378 MB for 37 MB of tables.
Evidence: By stage, one shuffle of de-duplicated spans was read and sorted again by six stages, the quantile sketches were built and moved twice, with a sketch of their own for both ends of each bracket, and the name-resolution rate moved status messages and attributes.
Fix: Latency percentiles write the de-duplicated durations once and read them from there; one sketch a group gives all bracket ends, and a group whose bracket misses has it opened to all values in the same plan, not in a second one; name-resolution wording is judged before copies are dropped, so a flag moves in place of texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 934 -> 710 s, shuffle 1.53 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.51 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 189 -> 122 MB; at 6 GB of input CPU 3053 -> 1795 s, shuffle 8.52 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 3.06 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 436 -> 269 MB; with hot keys, at 1 GB of input CPU 970 -> 685 s, shuffle 1.53 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.51 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 189 -> 122 MB.

@@ -9,10 +9,10 @@ sketches (combined map-side) give a bracket ``[lo, hi]`` a few ranks of
 ``1 / accuracy`` either side of each quantile; one counting pass gives the
 exact number of values below ``lo``; only the values inside the bracket then
 go through an ordered window, offset by that count. When a bracket misses
-its quantile (the sketch bound did not hold), that group is answered by
-walking all of its distinct values in order, so the result is always exact.
+its quantile (the sketch bound did not hold), the bracket of that group is
+opened to all of its values, so the result is always exact.
 The sketches rank non-null values only, so a group with many null values
-usually takes the walk.
+usually has all of its values ordered.
 """
 
 from __future__ import annotations
@@ -35,11 +35,12 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     margin = BRACKET_RANKS / accuracy
     keys = [f"_g{j}" for j in range(len(group_cols))]
 
-    sketches = [F.count(F.lit(1)).alias("_n")]
-    for i, (_, q) in enumerate(qs):
-        sketches += [F.percentile_approx(v, max(q - margin, 0.0), accuracy).alias(f"_lo{i}"),
-                     F.percentile_approx(v, min(q + margin, 1.0), accuracy).alias(f"_hi{i}")]
-    bounds = df.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(*sketches)
+    # One sketch a group answers both ends of every bracket.
+    ends = [end for _, q in qs for end in (max(q - margin, 0.0), min(q + margin, 1.0))]
+    sketches = df.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(v, ends, accuracy).alias("_ends"))
+    bounds = sketches.select(*keys, "_n", *[F.get("_ends", 2 * i + k).alias(f"_{end}{i}")
+                                            for i in range(len(qs)) for k, end in enumerate(("lo", "hi"))])
 
     def with_group_info(info: DataFrame) -> DataFrame:
         cond = [df[c].eqNullSafe(info[k]) for c, k in zip(group_cols, keys)]
@@ -59,56 +60,26 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
 
     # The answer is at least lo when no value below lo reaches q (or none is there),
     # and at most hi when the values up to hi reach q; a bracket with no value in it
-    # (all values null) goes to the walk.
+    # (all values null) is opened.
     bracketed = F.lit(True)
     for i, (_, q) in enumerate(qs):
         below, inside = F.col(f"_below{i}"), F.col(f"_inside{i}")
         from_lo = (F.col(f"_values_below{i}") == 0) | (share(below) < F.lit(float(q)))
         ok = from_lo & (share(below + inside) >= F.lit(float(q))) & (inside > 0)
         bracketed = bracketed & F.coalesce(ok, F.lit(False))
-    ranks = ranks.withColumn("_bracketed", bracketed)
-    rows = with_group_info(ranks)
-
-    near = _bracket_answers(rows.where(F.col("_bracketed")), group_cols, value_col, qs)
-    rest = _walk_answers(rows.where(~F.col("_bracketed")).select(*group_cols, value_col),
-                         group_cols, value_col, quantiles)
-    return near.unionByName(rest)
+    rows = with_group_info(ranks.withColumn("_bracketed", bracketed))
 
-
-def _bracket_answers(rows: DataFrame, group_cols: list[str], value_col: str,
-                     qs: list[tuple[str, float]]) -> DataFrame:
-    """Quantiles of groups whose brackets hold them: an ordered window over each bracket's values only."""
-    v = F.col(value_col)
     entries = F.array(*[
-        F.when(F.coalesce((v >= F.col(f"_lo{i}")) & (v <= F.col(f"_hi{i}")), F.lit(False)),
-               F.struct(F.lit(i).alias("i"), F.col(f"_below{i}").alias("below")))
+        F.when(~F.col("_bracketed"), F.struct(F.lit(i).alias("i"), F.lit(0).cast("bigint").alias("below")))
+        .when((v >= F.col(f"_lo{i}")) & (v <= F.col(f"_hi{i}")), F.struct(F.lit(i).alias("i"), F.col(f"_below{i}").alias("below")))
         for i in range(len(qs))])
-    cand = rows.select(*group_cols, value_col, "_n",
-                       F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"))
+    cand = rows.select(*group_cols, value_col, "_n", F.explode(F.array_compact(entries)).alias("_e"))
     counted = (cand.groupBy(*group_cols, F.col("_e.i").alias("_i"), value_col)
                .agg(F.count(F.lit(1)).alias("_c"), F.max("_e.below").alias("_below"), F.max("_n").alias("_n")))
     ordered = Window.partitionBy(*group_cols, "_i").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     q_of = F.element_at(F.array(*[F.lit(float(q)) for _, q in qs]), F.col("_i") + 1)
     ranked = counted.withColumn("_cum", F.col("_below") + F.sum("_c").over(ordered))
-    hits = (ranked.where(F.col("_cum") / F.col("_n") >= q_of)
-            .groupBy(*group_cols, "_i").agg(F.min(value_col).alias("_ans")))
-    return hits.groupBy(*group_cols).agg(
-        *[F.min(F.when(F.col("_i") == i, F.col("_ans"))).alias(name) for i, (name, _) in enumerate(qs)])
-
-
-def _walk_answers(df: DataFrame, group_cols: list[str], value_col: str,
-                  quantiles: dict[str, float]) -> DataFrame:
-    """Quantiles by walking every distinct value of each group in order with a running count."""
-    counted = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    ranked = (counted
-              .withColumn("_cum", F.sum("_c").over(ordered))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    aggs = [
-        F.min(F.when(F.col("_cum") / F.col("_n") >= F.lit(float(q)), F.col(value_col))).alias(name)
-        for name, q in quantiles.items()
-    ]
-    return ranked.groupBy(*group_cols).agg(*aggs)
+    reached = F.col("_cum") / F.col("_n") >= q_of
+    return ranked.where(reached).groupBy(*group_cols).agg(
+        *[F.min(F.when(F.col("_i") == i, v)).alias(name) for i, (name, _) in enumerate(qs)])

@@ -130,6 +130,8 @@ def latency_percentiles(spans: DataFrame, step_seconds: int = HOUR) -> DataFrame
     """Exact count, p50, p95, p99, max and sample standard deviation per service and step."""
     s = dedupe_spans(spans).select(
         "service_name", ns_bucket("start_ns", step_seconds).alias("hour"), duration_ms().alias("d"))
+    # Written once: the statistics and each step of the quantiles read it.
+    s = materialize(s, "latency-spans")
     keys = ["service_name", "hour"]
     stats = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("max_ms"),
                                  F.stddev_samp("d").alias("stddev_ms"))
@@ -195,11 +197,12 @@ def dns_error_rate(spans: DataFrame, step_seconds: int = HOUR, by: Sequence[str]
     """
     eligible = (F.map_contains_key("attributes", F.lit("rpc.system"))
                 | F.map_contains_key("attributes", F.lit("http.request.method")))
-    s = dedupe_spans(spans, F.coalesce(eligible, F.lit(False)))
     dns = T.has_dns_wording(F.col("status_message")) | T.has_dns_wording(attr("error.message"))
+    # Judged before the de-duplication, which then moves a flag instead of texts and attributes.
+    s = dedupe_spans(spans.withColumn("_dns", dns), F.coalesce(eligible, F.lit(False)))
     agg = (s
            .groupBy(*by, ns_bucket("start_ns", step_seconds).alias("hour"))
-           .agg(F.count(F.lit(1)).alias("eligible"), F.count_if(dns).alias("dns_errors")))
+           .agg(F.count(F.lit(1)).alias("eligible"), F.count_if("_dns").alias("dns_errors")))
     rate = F.col("dns_errors") / F.col("eligible")
     return agg.withColumn("rate", rate).withColumn("partial", rate.between(0.2, 0.8))
 

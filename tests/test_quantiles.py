@@ -55,3 +55,9 @@ def test_exact_quantiles_two_keys(spark):
     for s, w, d in rows:
         by[(s, w)].append(d)
     assert got == {k: _replay(vs, 0.9) for k, vs in by.items()}
+
+
+def test_exact_quantiles_sketch_every_group_once(spark):
+    df = spark.createDataFrame(_rows(), "g string, v double")
+    plan = exact_quantiles(df, ["g"], "v", QUANTILES)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("percentile_approx(") == 1

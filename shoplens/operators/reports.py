flag_impact: copies of a span are dropped before it meets the flag changes

Symptom: The flag impact report wrote 163 MB of shuffle for 20 MB of tables.
Evidence: Spans were joined to all changes near them first and de-duplicated afterwards, so 566 thousand spans moved as 1.6 million rows with both ids (104 MB); the quantiles then built their sketches twice and shuffled the measured values for each pass.
Fix: Spans near no change are left out, the rest is de-duplicated once, and only then joined to the changes. The p95 values are joined null-safe, so both passes of the quantiles read one shuffle. The effect includes the single sketch a group that the quantiles have since the alert board's change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 708 -> 592 s, shuffle 1.72 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.33 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 2582 -> 1725 s, shuffle 10.87 -> 4.88 GB, spill 0.61 -> 0.66 GB, read 2.32 -> 2.19 GB, longest task 40 -> 62 s, peak JVM execution memory of a task 839 -> 235 MB; with hot keys, at 1 GB of input CPU 635 -> 574 s, shuffle 1.72 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.33 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -158,26 +158,29 @@ def flag_value_changes(flag_changes: DataFrame) -> DataFrame:
 def flag_impact(flag_changes: DataFrame, spans: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     """Traffic, error rate and p95 latency of every service before and after each flag change.
 
-    Spans meet changes by time bucket. Copies of a span are dropped after
-    that, when only spans near a change are left.
+    Spans meet changes by time bucket. Those near no change go first, then
+    copies of a span: a span near several changes is still one row there.
     """
     changes = materialize(flag_value_changes(flag_changes), "flag-changes")
     length = window_seconds * 1_000_000
     at = F.unix_micros("ts")
     near = F.explode(F.array(*[bucket_micros(at + F.lit(k * length), window_seconds) for k in (-1, 0, 1)]))
+    windows = changes.select("flag", "ts", near.alias("near"))
     started = ns_to_micros("start_ns")
     s = (spans.where(F.col("service_name").isNotNull())
          .select(*SPAN_KEY, F.col("service_name").alias("service"), "status_code", started.alias("started"),
-                 duration_ms().alias("d"), bucket_micros(started, window_seconds).alias("near")))
-    met = (s.join(changes.select("flag", "ts", near.alias("near")), "near")
-           .where((F.col("started") >= at - F.lit(length)) & (F.col("started") < at + F.lit(length)))
-           .dropDuplicates(["flag", "ts", *SPAN_KEY])
+                 duration_ms().alias("d"), bucket_micros(started, window_seconds).alias("bucket")))
+    within = ((F.col("bucket") == F.col("near")) & (F.col("started") >= at - F.lit(length))
+              & (F.col("started") < at + F.lit(length)))
+    met = (dedupe_spans(s.join(windows, within, "left_semi")).join(windows, within)
            .select("flag", "ts", "service", (F.col("started") >= at).alias("after"), "status_code", "d"))
     met = materialize(met, "flag-windows")
     keys = ["flag", "ts", "service"]
     stats = met.groupBy(*keys, "after").agg(F.count(F.lit(1)).alias("spans"),
                                             (F.count_if(F.col("status_code") == "ERROR") / F.count(F.lit(1))).alias("error_rate"))
-    sides = stats.join(exact_quantiles(met, [*keys, "after"], "d", {"p95": 0.95}), [*keys, "after"])
+    slow = exact_quantiles(met, [*keys, "after"], "d", {"p95": 0.95})
+    # Null-safe, as plain equality would filter one of the two joins in the quantiles, and they couldn't share a shuffle.
+    sides = stats.join(slow, [stats[k].eqNullSafe(slow[k]) for k in (*keys, "after")]).select(stats["*"], "p95")
 
     def side(column: str, after: bool) -> Column:
         return F.max(F.when(F.col("after") == after, F.col(column)))
